@@ -81,7 +81,7 @@ def file_date(path: Column) -> Column:
     """The yyyymmdd date written in a feed file name after its kind, else null."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     day = F.regexp_extract(name, r"-(\d{8})T\d{4}-", 1)
-    return F.when(day != "", F.try_to_date(day, F.lit("yyyyMMdd")))
+    return F.when(day != "", F.try_to_date(day, "yyyyMMdd"))
 
 
 def parse_event_time(text: Column, keep_sentinel: bool = False) -> Column:

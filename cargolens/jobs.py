@@ -9,7 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolens.plans import change_reports as chg
+from cargolens.plans import custom as cus
+from cargolens.plans import feed_reports as rep
 from cargolens.plans import messages as msg
+from cargolens.plans import parties as par
+from cargolens.plans import publishing as pub
+from cargolens.plans import storage as sto
 from cargolens.plans import subscriptions as sub
 from cargolens.plans import tracking as trk
 from cargolens.tables import read_table
@@ -112,3 +118,302 @@ def orphan_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_set_compare(spark: SparkSession, base_dir: str) -> DataFrame:
     return sub.customer_set_compare(_t(spark, base_dir, "customer_map"), _t(spark, base_dir, "api_keys"),
                                     _t(spark, base_dir, "subscriptions"))
+
+
+
+def _messages_with_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return msg.all_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
+                            _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "subscriptions"),
+                            keep_order=True)
+
+
+def classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.classify_feed(_t(spark, base_dir, "feed_rows"))
+
+
+def file_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.file_path_parts(_t(spark, base_dir, "feed_rows"))
+
+
+def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.feed_quality_report(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
+
+
+def missing_value_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.missing_value_report(_t(spark, base_dir, "feed_rows"))
+
+
+def late_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.late_feed_rows(_t(spark, base_dir, "feed_rows"))
+
+
+def recode_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.recode_statuses(_t(spark, base_dir, "feed_rows"))
+
+
+def coerce_feed_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.coerce_feed_types(_t(spark, base_dir, "feed_rows"))
+
+
+def invoice_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.invoice_amounts(_t(spark, base_dir, "feed_rows"))
+
+
+def invoice_number_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.invoice_number_extract(_t(spark, base_dir, "feed_rows"))
+
+
+def remark_keyword_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.remark_keyword_match(_t(spark, base_dir, "feed_rows"))
+
+
+def remark_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.remark_tokens(_t(spark, base_dir, "feed_rows"))
+
+
+def feed_row_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.feed_row_fingerprint(_t(spark, base_dir, "feed_rows"))
+
+
+def sample_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.sample_files(_t(spark, base_dir, "feed_rows"))
+
+
+def customer_match_outer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.customer_match_outer(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
+
+
+def audited_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.audited_customer_join(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
+
+
+def customer_feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.customer_feed_summary(_t(spark, base_dir, "feed_rows"))
+
+
+def customer_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.customer_distinct_counts(_t(spark, base_dir, "feed_rows"))
+
+
+def busy_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.busy_shipments(_t(spark, base_dir, "feed_rows"))
+
+
+def customer_volume_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.customer_volume_rank(_t(spark, base_dir, "feed_rows"))
+
+
+def top_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.top_shipments(_t(spark, base_dir, "feed_rows"))
+
+
+def service_kind_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.service_kind_crosstab(_t(spark, base_dir, "feed_rows"))
+
+
+def status_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.status_pivot(_t(spark, base_dir, "feed_rows"))
+
+
+def service_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.service_one_hot(_t(spark, base_dir, "feed_rows"))
+
+
+def weight_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.weight_bins(_t(spark, base_dir, "feed_rows"))
+
+
+def feed_long_form(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.feed_long_form(_t(spark, base_dir, "feed_rows"))
+
+
+def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows"))
+
+
+def filled_new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.filled_new_rows(_t(spark, base_dir, "feed_rows"))
+
+
+def net_shipment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.net_shipment_changes(_t(spark, base_dir, "feed_rows"))
+
+
+def baseline_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.baseline_asof(_t(spark, base_dir, "feed_rows"))
+
+
+def status_timeline_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.status_timeline_merge(_t(spark, base_dir, "feed_rows"))
+
+
+def weight_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.weight_interpolation(_t(spark, base_dir, "feed_rows"))
+
+
+def rolling_invoice_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.rolling_invoice_mean(_t(spark, base_dir, "feed_rows"))
+
+
+def weight_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.weight_moments(_t(spark, base_dir, "feed_rows"))
+
+
+def weight_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.weight_quantiles(_t(spark, base_dir, "feed_rows"))
+
+
+def describe_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.describe_shipments(_t(spark, base_dir, "feed_rows"))
+
+
+def pieces_weight_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.pieces_weight_correlation(_t(spark, base_dir, "feed_rows"))
+
+
+def ewm_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.ewm_daily_volume(_t(spark, base_dir, "feed_rows"))
+
+
+def sorted_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rep.sorted_feed_rows(_t(spark, base_dir, "feed_rows"))
+
+
+def change_image_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.change_image_flatten(_t(spark, base_dir, "milestone_changes"))
+
+
+def dedup_change_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.dedup_change_records(_t(spark, base_dir, "milestone_changes"))
+
+
+def status_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.status_frequencies(_t(spark, base_dir, "milestone_changes"))
+
+
+def status_codes_encoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.status_codes_encoded(_t(spark, base_dir, "milestone_changes"))
+
+
+def order_status_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.order_status_span(_t(spark, base_dir, "milestone_changes"))
+
+
+def change_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.change_gaps(_t(spark, base_dir, "milestone_changes"))
+
+
+def running_change_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.running_change_count(_t(spark, base_dir, "milestone_changes"))
+
+
+def trailing_day_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.trailing_day_changes(_t(spark, base_dir, "milestone_changes"))
+
+
+def first_last_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.first_last_changes(_t(spark, base_dir, "milestone_changes"))
+
+
+def daily_status_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.daily_status_fill(_t(spark, base_dir, "milestone_changes"))
+
+
+def eta_window_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.eta_window_changes(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "order_headers"))
+
+
+def event_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.event_date_parts(_t(spark, base_dir, "milestone_changes"))
+
+
+def arrival_rounding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.arrival_rounding(_t(spark, base_dir, "milestone_changes"))
+
+
+def arrival_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.arrival_local_time(_t(spark, base_dir, "milestone_changes"))
+
+
+def eta_business_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.eta_business_offsets(_t(spark, base_dir, "order_headers"), _t(spark, base_dir, "milestone_changes"))
+
+
+def business_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.business_calendar(_t(spark, base_dir, "milestone_changes"))
+
+
+def hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.hourly_change_counts(_t(spark, base_dir, "milestone_changes"))
+
+
+def weighted_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.weighted_daily_volume(_t(spark, base_dir, "milestone_changes"))
+
+
+def change_arrival_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.change_arrival_latency(_t(spark, base_dir, "milestone_changes"))
+
+
+def stream_sequence_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return chg.stream_sequence_checks(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "feed_rows"))
+
+
+def order_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+    return par.order_parties(_t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))
+
+
+def name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return par.name_cleanup(_t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))
+
+
+def name_unicode_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return par.name_unicode_fold(_t(spark, base_dir, "shippers"))
+
+
+def apply_rows_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cus.apply_rows_udf(_t(spark, base_dir, "feed_rows"))
+
+
+def apply_aggregate_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cus.apply_aggregate_udf(_t(spark, base_dir, "milestone_changes"))
+
+
+def apply_groups_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cus.apply_groups_udf(_t(spark, base_dir, "feed_rows"))
+
+
+def delimited_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sto.delimited_export(spark, _t(spark, base_dir, "feed_rows"))
+
+
+def json_records_io(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sto.json_records_io(spark, _t(spark, base_dir, "api_requests"))
+
+
+def partitioned_feed_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sto.partitioned_feed_write(spark, _t(spark, base_dir, "feed_rows"))
+
+
+def lookup_reads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sto.lookup_reads(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "x12_codes"))
+
+
+def sql_script_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sto.sql_script_run(spark, _t(spark, base_dir, "feed_rows"))
+
+
+def publish_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pub.publish_batches(all_messages(spark, base_dir))
+
+
+def customer_change_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pub.customer_change_digest(_messages_with_stats(spark, base_dir))
+
+
+def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pub.field_change_hotspots(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"), _t(spark, base_dir, "customer_map"))
+
+
+def subscriber_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"), all_messages(spark, base_dir), tracking_deliveries(spark, base_dir))

@@ -205,7 +205,7 @@ def full_messages(rows: DataFrame, kind: str) -> DataFrame:
         body = _json(*base, *tail, keep_nulls=True)
     return (rows.where(F.col("record_type") == "NEW")
             .select("file_path", F.lit("FULL").alias("message_kind"), "id", "file_nbr", "customer_id",
-                    body.alias("body"), F.col("_pos").alias("_order")))
+                    body.alias("body"), F.col("_pos").alias("_order"), F.lit(0).alias("_changed")))
 
 
 def diff_messages(rows: DataFrame, kind: str) -> DataFrame:
@@ -215,17 +215,18 @@ def diff_messages(rows: DataFrame, kind: str) -> DataFrame:
     if history:
         grouped = (steps.groupBy("file_path", "file_nbr")
                    .agg(F.sort_array(F.collect_list(F.struct("step", "entries"))).alias("_steps"),
-                        F.max_by(F.col("_newer"), F.col("step")).alias("_newer")))
+                        F.max_by(F.col("_newer"), F.col("step")).alias("_newer"),
+                        F.sum(F.size("entries")).alias("_changed")))
         changes = F.transform(F.col("_steps"), lambda s: F.map_from_entries(s["entries"]))
     else:
-        grouped = steps
+        grouped = steps.withColumn("_changed", F.size("entries"))
         changes = F.map_from_entries(F.col("entries"))
     body = F.to_json(F.struct(
         F.col("_newer.id").alias("id"), F.col("file_nbr"), F.col("_newer.customer_id").alias("customer_id"),
         changes.alias("changes"), F.lit("DIFF").alias("SNS_FLAG"), F.lit(False).alias("published")))
     return grouped.select("file_path", F.lit("DIFF").alias("message_kind"), F.col("_newer.id").alias("id"),
                           "file_nbr", F.col("_newer.customer_id").alias("customer_id"), body.alias("body"),
-                          F.lit(None).cast("long").alias("_order"))
+                          F.lit(None).cast("long").alias("_order"), F.col("_changed").cast("int").alias("_changed"))
 
 
 def sign_messages(messages: DataFrame, subs: DataFrame, event_type: str) -> DataFrame:
@@ -246,7 +247,7 @@ def kind_messages(feed: DataFrame, customers: DataFrame, subs: DataFrame, kind:
     rows = accepted_rows(feed, customers, kind, x12, stage)
     msgs = full_messages(rows, kind).unionByName(diff_messages(rows, kind))
     signed = sign_messages(msgs, subs, KIND_EVENT_TYPE[kind])
-    cols = MESSAGE_COLUMNS + (["_order"] if keep_order else [])
+    cols = MESSAGE_COLUMNS + (["_order", "_changed"] if keep_order else [])
     return signed.select(*cols)
 
 

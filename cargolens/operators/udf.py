@@ -56,8 +56,14 @@ def apply_rolling(df: DataFrame, by: list[str], bucket: str, order: list[Column]
 
 
 def apply_groups(df: DataFrame, by: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run a table-in, table-out function on every group."""
-    return df.groupBy(*by).applyInPandas(fn, schema)
+    """Run a table-in, table-out function on every group.
+
+    The rows are hash-partitioned on the group keys into the session's
+    shuffle partition count first, so Python work is spread over that many
+    tasks even when the input is small enough for Spark to merge partitions.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *by).groupBy(*by).applyInPandas(fn, schema)
 
 
 def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable[[pd.DataFrame], pd.DataFrame], str]]) -> DataFrame:

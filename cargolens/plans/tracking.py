@@ -131,8 +131,11 @@ def payload_columns(retailer: str) -> list[Column]:
     return [e(v).alias(n) for v, n in zip(values, PAYLOAD_FIELDS)]
 
 
-def validate(enriched: DataFrame, retailer: str) -> DataFrame:
-    """Ledger rows: Pending when every source exists and all fields are non-empty."""
+def validate(enriched: DataFrame, retailer: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger rows: Pending when every source exists and all fields are non-empty.
+
+    ``keep`` names extra input columns to pass through (e.g. ``seq_nbr``).
+    """
     if not retailer:
         raise ValueError("retailer must be a non-empty name")
     with_payload = enriched.withColumn("_p", F.struct(*payload_columns(retailer)))
@@ -152,6 +155,7 @@ def validate(enriched: DataFrame, retailer: str) -> DataFrame:
         F.when(F.size(errors) == 0, F.lit("Pending")).otherwise(F.lit("Error")).alias("delivery_status"),
         errors.alias("errors"),
         F.to_json(F.col("_p")).alias("payload"),
+        *[F.col(c) for c in keep],
     )
 
 

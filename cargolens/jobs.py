@@ -417,3 +417,21 @@ def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def subscriber_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"), all_messages(spark, base_dir), tracking_deliveries(spark, base_dir))
+
+
+def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows dropped by the message jobs, with the first rule each fails."""
+    return rep.quarantine_rows(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
+
+
+def tracking_error_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger's error table: one row per Error ledger id and reason."""
+    return trk.error_rows(_ledger(spark, base_dir))
+
+
+def message_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All messages routed to their topic and paged per file, with stable ids."""
+    out = pub.route_topics(pub.paged_messages(_messages_with_stats(spark, base_dir)),
+                           _t(spark, base_dir, "event_types"))
+    return out.select("message_id", "topic", "file_path", "page", "message_kind", "id", "file_nbr",
+                      "customer_id", "body", "signature")

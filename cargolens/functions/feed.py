@@ -60,7 +60,13 @@ def kind_of_topic(topic: Column) -> Column:
 
 
 def feed_kind(path: Column, stage: str = "prod") -> Column:
-    return kind_of_topic(file_topic(path, stage))
+    """Kind of a feed file from its path (null for other stages and unknown names).
+
+    The name part is extracted once; an unmatched path gives '' which names
+    no kind, so no separate match test is needed.
+    """
+    topic = F.regexp_extract(path, "/" + stage + r"-([^/]*?)-diff\.csv000[^/]*$", 1)
+    return kind_of_topic(topic)
 
 
 def event_type_of_kind(kind: Column) -> Column:
@@ -72,14 +78,14 @@ def event_type_of_kind(kind: Column) -> Column:
 
 def file_stamp(path: Column) -> Column:
     """The yyyymmddThhmm stamp of a feed file name as a UTC timestamp, else null."""
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    name = F.substring_index(path, "/", -1)
     stamp = F.regexp_extract(name, r"-(\d{8}T\d{4})-", 1)
     return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmm")))
 
 
 def file_date(path: Column) -> Column:
     """The yyyymmdd date written in a feed file name after its kind, else null."""
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
+    name = F.substring_index(path, "/", -1)
     day = F.regexp_extract(name, r"-(\d{8})T\d{4}-", 1)
     return F.when(day != "", F.try_to_date(day, "yyyyMMdd"))
 

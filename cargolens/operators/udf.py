@@ -4,8 +4,10 @@
   partition at a time, no grouping).
 * :func:`apply_aggregate` reduces each group, or each rolling frame, with a
   pandas Series -> scalar function.
-* :func:`apply_groups` runs a pandas DataFrame -> DataFrame function on every
-  group; :func:`chain_groups` runs several in sequence.
+* :func:`apply_groups` runs a table-in, table-out function on every group,
+  given either a pandas DataFrame or (``arrow=True``) a pyarrow Table; the
+  Arrow form skips the pandas conversion per group, which dominates when
+  groups are small. :func:`chain_groups` runs several in sequence.
 """
 
 from __future__ import annotations
@@ -33,29 +35,44 @@ def apply_values(col: Column, fn: Callable[[pd.Series], pd.Series], return_type:
     return pandas_udf(fn, return_type)(col)
 
 
-def reducer(fn: Callable[[pd.Series], object], return_type: str):
-    """Wrap a Series -> scalar function as a grouped aggregate usable in ``agg`` and over windows."""
-    def run(values: pd.Series) -> object:
-        return fn(values)
-    run.__annotations__ = {"values": pd.Series, "return": float}
-    return pandas_udf(run, return_type)
+def _frame_series(frame) -> pd.Series:
+    """The values of a list of one-field structs (Arrow gives each struct as a dict)."""
+    return pd.Series([None if r is None else next(iter(r.values())) for r in frame], dtype="object")
 
 
 def apply_aggregate(df: DataFrame, by: list[str], value: str, fn: Callable[[pd.Series], object],
                     return_type: str, out: str) -> DataFrame:
-    """Reduce ``value`` of every group with ``fn``."""
-    udaf = reducer(fn, return_type)
-    return df.groupBy(*by).agg(udaf(F.col(value)).alias(out))
+    """Reduce ``value`` of every group with ``fn`` (nulls included in the Series).
+
+    The group's values are gathered JVM-side and the function then runs over
+    Arrow batches of groups, one Python call per batch instead of per group.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = (df.groupBy(*by).agg(F.collect_list(F.struct(F.col(value))).alias("_values"))
+               .repartition(n, *by))
+
+    def run(frames: pd.Series) -> pd.Series:
+        return frames.map(lambda f: fn(_frame_series(f)))
+    return grouped.select(*by, pandas_udf(run, return_type)(F.col("_values")).alias(out))
 
 
 def apply_rolling(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: str, n: int,
                   fn: Callable[[pd.Series], object], return_type: str, out: str) -> DataFrame:
-    """Reduce each row's frame of up to ``n`` rows (itself and preceding) with ``fn``."""
-    udaf = reducer(fn, return_type)
-    return O.rolling_rows(df, by, bucket, order, n, {out: udaf(F.col(value))})
+    """Reduce each row's frame of up to ``n`` rows (itself and preceding) with ``fn``.
+
+    Frames are built JVM-side by the bucketed rolling window, then reduced
+    in Arrow batches spread over the session's shuffle partitions.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rolled = O.rolling_rows(df, by, bucket, order, n, {"_frame": F.collect_list(F.struct(F.col(value)))})
+    rolled = rolled.repartition(parts, *by)
+
+    def run(frames: pd.Series) -> pd.Series:
+        return frames.map(lambda f: fn(_frame_series(f)))
+    return rolled.withColumn(out, pandas_udf(run, return_type)(F.col("_frame"))).drop("_frame")
 
 
-def apply_groups(df: DataFrame, by: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+def apply_groups(df: DataFrame, by: list[str], fn: Callable, schema: str, arrow: bool = False) -> DataFrame:
     """Run a table-in, table-out function on every group.
 
     The rows are hash-partitioned on the group keys into the session's
@@ -63,10 +80,11 @@ def apply_groups(df: DataFrame, by: list[str], fn: Callable[[pd.DataFrame], pd.D
     tasks even when the input is small enough for Spark to merge partitions.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *by).groupBy(*by).applyInPandas(fn, schema)
+    grouped = df.repartition(n, *by).groupBy(*by)
+    return grouped.applyInArrow(fn, schema) if arrow else grouped.applyInPandas(fn, schema)
 
 
-def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable[[pd.DataFrame], pd.DataFrame], str]]) -> DataFrame:
+def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable, str]], arrow: bool = False) -> DataFrame:
     """Run several group functions one after the other on every group.
 
     The steps are composed and run in a single pass over each group, so the
@@ -74,8 +92,8 @@ def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable[[pd.Da
     """
     fns = [fn for fn, _ in steps]
 
-    def composed(g: pd.DataFrame) -> pd.DataFrame:
+    def composed(g):
         for fn in fns:
             g = fn(g)
         return g
-    return apply_groups(df, by, composed, steps[-1][1])
+    return apply_groups(df, by, composed, steps[-1][1], arrow)

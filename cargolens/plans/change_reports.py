@@ -304,9 +304,8 @@ def weighted_daily_volume(changes: DataFrame) -> DataFrame:
     d = decoded_changes(changes).withColumn("stop", stop_of(F.col("status"))).where(F.col("stop").isNotNull())
     d = d.withColumn("day", F.to_date("arrival_ts"))
     g = d.groupBy("stop", "day").agg(F.count(F.lit(1)).alias("records"))
-    span = d.agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    grid = g.select("stop").distinct().select("stop", F.explode(F.sequence(
-        span.select("a").scalar(), span.select("b").scalar())).alias("day"))
+    span = g.agg(F.struct(F.min("day").alias("a"), F.max("day").alias("b"))).scalar()
+    grid = g.select("stop").distinct().select("stop", F.explode(F.sequence(span["a"], span["b"])).alias("day"))
     s = grid.join(g, ["stop", "day"], "left").fillna(0, subset=["records"])
     w = Window.partitionBy("stop").orderBy("day")
     wma = (F.lag("records", 2).over(w) + 2 * F.lag("records", 1).over(w) + 3 * F.col("records")) / 6.0

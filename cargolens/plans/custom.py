@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def median_gap_seconds(arrivals: pd.Series) -> float:
 
 
 def distinct_count(values: pd.Series) -> float:
-    return float(values.dropna().nunique())
+    """Number of distinct non-null values."""
+    return float(len({v for v in values if v is not None}))
 
 
 def apply_aggregate_udf(changes: DataFrame) -> DataFrame:
@@ -59,17 +62,19 @@ GROUP_SCHEMA_1 = "file_path string, file_nbr string, line_no bigint, record_type
 GROUP_SCHEMA_2 = GROUP_SCHEMA_1 + ", new_so_far int"
 
 
-def weight_steps(g: pd.DataFrame) -> pd.DataFrame:
+def weight_steps(t: pa.Table) -> pa.Table:
     """Rows of one shipment in file order with the weight change from the previous row."""
-    g = g.sort_values("line_no")
-    return g.assign(weight_delta=g["weight"].diff())[
-        ["file_path", "file_nbr", "line_no", "record_type", "weight", "weight_delta"]]
+    t = t.sort_by("line_no")
+    delta = pc.pairwise_diff(t.column("weight").combine_chunks(), period=1)
+    return t.select(["file_path", "file_nbr", "line_no", "record_type", "weight"]).append_column(
+        "weight_delta", delta)
 
 
-def count_new_rows(g: pd.DataFrame) -> pd.DataFrame:
+def count_new_rows(t: pa.Table) -> pa.Table:
     """Running number of NEW rows of the shipment."""
-    g = g.sort_values("line_no")
-    return g.assign(new_so_far=(g["record_type"] == "NEW").cumsum().astype("int32"))
+    t = t.sort_by("line_no")
+    is_new = pc.cast(pc.fill_null(pc.equal(t.column("record_type"), "NEW"), False), pa.int32())
+    return t.append_column("new_so_far", pc.cumulative_sum(is_new))
 
 
 def apply_groups_udf(feed: DataFrame) -> DataFrame:
@@ -77,4 +82,4 @@ def apply_groups_udf(feed: DataFrame) -> DataFrame:
     rows = feed.where(F.col("file_nbr").isNotNull()).select(
         "file_path", "file_nbr", "line_no", "record_type", parse_weight(F.col("weight_lb")).alias("weight"))
     return U.chain_groups(rows, ["file_path", "file_nbr"], [(weight_steps, GROUP_SCHEMA_1),
-                                                            (count_new_rows, GROUP_SCHEMA_2)])
+                                                            (count_new_rows, GROUP_SCHEMA_2)], arrow=True)

@@ -49,8 +49,8 @@ def file_path_parts(feed: DataFrame) -> DataFrame:
     files = feed.select("file_path").distinct()
     p = F.col("file_path")
     has_slash = p.contains("/")
-    name = F.when(has_slash, F.regexp_extract(p, r"/([^/]*)$", 1)).otherwise(p)
-    folder = F.when(has_slash, F.regexp_extract(p, r"^(.*)/[^/]*$", 1))
+    name = F.substring_index(p, "/", -1)
+    folder = F.when(has_slash, F.expr("substring(file_path, 1, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"))
     suffix = "-diff.csv000"
     stem = F.expr(f"substring(_name, 1, length(_name) - {len(suffix)})")
     pieces = F.split(F.col("_stem"), "-")
@@ -567,9 +567,9 @@ def ewm_daily_volume(feed: DataFrame, alpha: float = 0.3, stage: str = "prod") -
     rows = with_kind(feed, stage).where(F.col("kind").isNotNull()).withColumn("day", file_date(F.col("file_path")))
     rows = rows.where(F.col("day").isNotNull())
     counts = rows.groupBy("kind", "day").agg(F.count(F.lit(1)).alias("rows"))
-    span = rows.agg(F.min("day").alias("a"), F.max("day").alias("b"))
+    span = counts.agg(F.struct(F.min("day").alias("a"), F.max("day").alias("b"))).scalar()
     kinds = counts.select("kind").distinct()
-    days = kinds.select("kind", F.explode(F.sequence(span.select("a").scalar(), span.select("b").scalar())).alias("day"))
+    days = kinds.select("kind", F.explode(F.sequence(span["a"], span["b"])).alias("day"))
     series = days.join(counts, ["kind", "day"], "left").fillna(0, subset=["rows"])
     decay = 1.0 - alpha
     arr = series.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("day", "rows"))).alias("s"))

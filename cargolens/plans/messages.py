@@ -22,9 +22,9 @@ Rules that shape the output:
 * a field is reported when its newer value is not null and differs from the
   older one (a field the older row lacks counts as null).
 
-Everything is set-based: one hash aggregate per shipment for the OLD
-baseline, a window over ``(file, file_nbr)`` for the NEW steps, joins for the
-customer and subscription lookups. No row ever passes through the driver.
+Everything is set-based: one window over ``(file, file_nbr)`` finds each
+NEW row's predecessor and the latest OLD row, joins attach the customer and
+subscription lookups. No row ever passes through the driver.
 """
 
 from __future__ import annotations
@@ -142,47 +142,45 @@ def diff_entries(fields: list[str], older: str, newer: str) -> Column:
                     & ~e["value"]["old"].eqNullSafe(e["value"]["new"]))
 
 
-def latest_old(rows: DataFrame, fields: list[str]) -> DataFrame:
-    """The latest OLD row of every ``(file_path, file_nbr)`` (one aggregate)."""
+def annotate_steps(rows: DataFrame, kind: str) -> DataFrame:
+    """Every NEW row with its diff step, from one window over ``(file_path, file_nbr)``.
+
+    Adds ``_newer`` (the row's compared fields), ``_older`` (the NEW row
+    before it, else the shipment's latest OLD row; null when the shipment
+    has no OLD row), ``step`` (1-based among the shipment's NEW rows),
+    ``_last`` (the last NEW row) and ``entries`` (the changed fields). A
+    shipment lives inside one file, so a window partition never exceeds a
+    file, however often a shipment recurs across files.
+    """
+    fields = compared_fields(kind)
+    part = Window.partitionBy("file_path", "file_nbr")
+    ordered = part.orderBy(*_order_key())
+    is_new = F.col("record_type") == "NEW"
+    is_old = F.col("record_type") == "OLD"
     key = F.struct(F.col("_ts").isNotNull(), F.col("_ts"), F.col("_pos"))
-    return (rows.where(F.col("record_type") == "OLD")
-            .groupBy("file_path", "file_nbr")
-            .agg(F.max_by(F.struct(*fields), key).alias("_old")))
+    w = (rows.withColumn("_newer", F.struct(*fields))
+         .withColumn("_old", F.max_by(F.when(is_old, F.col("_newer")), F.when(is_old, key)).over(part))
+         .withColumn("_prev_new", F.last(F.when(is_new, F.col("_newer")), ignorenulls=True).over(
+             ordered.rowsBetween(Window.unboundedPreceding, -1)))
+         .withColumn("step", F.sum(is_new.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_n_new", F.sum(is_new.cast("int")).over(part)))
+    w = w.where(is_new).withColumn("_older", F.coalesce(F.col("_prev_new"), F.col("_old")))
+    return (w.withColumn("step", F.col("step").cast("int"))
+            .withColumn("_last", F.col("step") == F.col("_n_new"))
+            .withColumn("entries", F.when(F.col("_old").isNotNull(), diff_entries(fields, "_older", "_newer")))
+            .drop("_prev_new", "_n_new"))
 
 
 def diff_steps(rows: DataFrame, kind: str, last_only: bool) -> DataFrame:
     """Each NEW row against its predecessor, for shipments with OLD and NEW rows.
 
-    Output: ``file_path, file_nbr, step, _last`` (true for the last NEW row),
-    ``_newer`` (the NEW row struct) and ``entries`` (the changed fields).
-    With ``last_only`` only the last step of each shipment is produced; it is
-    found with a top-2 window, which Spark limits per group before sorting.
+    Output: ``file_path, file_nbr, step, _last, _newer, entries``. With
+    ``last_only`` only the last step of each shipment is kept.
     """
-    fields = compared_fields(kind)
-    w = Window.partitionBy("file_path", "file_nbr").orderBy(*_order_key())
-    new = (rows.where(F.col("record_type") == "NEW")
-           .select("file_path", "file_nbr", "_ts", "_pos", F.struct(*fields).alias("_newer")))
+    steps = annotate_steps(rows, kind).where(F.col("_old").isNotNull())
     if last_only:
-        wd = Window.partitionBy("file_path", "file_nbr").orderBy(
-            F.col("_ts").desc_nulls_last(), F.col("_pos").desc())
-        top2 = new.withColumn("_rk", F.row_number().over(wd)).where(F.col("_rk") <= 2)
-        steps = (top2.groupBy("file_path", "file_nbr")
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.max_by(F.col("_newer"), F.when(F.col("_rk") == 1, 1).otherwise(0)).alias("_newer"),
-                      F.max_by(F.col("_newer"), F.when(F.col("_rk") == 2, 1).otherwise(0)).alias("_prev_new")))
-        steps = steps.withColumn("_prev_new", F.when(F.col("_n") == 2, F.col("_prev_new")))
-        steps = steps.withColumn("_last", F.lit(True))
-    else:
-        steps = (new.withColumn("step", F.row_number().over(w))
-                 .withColumn("_prev_new", F.lag("_newer").over(w))
-                 .withColumn("_last", F.lead("_pos").over(w).isNull()))
-    old = latest_old(rows, fields)
-    joined = steps.join(old, ["file_path", "file_nbr"], "inner")
-    joined = joined.withColumn("_older", F.coalesce(F.col("_prev_new"), F.col("_old")))
-    if last_only:
-        joined = joined.withColumn("step", F.col("_n").cast("int"))
-    return joined.select("file_path", "file_nbr", F.col("step").cast("int").alias("step"), "_last", "_newer",
-                         diff_entries(fields, "_older", "_newer").alias("entries"))
+        steps = steps.where("_last")
+    return steps.select("file_path", "file_nbr", "step", "_last", "_newer", "entries")
 
 
 # --------------------------------------------------------------------------- bodies
@@ -192,41 +190,64 @@ def _json(*cols: Column, keep_nulls: bool = False) -> Column:
     return F.to_json(F.struct(*cols), opts)
 
 
-def full_messages(rows: DataFrame, kind: str) -> DataFrame:
-    """FULL message for every NEW row, body in field order."""
+def _full_body(rows: DataFrame, kind: str) -> Column:
     cols = KIND_COLUMNS[kind]
     tail = [F.col("customer_id"), F.lit("FULL").alias("SNS_FLAG"), F.lit(False).alias("published")]
     base = [F.col(c) for c in cols]
     if kind == "shipment-milestone" and "_x12_matched" in rows.columns:
-        body = F.when(F.col("_x12_matched"),
+        return F.when(F.col("_x12_matched"),
                       _json(*base, *[F.col(c) for c in X12_COLUMNS], *tail, keep_nulls=True)
                       ).otherwise(_json(*base, *tail, keep_nulls=True))
-    else:
-        body = _json(*base, *tail, keep_nulls=True)
-    return (rows.where(F.col("record_type") == "NEW")
-            .select("file_path", F.lit("FULL").alias("message_kind"), "id", "file_nbr", "customer_id",
-                    body.alias("body"), F.col("_pos").alias("_order"), F.lit(0).alias("_changed")))
-
-
-def diff_messages(rows: DataFrame, kind: str) -> DataFrame:
-    """DIFF messages: last step (shipments, invoices) or full history (milestones)."""
-    history = kind == "shipment-milestone"
-    steps = diff_steps(rows, kind, last_only=not history)
-    if history:
-        grouped = (steps.groupBy("file_path", "file_nbr")
-                   .agg(F.sort_array(F.collect_list(F.struct("step", "entries"))).alias("_steps"),
-                        F.max_by(F.col("_newer"), F.col("step")).alias("_newer"),
-                        F.sum(F.size("entries")).alias("_changed")))
-        changes = F.transform(F.col("_steps"), lambda s: F.map_from_entries(s["entries"]))
-    else:
-        grouped = steps.withColumn("_changed", F.size("entries"))
-        changes = F.map_from_entries(F.col("entries"))
-    body = F.to_json(F.struct(
+    return _json(*base, *tail, keep_nulls=True)
+
+
+def _diff_body(changes: Column) -> Column:
+    return F.to_json(F.struct(
         F.col("_newer.id").alias("id"), F.col("file_nbr"), F.col("_newer.customer_id").alias("customer_id"),
         changes.alias("changes"), F.lit("DIFF").alias("SNS_FLAG"), F.lit(False).alias("published")))
+
+
+def _message(kind: Column, mid: Column, cid: Column, body: Column, order: Column, changed: Column) -> Column:
+    return F.struct(kind.alias("message_kind"), mid.alias("id"), F.col("file_nbr"), cid.alias("customer_id"),
+                    body.alias("body"), order.cast("long").alias("_order"), changed.cast("int").alias("_changed"))
+
+
+def full_messages(rows: DataFrame, kind: str) -> DataFrame:
+    """FULL message for every NEW row, body in field order."""
+    return (rows.where(F.col("record_type") == "NEW")
+            .select("file_path", F.lit("FULL").alias("message_kind"), "id", "file_nbr", "customer_id",
+                    _full_body(rows, kind).alias("body"), F.col("_pos").alias("_order"),
+                    F.lit(0).alias("_changed")))
+
+
+def last_step_messages(annotated: DataFrame, kind: str) -> DataFrame:
+    """FULL messages and last-step DIFF messages in one pass over annotated NEW rows.
+
+    Every NEW row yields its FULL message; the last NEW row of a shipment
+    with an OLD row also yields the DIFF, so the rows are scanned, joined and
+    shuffled once for both kinds of message.
+    """
+    full = _message(F.lit("FULL"), F.col("id"), F.col("customer_id"), _full_body(annotated, kind),
+                    F.col("_pos"), F.lit(0))
+    diff = F.when(F.col("_last") & F.col("_old").isNotNull(), _message(
+        F.lit("DIFF"), F.col("_newer.id"), F.col("_newer.customer_id"),
+        _diff_body(F.map_from_entries(F.col("entries"))), F.lit(None), F.size("entries")))
+    out = annotated.select("file_path", F.explode(F.array_compact(F.array(full, diff))).alias("_m"))
+    return out.select("file_path", "_m.*")
+
+
+def history_messages(annotated: DataFrame) -> DataFrame:
+    """DIFF messages whose changes list every step of the shipment, in order."""
+    steps = annotated.where(F.col("_old").isNotNull())
+    grouped = (steps.groupBy("file_path", "file_nbr")
+               .agg(F.sort_array(F.collect_list(F.struct("step", "entries"))).alias("_steps"),
+                    F.max_by(F.col("_newer"), F.col("step")).alias("_newer"),
+                    F.sum(F.size("entries")).alias("_changed")))
+    changes = F.transform(F.col("_steps"), lambda s: F.map_from_entries(s["entries"]))
     return grouped.select("file_path", F.lit("DIFF").alias("message_kind"), F.col("_newer.id").alias("id"),
-                          "file_nbr", F.col("_newer.customer_id").alias("customer_id"), body.alias("body"),
-                          F.lit(None).cast("long").alias("_order"), F.col("_changed").cast("int").alias("_changed"))
+                          "file_nbr", F.col("_newer.customer_id").alias("customer_id"),
+                          _diff_body(changes).alias("body"), F.lit(None).cast("long").alias("_order"),
+                          F.col("_changed").cast("int").alias("_changed"))
 
 
 def sign_messages(messages: DataFrame, subs: DataFrame, event_type: str) -> DataFrame:
@@ -244,8 +265,11 @@ def sign_messages(messages: DataFrame, subs: DataFrame, event_type: str) -> Data
 def kind_messages(feed: DataFrame, customers: DataFrame, subs: DataFrame, kind: str,
                   x12: DataFrame | None = None, stage: str = "prod", keep_order: bool = False) -> DataFrame:
     """Signed FULL and DIFF messages of one feed kind."""
-    rows = accepted_rows(feed, customers, kind, x12, stage)
-    msgs = full_messages(rows, kind).unionByName(diff_messages(rows, kind))
+    rows = annotate_steps(accepted_rows(feed, customers, kind, x12, stage), kind)
+    if kind == "shipment-milestone":
+        msgs = full_messages(rows, kind).unionByName(history_messages(rows))
+    else:
+        msgs = last_step_messages(rows, kind)
     signed = sign_messages(msgs, subs, KIND_EVENT_TYPE[kind])
     cols = MESSAGE_COLUMNS + (["_order", "_changed"] if keep_order else [])
     return signed.select(*cols)

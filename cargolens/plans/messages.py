@@ -67,8 +67,8 @@ def subscriber_secrets(subs: DataFrame, event_type: str) -> DataFrame:
     one = (subs.where((F.col("event_type") == event_type) & F.col("shared_secret").isNotNull())
            .groupBy(F.col("customer_id").alias("_sub_customer"))
            .agg(F.min("shared_secret").alias("_secret")))
-    ipad, opad = hmac_pads(F.col("_secret"))
-    return one.select("_sub_customer", ipad.alias("_ipad"), opad.alias("_opad"))
+    khex, ipad, opad = hmac_pads("_secret")
+    return one.withColumn("_key_hex", khex).select("_sub_customer", ipad.alias("_ipad"), opad.alias("_opad"))
 
 
 # --------------------------------------------------------------------------- rows
@@ -93,12 +93,10 @@ def accepted_rows(feed: DataFrame, customers: DataFrame, kind: str, x12: DataFra
         rows = rows.where(~F.col("source_system").eqNullSafe("EE"))
     rows = rows.where(F.col("record_type").isin("OLD", "NEW")).fillna("NA", subset=cols)
     if kind == "shipment-milestone" and x12 is not None:
-        rows = (rows.join(broadcast_if_small(x12_lookup(x12)),
-                          F.col("order_status") == F.col("_x12_status"), "left")
-                .withColumn("_x12_matched", F.col("_x12_status").isNotNull())
-                .withColumn("x12_cd", F.col("_x12.x12_cd"))
-                .withColumn("x12_event_desc", F.col("_x12.x12_event_desc"))
-                .drop("_x12", "_x12_status"))
+        rows = rows.join(broadcast_if_small(x12_lookup(x12)), F.col("order_status") == F.col("_x12_status"), "left")
+        rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
+                           F.col("_x12_status").isNotNull().alias("_x12_matched"),
+                           F.col("_x12.x12_cd").alias("x12_cd"), F.col("_x12.x12_event_desc").alias("x12_event_desc"))
     cust = customer_lookup(customers)
     rows = (rows.join(cust, (F.col("bill_to_nbr") == F.col("_cust_nbr"))
                       & (F.col("source_system") == F.col("_cust_src")), "inner")
@@ -132,14 +130,20 @@ def compared_fields(kind: str) -> list[str]:
     return KIND_COLUMNS[kind] + extra + ["customer_id"]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def diff_entries(fields: list[str], older: str, newer: str) -> Column:
-    """Array of ``(field, {old, new})`` for fields whose newer value is set and differs."""
-    entries = F.array(*[
-        F.struct(F.lit(f).alias("key"),
-                 F.struct(F.col(f"{older}.{f}").alias("old"), F.col(f"{newer}.{f}").alias("new")).alias("value"))
-        for f in fields])
-    return F.filter(entries, lambda e: e["value"]["new"].isNotNull()
-                    & ~e["value"]["old"].eqNullSafe(e["value"]["new"]))
+    """Array of ``(field, {old, new})`` for fields whose newer value is set and differs.
+
+    Built as one SQL expression, so a wide row costs one expression, not one
+    per field.
+    """
+    items = ", ".join(
+        f"named_struct('key', '{f}', 'value', named_struct('old', {_q(older)}.{_q(f)}, 'new', {_q(newer)}.{_q(f)}))"
+        for f in fields)
+    return F.expr(f"filter(array({items}), e -> e.value.new IS NOT NULL AND NOT (e.value.old <=> e.value.new))")
 
 
 def annotate_steps(rows: DataFrame, kind: str) -> DataFrame:
@@ -158,17 +162,20 @@ def annotate_steps(rows: DataFrame, kind: str) -> DataFrame:
     is_new = F.col("record_type") == "NEW"
     is_old = F.col("record_type") == "OLD"
     key = F.struct(F.col("_ts").isNotNull(), F.col("_ts"), F.col("_pos"))
-    w = (rows.withColumn("_newer", F.struct(*fields))
-         .withColumn("_old", F.max_by(F.when(is_old, F.col("_newer")), F.when(is_old, key)).over(part))
-         .withColumn("_prev_new", F.last(F.when(is_new, F.col("_newer")), ignorenulls=True).over(
-             ordered.rowsBetween(Window.unboundedPreceding, -1)))
-         .withColumn("step", F.sum(is_new.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("_n_new", F.sum(is_new.cast("int")).over(part)))
-    w = w.where(is_new).withColumn("_older", F.coalesce(F.col("_prev_new"), F.col("_old")))
-    return (w.withColumn("step", F.col("step").cast("int"))
-            .withColumn("_last", F.col("step") == F.col("_n_new"))
-            .withColumn("entries", F.when(F.col("_old").isNotNull(), diff_entries(fields, "_older", "_newer")))
-            .drop("_prev_new", "_n_new"))
+    newer = F.struct(*fields)
+    w = rows.select("*", newer.alias("_newer"),
+                    F.max_by(F.when(is_old, newer), F.when(is_old, key)).over(part).alias("_old"),
+                    F.last(F.when(is_new, newer), ignorenulls=True).over(
+                        ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_new"),
+                    F.sum(is_new.cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+                    .cast("int").alias("step"),
+                    F.sum(is_new.cast("int")).over(part).alias("_n_new"))
+    w = w.where(is_new)
+    has_old = F.col("_old").isNotNull()
+    return w.select(*[c for c in w.columns if c not in ("_prev_new", "_n_new")],
+                    F.coalesce(F.col("_prev_new"), F.col("_old")).alias("_older"),
+                    (F.col("step") == F.col("_n_new")).alias("_last")).withColumn(
+        "entries", F.when(has_old, diff_entries(fields, "_older", "_newer")))
 
 
 def diff_steps(rows: DataFrame, kind: str, last_only: bool) -> DataFrame:
@@ -185,20 +192,20 @@ def diff_steps(rows: DataFrame, kind: str, last_only: bool) -> DataFrame:
 
 # --------------------------------------------------------------------------- bodies
 
-def _json(*cols: Column, keep_nulls: bool = False) -> Column:
-    opts = {"ignoreNullFields": "false"} if keep_nulls else {}
-    return F.to_json(F.struct(*cols), opts)
+def _json(names: list[str], keep_nulls: bool = False, literals: str = "") -> Column:
+    """``to_json`` of the named columns (in order) plus literal fields, as one SQL expression."""
+    fields = ", ".join(f"'{n}', {_q(n)}" for n in names)
+    opts = ", map('ignoreNullFields', 'false')" if keep_nulls else ""
+    return F.expr(f"to_json(named_struct({fields}{literals}){opts})")
 
 
 def _full_body(rows: DataFrame, kind: str) -> Column:
     cols = KIND_COLUMNS[kind]
-    tail = [F.col("customer_id"), F.lit("FULL").alias("SNS_FLAG"), F.lit(False).alias("published")]
-    base = [F.col(c) for c in cols]
+    tail = ", 'SNS_FLAG', 'FULL', 'published', false"
     if kind == "shipment-milestone" and "_x12_matched" in rows.columns:
-        return F.when(F.col("_x12_matched"),
-                      _json(*base, *[F.col(c) for c in X12_COLUMNS], *tail, keep_nulls=True)
-                      ).otherwise(_json(*base, *tail, keep_nulls=True))
-    return _json(*base, *tail, keep_nulls=True)
+        return F.when(F.col("_x12_matched"), _json(cols + X12_COLUMNS + ["customer_id"], True, tail)
+                      ).otherwise(_json(cols + ["customer_id"], True, tail))
+    return _json(cols + ["customer_id"], True, tail)
 
 
 def _diff_body(changes: Column) -> Column:

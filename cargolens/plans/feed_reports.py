@@ -287,20 +287,28 @@ def busy_shipments(feed: DataFrame, min_new: int = 3) -> DataFrame:
 
 
 def customer_volume_rank(feed: DataFrame, stage: str = "prod") -> DataFrame:
-    """Rank customers by row count within each kind: average, min, dense and first ranks."""
+    """Rank customers by row count within each kind: average, min, dense and first ranks.
+
+    Ranks follow from the histogram of row counts per kind (how many
+    customers have each count), which is small, so no step sorts all
+    customers of a kind in one task. Ties are ordered by customer number
+    with bucketed positions.
+    """
     rows = with_kind(feed, stage).where(F.col("kind").isNotNull() & (F.length("bill_to_nbr") > 0))
     g = rows.groupBy("kind", "bill_to_nbr").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy("kind").orderBy(F.col("rows").desc())
-    ties = Window.partitionBy("kind", "rows")
-    out = (g.withColumn("rank_min", F.rank().over(w)).withColumn("rank_dense", F.dense_rank().over(w))
-           .withColumn("rank_first", F.row_number().over(
-               Window.partitionBy("kind").orderBy(F.col("rows").desc(), F.col("bill_to_nbr").asc())))
-           .withColumn("_ties", F.count(F.lit(1)).over(ties))
-           .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("kind"))))
+    hist = g.groupBy("kind", "rows").agg(F.count(F.lit(1)).alias("_ties"))
+    above = Window.partitionBy("kind").orderBy(F.col("rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.select("kind", "rows", "_ties",
+                       (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + 1).alias("rank_min"),
+                       F.row_number().over(Window.partitionBy("kind").orderBy(F.col("rows").desc())).alias("rank_dense"),
+                       F.sum("_ties").over(Window.partitionBy("kind")).alias("_n"))
+    out = g.join(hist, ["kind", "rows"])
+    out = out.withColumn("_b", F.substring("bill_to_nbr", 1, 3))
+    out = O.row_positions(out, ["kind", "rows"], "_b", [F.col("bill_to_nbr")], "_tie_pos")
     avg = F.col("rank_min") + (F.col("_ties") - 1) / 2.0
     return out.select("kind", "bill_to_nbr", "rows", avg.alias("rank_avg"), F.col("rank_min").cast("long"),
-                      F.col("rank_dense").cast("long"), F.col("rank_first").cast("long"),
-                      (avg / F.col("_n")).alias("pct"))
+                      F.col("rank_dense").cast("long"), (F.col("rank_min") + F.col("_tie_pos")).cast("long")
+                      .alias("rank_first"), (avg / F.col("_n")).alias("pct"))
 
 
 def top_shipments(feed: DataFrame, k: int = 10) -> DataFrame:

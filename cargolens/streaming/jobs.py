@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cargolens.functions.feed import feed_kind
 from cargolens.operators.sizing import broadcast_if_small
 from cargolens.plans import messages as M
 from cargolens.plans import tracking as T
@@ -46,7 +47,17 @@ def start_feed_stream(spark: SparkSession, source_dir: str, lookups: Callable[[]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         x12, customers, subs = lookups()
-        msgs = M.all_messages(batch, x12, customers, subs, stage, keep_order=True)
+        # The kinds present in this micro-batch (at most the three feed kinds);
+        # only their plans are built, so a file is read for its own kind only.
+        kinds = [r[0] for r in batch.select(feed_kind(F.col("file_path"), stage).alias("k"))
+                 .where(F.col("k").isNotNull()).distinct().collect()]
+        parts = [M.kind_messages(batch, customers, subs, k, x12 if k == "shipment-milestone" else None, stage,
+                                 keep_order=True) for k in sorted(kinds)]
+        if not parts:
+            return
+        msgs = parts[0]
+        for p in parts[1:]:
+            msgs = msgs.unionByName(p)
         msgs.write.mode("overwrite").parquet(_batch_path(outbox_dir, batch_id))
 
     return _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
@@ -54,7 +65,10 @@ def start_feed_stream(spark: SparkSession, source_dir: str, lookups: Callable[[]
 
 def read_stream_outbox(spark: SparkSession, outbox_dir: str) -> DataFrame:
     """Messages written by the feed stream."""
-    return spark.read.option("recursiveFileLookup", "true").parquet(outbox_dir).select(*M.MESSAGE_COLUMNS)
+    schema = ("file_path string, message_kind string, id string, file_nbr string, customer_id string, "
+              "body string, signature string, _order bigint, _changed int")
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(outbox_dir)
+            .select(*M.MESSAGE_COLUMNS))
 
 
 # --------------------------------------------------------------------------- status changes

@@ -229,3 +229,26 @@ def rolling_time(df: DataFrame, by: list[str], time_us: str, width_us: int, aggs
     for name, agg in aggs.items():
         both = both.withColumn(name, agg.over(w))
     return both.where(~F.col("_halo")).drop("_tb", "_halo")
+
+
+def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point: str, start: str, end: str,
+                  closed: str = "right", bucket_seconds: int = DAY_SECONDS, how: str = "inner") -> DataFrame:
+    """Join each point (a timestamp) to the intervals of the same key that contain it.
+
+    ``closed`` is ``right`` for ``(start, end]``, ``left`` for ``[start, end)``,
+    ``both`` or ``neither``. Each interval is listed once per time bucket it
+    touches, so the join is an equi-join on ``(key, bucket)`` followed by the
+    exact range test; no pairs outside a shared bucket are ever formed.
+    """
+    width = bucket_seconds * 1_000_000
+    p = points.withColumn("_pb", F.floor(F.unix_micros(F.col(point)) / F.lit(width)).cast("long"))
+    i = intervals.withColumn("_ib", F.explode(F.sequence(
+        F.floor(F.unix_micros(F.col(start)) / F.lit(width)).cast("long"),
+        F.floor(F.unix_micros(F.col(end)) / F.lit(width)).cast("long"))))
+    i = i.where(F.col(start) <= F.col(end))
+    lo = (F.col(point) > F.col(start)) if closed in ("right", "neither") else (F.col(point) >= F.col(start))
+    hi = (F.col(point) < F.col(end)) if closed in ("left", "neither") else (F.col(point) <= F.col(end))
+    cond = reduce(lambda a, b: a & b, [p[c] == i[c] for c in by] + [p["_pb"] == i["_ib"]]) & lo & hi
+    out = p.join(i, cond, how)
+    keep = [p[c] for c in p.columns if c != "_pb"] + [i[c] for c in intervals.columns if c not in by]
+    return out.select(*keep)

@@ -26,3 +26,9 @@ def read_partitioned_feed(spark: SparkSession, path: str, where: Column | None =
     """Read the partitioned feed; a filter on ``kind``/``file_date`` prunes folders."""
     df = spark.read.schema(FEED_PARTITIONED_SCHEMA).parquet(path)
     return df.where(where) if where is not None else df
+
+
+def read_orc(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read ORC files (optionally with an explicit schema)."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.orc(path)

@@ -74,3 +74,22 @@ def test_asof_backward_forward_nearest(spark):
     assert run("backward", exact=False) == [None, "r3", "r7"]
     assert run("forward") == ["r1", "r6", None]
     assert run("nearest") == ["r1", "r6", "r7"]
+
+
+def test_interval_join_matches_brute_force(spark):
+    rnd = random.Random(3)
+    base = dt.datetime(2026, 1, 1)
+    pts = [("k" if i % 2 else "j", i, base + dt.timedelta(hours=rnd.randint(0, 200))) for i in range(60)]
+    ivs = []
+    for n in range(25):
+        s = base + dt.timedelta(hours=rnd.randint(0, 200))
+        ivs.append(("k" if n % 3 else "j", n, s, s + dt.timedelta(hours=rnd.randint(0, 60))))
+    p = spark.createDataFrame(pts, "key string, pid int, t timestamp")
+    iv = spark.createDataFrame(ivs, "key string, iid int, s timestamp, e timestamp")
+    for closed in ("right", "left", "both", "neither"):
+        got = sorted((r.pid, r.iid) for r in O.interval_join(p, iv, ["key"], "t", "s", "e", closed,
+                                                              bucket_seconds=86_400).collect())
+        want = sorted((a[1], b[1]) for a in pts for b in ivs if a[0] == b[0] and (
+            (a[2] > b[2] if closed in ("right", "neither") else a[2] >= b[2])
+            and (a[2] < b[3] if closed in ("left", "neither") else a[2] <= b[3])))
+        assert got == want, closed

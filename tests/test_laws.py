@@ -130,3 +130,33 @@ def test_json_bodies(spark):
     assert (out[2].event_type, out[2].shared_secret_present, out[2].malformed) == (None, False, False)
     assert out[3].malformed and out[4].malformed and out[3].event_type is None
     assert out[5].event_type == "Café"
+
+
+def test_ewm_daily_volume_matches_direct_formula(spark):
+    d = data_dir("sf0.01")
+    out = {(r.kind, r.day): (r.rows, r.ewm) for r in jobs.ewm_daily_volume(spark, d).collect()}
+    series = {}
+    for (k, day), (n, _) in sorted(out.items()):
+        series.setdefault(k, []).append((day, n))
+    for k, s in series.items():
+        counts = [n for _, n in s]
+        for t, (day, n) in enumerate(s):
+            w = [(0.7 ** i) for i in range(t + 1)]
+            want = sum(wi * counts[t - i] for i, wi in enumerate(w)) / sum(w)
+            assert out[(k, day)][1] == pytest.approx(want)
+
+
+def test_dedup_flags_one_kept_row_per_event(spark):
+    d = data_dir("odd")
+    rows = jobs.dedup_change_records(spark, d).collect()
+    ch = read_table(spark, d, "milestone_changes")
+    assert len(rows) == ch.count()
+    kept = [r for r in rows if r.keep]
+    assert len(kept) == ch.select("event_id").distinct().count()
+    counts = {r.event_id: r.c for r in ch.groupBy("event_id").agg(F.count("*").alias("c")).collect()}
+    assert all(r.copies == counts[r.event_id] for r in rows)
+    first_uuid = {}
+    for r in sorted(kept, key=lambda r: (r.seq_nbr, r.event_id)):
+        if r.uuid is not None:
+            assert r.uuid_repeat == (r.uuid in first_uuid)
+            first_uuid.setdefault(r.uuid, r.event_id)

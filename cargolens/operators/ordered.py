@@ -50,32 +50,92 @@ def _join_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFra
     return out.select(*[F.col(f"_d.{c}") for c in df.columns], *[F.col(f"_s.{c}") for c in extra])
 
 
+def scan_keys(df: DataFrame, by: list[str], bucket: str, order: list[Column], position: str | None = None,
+              last: dict[str, Column] | None = None, strict_last: dict[str, Column] | None = None,
+              following: dict[str, Column] | None = None,
+              running: dict[str, tuple[str, Column]] | None = None) -> DataFrame:
+    """Several order-dependent results per key in one pass.
+
+    * ``position``: name of a 0-based position column;
+    * ``last``: for each name, the last non-null value at or before the row
+      (``strict_last``: strictly before);
+    * ``following``: the first non-null value at or after the row;
+    * ``running``: running ``sum``, ``count``, ``min`` or ``max`` (inclusive).
+
+    One window over ``(key, bucket)`` computes everything inside a bucket;
+    one aggregate gives each bucket's summary, one window over the small
+    summary table carries it across buckets, and one join brings it back.
+    """
+    last, strict_last, following, running = last or {}, strict_last or {}, following or {}, running or {}
+    funcs = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+    merge = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+    tmp = df.withColumn("_ck", F.struct(*order))
+    values = {}
+    for group in (last, strict_last, following):
+        for name, v in group.items():
+            values[name] = v
+    for name, (_, v) in running.items():
+        values[name] = v
+    tmp = tmp.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
+    w = Window.partitionBy(*by, bucket).orderBy("_ck")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(0, Window.unboundedFollowing)
+    inner = []
+    if position:
+        inner.append((F.row_number().over(w) - 1).alias("_w_pos"))
+    inner += [F.last(f"_v_{n}", ignorenulls=True).over(upto).alias(f"_w_{n}") for n in last]
+    inner += [F.last(f"_v_{n}", ignorenulls=True).over(before).alias(f"_w_{n}") for n in strict_last]
+    inner += [F.first(f"_v_{n}", ignorenulls=True).over(after).alias(f"_w_{n}") for n in following]
+    inner += [funcs[fn](f"_v_{n}").over(upto).alias(f"_w_{n}") for n, (fn, _) in running.items()]
+    tmp = tmp.select("*", *inner)
+    aggs = [F.count(F.lit(1)).alias("_s_count")]
+    aggs += [F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col("_ck"))).alias(f"_s_{n}")
+             for n in list(last) + list(strict_last)]
+    aggs += [F.min_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.col("_ck"))).alias(f"_s_{n}")
+             for n in following]
+    aggs += [funcs[fn](f"_v_{n}").alias(f"_s_{n}") for n, (fn, _) in running.items()]
+    summary = tmp.groupBy(*by, bucket).agg(*aggs)
+    kb = Window.partitionBy(*by).orderBy(bucket)
+    prev_b = kb.rowsBetween(Window.unboundedPreceding, -1)
+    next_b = kb.rowsBetween(1, Window.unboundedFollowing)
+    carried = [F.coalesce(F.sum("_s_count").over(prev_b), F.lit(0)).alias("_c_pos")]
+    carried += [F.last(f"_s_{n}", ignorenulls=True).over(prev_b).alias(f"_c_{n}") for n in list(last) + list(strict_last)]
+    carried += [F.first(f"_s_{n}", ignorenulls=True).over(next_b).alias(f"_c_{n}") for n in following]
+    carried += [merge[fn](f"_s_{n}").over(prev_b).alias(f"_c_{n}") for n, (fn, _) in running.items()]
+    summary = summary.select(*by, bucket, *carried)
+    j = _join_summary(tmp, summary, by + [bucket])
+    outs = []
+    if position:
+        outs.append((F.col("_c_pos") + F.col("_w_pos")).cast("long").alias(position))
+    outs += [F.coalesce(f"_w_{n}", f"_c_{n}").alias(n) for n in list(last) + list(strict_last) + list(following)]
+    for n, (fn, _) in running.items():
+        w_, c_ = F.col(f"_w_{n}"), F.col(f"_c_{n}")
+        if fn in ("sum", "count"):
+            r = F.coalesce(w_, F.lit(0)) + F.coalesce(c_, F.lit(0))
+            if fn == "sum":
+                r = F.when(w_.isNull() & c_.isNull(), F.lit(None)).otherwise(r)
+        else:
+            r = (F.least if fn == "min" else F.greatest)(w_, c_)
+        outs.append(r.alias(n))
+    keep = [c for c in df.columns if c not in {position, *values}]
+    return j.select(*keep, *outs)
+
+
 def carry_last(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: Column, out: str,
-               include_current: bool = True, reverse: bool = False) -> DataFrame:
+               include_current: bool = True) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at or before each row (within ``by``).
 
-    With ``include_current=False`` only strictly earlier rows count. With
-    ``reverse`` the order is read backwards (the next value instead).
+    With ``include_current=False`` only strictly earlier rows count.
     """
-    tmp = df.withColumn("_cv", value).withColumn("_ck", F.struct(*order))
-    end = 0 if include_current else -1
-    ck = F.col("_ck").desc() if reverse else F.col("_ck").asc()
-    bk = F.col(bucket).desc() if reverse else F.col(bucket).asc()
-    pick = F.min_by if reverse else F.max_by
-    wb = Window.partitionBy(*by, bucket).orderBy(ck).rowsBetween(Window.unboundedPreceding, end)
-    tmp = tmp.withColumn("_cw", F.last("_cv", ignorenulls=True).over(wb))
-    per_bucket = (tmp.groupBy(*by, bucket)
-                  .agg(pick("_cv", F.when(F.col("_cv").isNotNull(), F.col("_ck"))).alias("_cb")))
-    wk = Window.partitionBy(*by).orderBy(bk).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*by, bucket, F.last("_cb", ignorenulls=True).over(wk).alias("_cp"))
-    joined = _join_summary(tmp, per_bucket, by + [bucket])
-    return joined.withColumn(out, F.coalesce("_cw", "_cp")).drop("_cv", "_ck", "_cw", "_cp")
-
-
-def carry_next(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: Column, out: str,
-               include_current: bool = True) -> DataFrame:
+    if include_current:
+        return scan_keys(df, by, bucket, order, last={out: value})
+    return scan_keys(df, by, bucket, order, strict_last={out: value})
+
+
+def carry_next(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: Column, out: str) -> DataFrame:
     """Add ``out``: the first non-null ``value`` at or after each row (within ``by``)."""
-    return carry_last(df, by, bucket, order, value, out, include_current, reverse=True)
+    return scan_keys(df, by, bucket, order, following={out: value})
 
 
 def row_positions(df: DataFrame, by: list[str], bucket: str, order: list[Column], out: str = "_pos0") -> DataFrame:
@@ -84,14 +144,7 @@ def row_positions(df: DataFrame, by: list[str], bucket: str, order: list[Column]
     Position = rows of earlier buckets (a running sum over the small
     per-bucket count table) + the row number inside its bucket.
     """
-    tmp = df.withColumn("_ck", F.struct(*order))
-    wb = Window.partitionBy(*by, bucket).orderBy("_ck")
-    tmp = tmp.withColumn("_rn", F.row_number().over(wb))
-    counts = tmp.groupBy(*by, bucket).agg(F.count(F.lit(1)).alias("_bn"))
-    wk = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*by, bucket, F.coalesce(F.sum("_bn").over(wk), F.lit(0)).alias("_off"))
-    joined = _join_summary(tmp, counts, by + [bucket])
-    return joined.withColumn(out, (F.col("_off") + F.col("_rn") - 1).cast("long")).drop("_ck", "_rn", "_off")
+    return scan_keys(df, by, bucket, order, position=out)
 
 
 def rolling_rows(df: DataFrame, by: list[str], bucket: str, order: list[Column], n: int,
@@ -118,23 +171,7 @@ def rolling_rows(df: DataFrame, by: list[str], bucket: str, order: list[Column],
 def running(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: Column, fn: str,
             out: str) -> DataFrame:
     """Running ``sum``, ``count``, ``min`` or ``max`` of ``value`` in key order (inclusive)."""
-    funcs = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
-    combine = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
-    agg = funcs[fn]
-    tmp = df.withColumn("_rv", value).withColumn("_ck", F.struct(*order))
-    wb = Window.partitionBy(*by, bucket).orderBy("_ck").rowsBetween(Window.unboundedPreceding, 0)
-    tmp = tmp.withColumn("_rw", agg("_rv").over(wb))
-    per_bucket = tmp.groupBy(*by, bucket).agg(agg("_rv").alias("_rb"))
-    wk = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*by, bucket, combine[fn]("_rb").over(wk).alias("_rp"))
-    joined = _join_summary(tmp, per_bucket, by + [bucket])
-    if fn in ("sum", "count"):
-        res = F.coalesce(F.col("_rw"), F.lit(0)) + F.coalesce(F.col("_rp"), F.lit(0))
-        if fn == "sum":
-            res = F.when(F.col("_rw").isNull() & F.col("_rp").isNull(), F.lit(None)).otherwise(res)
-    else:
-        res = (F.least if fn == "min" else F.greatest)("_rw", "_rp")
-    return joined.withColumn(out, res).drop("_rv", "_ck", "_rw", "_rp")
+    return scan_keys(df, by, bucket, order, running={out: (fn, value)})
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,

@@ -133,9 +133,9 @@ def running_change_count(changes: DataFrame) -> DataFrame:
     """Per order, in arrival order: running count of changes and of stop-2 statuses."""
     d = _order_changes(changes)
     order = _arrival_order()
-    d = O.row_positions(d, ["order_no"], "_b", order, "_p")
-    d = O.running(d, ["order_no"], "_b", order, F.col("status").isin(STOP2_CODES).cast("int"), "sum", "_s2")
-    d = O.running(d, ["order_no"], "_b", order, F.col("arrival_ts"), "min", "first_arrival")
+    d = O.scan_keys(d, ["order_no"], "_b", order, position="_p",
+                    running={"_s2": ("sum", F.col("status").isin(STOP2_CODES).cast("int")),
+                             "first_arrival": ("min", F.col("arrival_ts"))})
     return d.select("event_id", "order_no", (F.col("_p") + 1).alias("running_changes"),
                     F.coalesce(F.col("_s2"), F.lit(0)).cast("long").alias("running_stop2"), "first_arrival")
 

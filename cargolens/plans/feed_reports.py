@@ -494,10 +494,11 @@ def weight_interpolation(feed: DataFrame, chunk: int = 50_000, stage: str = "pro
             .select("file_path", "line_no", "file_nbr", parse_weight(F.col("weight_lb")).alias("weight")))
     rows = rows.withColumn("_b", F.struct("file_path", F.floor(F.col("line_no") / chunk)))
     order = [F.col("file_path"), F.col("line_no")]
+    # One pass gives each row its position and the nearest known weights on
+    # both sides, together with the positions where they were seen.
     rows = O.row_positions(rows, ["file_nbr"], "_b", order, "_p")
     known = F.when(F.col("weight").isNotNull(), F.struct(F.col("_p").alias("p"), F.col("weight").alias("w")))
-    rows = O.carry_last(rows, ["file_nbr"], "_b", order, known, "_prev")
-    rows = O.carry_next(rows, ["file_nbr"], "_b", order, known, "_next")
+    rows = O.scan_keys(rows, ["file_nbr"], "_b", order, last={"_prev": known}, following={"_next": known})
     interp = F.col("_prev.w") + (F.col("_p") - F.col("_prev.p")) * (F.col("_next.w") - F.col("_prev.w")) / (
         F.col("_next.p") - F.col("_prev.p"))
     filled = F.when(F.col("weight").isNotNull(), F.col("weight")).otherwise(interp)

@@ -243,6 +243,30 @@ def last_step_messages(annotated: DataFrame, kind: str) -> DataFrame:
     return out.select("file_path", "_m.*")
 
 
+def full_and_history_messages(annotated: DataFrame, kind: str) -> DataFrame:
+    """FULL messages and diff-history DIFF messages from one aggregate per file and shipment.
+
+    The annotated rows are already partitioned by ``(file_path, file_nbr)``
+    by their window, so this aggregate adds no shuffle and the feed is read
+    once for both kinds of message; the arrays it builds hold one
+    shipment's rows of one file.
+    """
+    full = _message(F.lit("FULL"), F.col("id"), F.col("customer_id"), _full_body(annotated, kind),
+                    F.col("_pos"), F.lit(0))
+    has_old = F.col("_old").isNotNull()
+    grouped = annotated.groupBy("file_path", "file_nbr").agg(
+        F.collect_list(full).alias("_fulls"),
+        F.sort_array(F.collect_list(F.when(has_old, F.struct("step", "entries")))).alias("_steps"),
+        F.max_by(F.col("_newer"), F.col("step")).alias("_newer"),
+        F.sum(F.when(has_old, F.size("entries"))).alias("_changed"),
+        F.bool_or(has_old).alias("_has_old"))
+    changes = F.transform(F.col("_steps"), lambda st: F.map_from_entries(st["entries"]))
+    diff = F.when(F.col("_has_old"), _message(F.lit("DIFF"), F.col("_newer.id"), F.col("_newer.customer_id"),
+                                              _diff_body(changes), F.lit(None), F.col("_changed")))
+    out = grouped.select("file_path", F.explode(F.array_compact(F.concat(F.col("_fulls"), F.array(diff)))).alias("_m"))
+    return out.select("file_path", "_m.*")
+
+
 def history_messages(annotated: DataFrame) -> DataFrame:
     """DIFF messages whose changes list every step of the shipment, in order."""
     steps = annotated.where(F.col("_old").isNotNull())
@@ -274,7 +298,7 @@ def kind_messages(feed: DataFrame, customers: DataFrame, subs: DataFrame, kind:
     """Signed FULL and DIFF messages of one feed kind."""
     rows = annotate_steps(accepted_rows(feed, customers, kind, x12, stage), kind)
     if kind == "shipment-milestone":
-        msgs = full_messages(rows, kind).unionByName(history_messages(rows))
+        msgs = full_and_history_messages(rows, kind)
     else:
         msgs = last_step_messages(rows, kind)
     signed = sign_messages(msgs, subs, KIND_EVENT_TYPE[kind])

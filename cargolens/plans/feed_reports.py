@@ -217,10 +217,13 @@ def sample_files(feed: DataFrame, fraction: float = 0.1, seed: int = 42, stage:
     The draw is a hash of the row's identity and the seed, so the sample does
     not depend on partitioning or on the order rows are read in.
     """
-    rows = with_kind(feed, stage).dropDuplicates(["file_path", "line_no"])
+    rows = with_kind(feed, stage)
     u = (F.xxhash64(F.col("file_path"), F.col("line_no"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
          / F.lit(float(1 << 53)))
-    return rows.where(u < fraction).select("file_path", "line_no", "kind", "file_nbr")
+    # Copies of a row share its identity and so its draw; they are dropped
+    # after sampling, which shuffles only the sample, not the table.
+    picked = rows.where(u < fraction).select("file_path", "line_no", "kind", "file_nbr")
+    return picked.dropDuplicates(["file_path", "line_no"])
 
 
 def customer_match_outer(feed: DataFrame, customers: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.crypto import hmac_pads, hmac_sha256_hex
-from cargolens.functions.feed import KIND_COLUMNS, KIND_EVENT_TYPE, feed_kind, parse_event_time
+from cargolens.functions.feed import KIND_COLUMNS, KIND_EVENT_TYPE, VALUE_COLUMNS, feed_kind, parse_event_time
 from cargolens.operators.sizing import broadcast_if_small
 
 X12_COLUMNS = ["x12_cd", "x12_event_desc"]
@@ -156,7 +156,10 @@ def annotate_steps(rows: DataFrame, kind: str) -> DataFrame:
     shipment lives inside one file, so a window partition never exceeds a
     file, however often a shipment recurs across files.
     """
-    fields = compared_fields(kind)
+    if kind == "all":
+        fields = UNION_COLUMNS + X12_COLUMNS + ["customer_id", "_kind"]
+    else:
+        fields = compared_fields(kind)
     part = Window.partitionBy("file_path", "file_nbr")
     ordered = part.orderBy(*_order_key())
     is_new = F.col("record_type") == "NEW"
@@ -175,7 +178,9 @@ def annotate_steps(rows: DataFrame, kind: str) -> DataFrame:
     return w.select(*[c for c in w.columns if c not in ("_prev_new", "_n_new")],
                     F.coalesce(F.col("_prev_new"), F.col("_old")).alias("_older"),
                     (F.col("step") == F.col("_n_new")).alias("_last")).withColumn(
-        "entries", F.when(has_old, diff_entries(fields, "_older", "_newer")))
+        "entries", F.when(has_old, _by_kind({k: diff_entries(compared_fields(k), "_older", "_newer")
+                                             for k in ALL_KINDS}) if kind == "all"
+                          else diff_entries(fields, "_older", "_newer")))
 
 
 def diff_steps(rows: DataFrame, kind: str, last_only: bool) -> DataFrame:
@@ -322,15 +327,86 @@ def milestone_messages(feed: DataFrame, x12: DataFrame, customers: DataFrame, su
     return kind_messages(feed, customers, subs, "shipment-milestone", x12=x12, stage=stage)
 
 
+ALL_KINDS = list(KIND_COLUMNS)
+UNION_COLUMNS = [c for c in VALUE_COLUMNS if any(c in cols for cols in KIND_COLUMNS.values())]
+
+
+def _by_kind(exprs: dict[str, Column]) -> Column:
+    """CASE over the row's ``_kind``."""
+    out = None
+    for k, e in exprs.items():
+        out = F.when(F.col("_kind") == k, e) if out is None else out.when(F.col("_kind") == k, e)
+    return out
+
+
+def all_kind_rows(feed: DataFrame, customers: DataFrame, x12: DataFrame, stage: str = "prod") -> DataFrame:
+    """Accepted rows of all three kinds from one scan of the feed.
+
+    The per-kind rules are conditions on ``_kind``: sources are excluded for
+    milestones only, X12 codes attach to milestone rows only, and repeated
+    ids collapse for shipments and invoices only (a milestone row keeps its
+    own group by its position).
+    """
+    kind = feed_kind(F.col("file_path"), stage)
+    rows = (feed.select("file_path", "line_no", *UNION_COLUMNS, kind.alias("_kind"))
+            .where(F.col("_kind").isNotNull() & (F.length("bill_to_nbr") > 0)
+                   & F.col("record_type").isin("OLD", "NEW")
+                   & ~((F.col("_kind") == "shipment-milestone") & F.col("source_system").eqNullSafe("EE")))
+            .fillna("NA", subset=UNION_COLUMNS))
+    rows = rows.join(broadcast_if_small(x12_lookup(x12)),
+                     (F.col("_kind") == "shipment-milestone") & (F.col("order_status") == F.col("_x12_status")), "left")
+    rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
+                       F.col("_x12_status").isNotNull().alias("_x12_matched"),
+                       F.col("_x12.x12_cd").alias("x12_cd"), F.col("_x12.x12_event_desc").alias("x12_event_desc"))
+    cust = customer_lookup(customers)
+    rows = (rows.join(cust, (F.col("bill_to_nbr") == F.col("_cust_nbr")) & (F.col("source_system") == F.col("_cust_src")),
+                      "inner").drop("_cust_nbr", "_cust_src").withColumnRenamed("line_no", "_pos"))
+    value_cols = [c for c in rows.columns if c not in ("file_path", "_pos", "record_type", "id")]
+    keep_own = F.when(F.col("_kind") == "shipment-milestone", F.col("_pos"))
+    agg = (rows.groupBy("file_path", "record_type", "id", keep_own.alias("_own"))
+           .agg(F.min("_pos").alias("_pos"), F.max_by(F.struct(*value_cols), F.col("_pos")).alias("_last")))
+    rows = agg.select("file_path", "_pos", "record_type", "id", "_last.*")
+    return rows.withColumn("_ts", parse_event_time(F.col("event_date"), keep_sentinel=True))
+
+
 def all_messages(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs: DataFrame,
                  stage: str = "prod", keep_order: bool = False) -> DataFrame:
-    """Messages of all three kinds in one DataFrame."""
-    parts = [kind_messages(feed, customers, subs, k, x12 if k == "shipment-milestone" else None, stage, keep_order)
-             for k in KIND_COLUMNS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Signed messages of all three kinds from one scan, one window and one aggregate.
+
+    Shipments and invoices get last-step DIFFs, milestones the diff
+    history; bodies and compared fields follow each row's kind.
+    """
+    rows = annotate_steps(all_kind_rows(feed, customers, x12, stage), "all")
+    full_body = _by_kind({k: _full_body(rows, k) for k in ALL_KINDS})
+    full = _message(F.lit("FULL"), F.col("id"), F.col("customer_id"), full_body, F.col("_pos"), F.lit(0))
+    has_old = F.col("_old").isNotNull()
+    grouped = rows.groupBy("file_path", "file_nbr").agg(
+        F.first("_kind").alias("_kind"), F.collect_list(full).alias("_fulls"),
+        F.sort_array(F.collect_list(F.when(has_old, F.struct("step", "entries")))).alias("_steps"),
+        F.max_by(F.col("_newer"), F.col("step")).alias("_newer"), F.bool_or(has_old).alias("_has_old"))
+    last = F.element_at(F.col("_steps"), -1)["entries"]
+    history = F.transform(F.col("_steps"), lambda st: F.map_from_entries(st["entries"]))
+    body = F.when(F.col("_kind") == "shipment-milestone", _diff_body(history)).otherwise(
+        _diff_body(F.map_from_entries(last)))
+    changed = F.when(F.col("_kind") == "shipment-milestone",
+                     F.aggregate(F.col("_steps"), F.lit(0), lambda acc, st: acc + F.size(st["entries"]))
+                     ).otherwise(F.size(last))
+    diff = F.when(F.col("_has_old"), _message(F.lit("DIFF"), F.col("_newer.id"), F.col("_newer.customer_id"),
+                                              body, F.lit(None), changed))
+    msgs = grouped.select("file_path", "_kind", F.explode(F.array_compact(F.concat(F.col("_fulls"), F.array(diff))))
+                          .alias("_m")).select("file_path", "_kind", "_m.*")
+    et = _by_kind({k: F.lit(v) for k, v in KIND_EVENT_TYPE.items()})
+    secrets = (subs.where(F.col("event_type").isin(*KIND_EVENT_TYPE.values()) & F.col("shared_secret").isNotNull())
+               .groupBy(F.col("customer_id").alias("_sub_customer"), F.col("event_type").alias("_sub_type"))
+               .agg(F.min("shared_secret").alias("_secret")))
+    khex, ipad, opad = hmac_pads("_secret")
+    secrets = secrets.withColumn("_key_hex", khex).select("_sub_customer", "_sub_type", ipad.alias("_ipad"),
+                                                          opad.alias("_opad"))
+    signed = msgs.withColumn("_type", et).join(
+        secrets, (F.col("customer_id") == F.col("_sub_customer")) & (F.col("_type") == F.col("_sub_type")), "inner")
+    signed = signed.withColumn("signature", hmac_sha256_hex(F.col("body"), F.col("_ipad"), F.col("_opad")))
+    cols = MESSAGE_COLUMNS + (["_order", "_changed"] if keep_order else [])
+    return signed.select(*cols)
 
 
 def milestone_diff_cells(feed: DataFrame, x12: DataFrame, customers: DataFrame, stage: str = "prod") -> DataFrame:

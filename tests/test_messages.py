@@ -138,3 +138,14 @@ def test_milestone_history_and_x12(spark, lookups):
     assert len(changes) == 2 and changes[1] == {}
     assert changes[0]["x12_cd"] == {"new": "X1"}  # gained match: no old
     assert changes[0]["record_type"] == {"old": "OLD", "new": "NEW"}
+
+
+def test_all_messages_one_pass_matches_oracle(tables):
+    sdf, py = tables
+    got = _spark_messages(M.all_messages(sdf["feed_rows"], sdf["x12_codes"], sdf["customer_map"],
+                                         sdf["subscriptions"]))
+    want = []
+    for kind in B.KIND_COLUMNS:
+        want += B.messages(py["feed_rows"], py["customer_map"], py["subscriptions"], kind,
+                           py["x12_codes"] if kind == "shipment-milestone" else None)
+    assert got == sorted(want)

@@ -375,11 +375,12 @@ def bin_values(df: DataFrame, col: str, edges: list[float] | None = None, q: int
 def encode_categories(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """0-based integer codes for the distinct values of ``col`` in sorted order (null stays null).
 
-    The code table holds one row per distinct value and is joined back.
+    The code table holds one row per distinct value, numbered with range
+    partitioning (no single-task sort), and is joined back.
     """
     name = out or f"{col}_code"
-    codes = (df.select(col).where(F.col(col).isNotNull()).distinct()
-             .withColumn(name, (F.row_number().over(Window.orderBy(col)) - 1).cast("int")))
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    codes = O.global_positions(values, [F.col(col)], "_code").select(col, (F.col("_code") - 1).cast("int").alias(name))
     return df.join(codes, col, "left")
 
 

@@ -98,8 +98,8 @@ def status_codes_encoded(changes: DataFrame) -> DataFrame:
     d = decode_changes(changes).where(F.col("FK_OrderStatusId").isNotNull())
     g = d.groupBy(F.col("FK_OrderStatusId").alias("status")).agg(F.count(F.lit(1)).alias("records"))
     g = g.withColumn("known", is_known(F.col("status")))
-    w = Window.orderBy(F.col("known").desc(), F.col("status"))
-    return g.select("status", "known", (F.row_number().over(w) - 1).cast("int").alias("code"), "records")
+    g = O.global_positions(g, [F.col("known").desc(), F.col("status")], "_pos")
+    return g.select("status", "known", (F.col("_pos") - 1).cast("int").alias("code"), "records")
 
 
 # --------------------------------------------------------------------------- per order

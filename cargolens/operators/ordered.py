@@ -10,7 +10,8 @@ windowed over buckets and joined back. The results are exact.
 
 Conventions: ``by`` is a list of key column names (nulls form their own
 group), ``order`` a list of non-null columns compared ascending, and
-``bucket`` a non-null long column that never decreases along ``order``.
+``bucket`` a non-null orderable column (a number, or a struct such as
+(file, block)) that never decreases along ``order``.
 """
 
 from __future__ import annotations

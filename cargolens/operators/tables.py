@@ -424,3 +424,24 @@ def business_days(start: Column, end: Column, holidays: list[str] | None = None)
     """Array of Monday-to-Friday dates from ``start`` to ``end`` that are not holidays."""
     hol = F.array(*[F.lit(h).cast("date") for h in holidays]) if holidays else F.array().cast("array<date>")
     return F.filter(F.sequence(start, end), lambda d: (F.weekday(d) < 5) & ~F.array_contains(hol, d))
+
+
+def rolling_weighted(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: str,
+                     weights: list[float], out: str, min_periods: int | None = None) -> DataFrame:
+    """Weighted mean over each row and its ``len(weights) - 1`` predecessors.
+
+    ``weights`` run from the oldest to the current row; rows with a null
+    value are left out of both sums. Frames come from the bucketed rolling
+    window, so no key is gathered in one task.
+    """
+    n = len(weights)
+    need = n if min_periods is None else min_periods
+    framed = O.rolling_rows(df, by, bucket, order, n, {"_frame": F.collect_list(F.struct(F.col(value).alias("v")))})
+    w_sql = "array(" + ", ".join(repr(float(x)) for x in weights) + ")"
+    expr = (f"aggregate(sequence(1, size(_frame)), named_struct('s', 0D, 'w', 0D, 'n', 0), "
+            f"(acc, i) -> CASE WHEN _frame[i - 1].v IS NULL THEN acc ELSE named_struct("
+            f"'s', acc.s + {w_sql}[{n} - size(_frame) + i - 1] * _frame[i - 1].v, "
+            f"'w', acc.w + {w_sql}[{n} - size(_frame) + i - 1], 'n', acc.n + 1) END)")
+    framed = framed.withColumn("_acc", F.expr(expr))
+    res = F.when(F.col("_acc.n") >= need, F.col("_acc.s") / F.col("_acc.w"))
+    return framed.withColumn(out, res).drop("_frame", "_acc")

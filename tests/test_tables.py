@@ -127,3 +127,21 @@ def test_ordering_and_sampling(spark):
     ev = spark.createDataFrame([(t(0),), (t(0),), (t(3),)], "ts timestamp")
     res = T.resample(ev, "ts", "hour", {"n": F.count(F.lit(1))}).orderBy("ts_hour").collect()
     assert [r.n for r in res] == [2, None, None, 1]
+
+
+def test_rolling_weighted_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = [("hot" if i % 4 else "cold", i, None if rnd.random() < 0.25 else float(rnd.randint(0, 9))) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, i long, v double").withColumn("b", F.floor(F.col("i") / 6).cast("long"))
+    w = [1.0, 2.0, 3.0]
+    got = {r.i: r.m for r in T.rolling_weighted(df, ["k"], "b", [F.col("i")], "v", w, "m", min_periods=2).collect()}
+    by_key = {}
+    for k, i, v in rows:
+        by_key.setdefault(k, []).append((i, v))
+    for lst in by_key.values():
+        for pos, (i, _) in enumerate(lst):
+            frame = lst[max(0, pos - 2): pos + 1]
+            ws = w[len(w) - len(frame):]
+            pairs = [(wi, v) for wi, (_, v) in zip(ws, frame) if v is not None]
+            want = sum(a * b for a, b in pairs) / sum(a for a, _ in pairs) if len(pairs) >= 2 else None
+            assert got[i] == pytest.approx(want) if want is not None else got[i] is None

@@ -445,3 +445,41 @@ def rolling_weighted(df: DataFrame, by: list[str], bucket: str, order: list[Colu
     framed = framed.withColumn("_acc", F.expr(expr))
     res = F.when(F.col("_acc.n") >= need, F.col("_acc.s") / F.col("_acc.w"))
     return framed.withColumn(out, res).drop("_frame", "_acc")
+
+
+def ewm_mean(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: str, alpha: float,
+             out: str) -> DataFrame:
+    """Adjusted exponentially weighted mean per key (weights by position; nulls skipped).
+
+    ``y_t = sum d^(t-i) x_i / sum d^(t-i)`` over earlier non-null values, with
+    ``d = 1 - alpha``. Rows are numbered per key and cut into chunks of ``B``
+    positions, with ``B`` chosen so that ``d^B`` is below 1e-100: inside a
+    chunk the sums are running sums of values scaled by ``d^-(p - start)``
+    (at most 1e100, no overflow), and only the previous chunk's totals are
+    carried, since anything older is weighted below double precision. Every
+    window and join works on chunks of at most ``B`` rows, so a long series
+    of one key is spread over many tasks.
+    """
+    import math
+    d = 1.0 - alpha
+    if not 0.0 < alpha <= 1.0:
+        raise ValueError("alpha must be in (0, 1]")
+    size = 1 if d == 0.0 else max(1, min(10_000_000, math.ceil(100.0 / -math.log10(d))))
+    p = O.row_positions(df, by, bucket, order, "_p").withColumn("_c", F.floor(F.col("_p") / size).cast("long"))
+    p = p.withColumn("_k", (F.col("_p") - F.col("_c") * size).cast("double"))
+    known = F.col(value).isNotNull()
+    up = F.pow(F.lit(d), -F.col("_k")) if d > 0 else F.when(F.col("_k") == 0, 1.0).otherwise(0.0)
+    w = Window.partitionBy(*by, "_c").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+    p = (p.withColumn("_rn", F.sum(F.when(known, up * F.col(value)).otherwise(0.0)).over(w))
+         .withColumn("_rd", F.sum(F.when(known, up).otherwise(0.0)).over(w)))
+    down = F.pow(F.lit(d), F.col("_k")) if d > 0 else F.when(F.col("_k") == 0, 1.0).otherwise(0.0)
+    p = p.withColumn("_ln", down * F.col("_rn")).withColumn("_ld", down * F.col("_rd"))
+    ends = (p.groupBy(*by, "_c").agg(F.max_by(F.struct("_ln", "_ld"), F.col("_p")).alias("_end"))
+            .select(*[F.col(c).alias(f"_e_{c}") for c in by], (F.col("_c") + 1).alias("_e_c"), "_end"))
+    cond = _and([F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in by] + [F.col("_c") == F.col("_e_c")])
+    j = p.join(ends, cond, "left")
+    carry = F.pow(F.lit(d), F.col("_k") + 1) if d > 0 else F.lit(0.0)
+    num = F.col("_ln") + carry * F.coalesce(F.col("_end._ln"), F.lit(0.0))
+    den = F.col("_ld") + carry * F.coalesce(F.col("_end._ld"), F.lit(0.0))
+    res = j.withColumn(out, F.when(den > 0, num / den))
+    return res.drop(*[f"_e_{c}" for c in by], "_e_c", "_end", "_p", "_c", "_k", "_rn", "_rd", "_ln", "_ld")

@@ -145,3 +145,21 @@ def test_rolling_weighted_matches_brute_force(spark):
             pairs = [(wi, v) for wi, (_, v) in zip(ws, frame) if v is not None]
             want = sum(a * b for a, b in pairs) / sum(a for a, _ in pairs) if len(pairs) >= 2 else None
             assert got[i] == pytest.approx(want) if want is not None else got[i] is None
+
+
+@pytest.mark.parametrize("alpha", [0.3, 0.9, 0.05])
+def test_ewm_mean_matches_pandas(spark, alpha):
+    import pandas as pd
+    rnd = random.Random(int(alpha * 100))
+    rows = [("hot" if i % 5 else "cold", i, None if rnd.random() < 0.2 else float(rnd.randint(-20, 20)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, i long, v double").withColumn("b", F.floor(F.col("i") / 13).cast("long"))
+    got = {r.i: r.e for r in T.ewm_mean(df, ["k"], "b", [F.col("i")], "v", alpha, "e").collect()}
+    pdf = pd.DataFrame(rows, columns=["k", "i", "v"])
+    for _, g in pdf.groupby("k"):
+        want = g["v"].astype(float).ewm(alpha=alpha, adjust=True, ignore_na=False).mean()
+        for i, wv in zip(g["i"], want):
+            if pd.isna(wv):
+                assert got[i] is None
+            else:
+                assert got[i] == pytest.approx(wv, rel=1e-9, abs=1e-9)

@@ -604,3 +604,10 @@ def sorted_feed_rows(feed: DataFrame) -> DataFrame:
     order = [F.col("file_nbr").asc_nulls_last(), F.col("event_time").desc_nulls_last(),
              F.col("file_path").asc(), F.col("line_no").asc()]
     return O.global_positions(rows, order, "position")
+
+
+def write_sorted_feed(feed: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write the feed rows in shipment, then newest-event-first order (range-partitioned files)."""
+    t = parse_event_time(F.col("event_date"))
+    order = [F.col("file_nbr").asc_nulls_last(), t.desc_nulls_last(), F.col("file_path").asc(), F.col("line_no").asc()]
+    feed.repartitionByRange(*order).sortWithinPartitions(*order).write.mode(mode).parquet(path)

@@ -226,21 +226,43 @@ def tracking_deliveries(changes: DataFrame, headers: DataFrame, shippers: DataFr
 
 # --------------------------------------------------------------------------- reports
 
-def process_state_log(changes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Final processing state of every change record.
+def state_changes(changes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The processing-state log: one appended row per state a change record takes.
 
-    Eligible records end ``Processed`` when their ledger id is Pending and stay
-    ``Pending`` when it is an Error; other records keep their source state.
+    Every record starts in its source state (step 0). An eligible record is
+    claimed as ``Pending`` (step 1) and, once its ledger row is Pending, set
+    to ``Processed`` (step 2); a record whose ledger row is an Error stays at
+    its claim.
     """
     d = decode_changes(distinct_changes(changes))
     d = d.withColumn("_eligible", eligible(d)).withColumn("_lid", F.when(F.col("_eligible"), ledger_id()))
     status = ledger.select(F.col("id").alias("_lid"), F.col("delivery_status").alias("_ls"))
-    out = d.join(status, "_lid", "left")
-    final = (F.when(F.col("_eligible") & (F.col("_ls") == "Pending"), F.lit("Processed"))
-             .when(F.col("_eligible") & (F.col("_ls") == "Error"), F.lit("Pending"))
-             .otherwise(F.col("ProcessState")))
-    return out.select("event_id", F.col("ProcessState").alias("source_state"), final.alias("final_state"),
-                      F.col("_lid").alias("ledger_id"))
+    d = d.join(status, "_lid", "left")
+    events = F.array(
+        F.struct(F.lit(0).alias("step"), F.col("ProcessState").alias("state")),
+        F.when(F.col("_eligible"), F.struct(F.lit(1).alias("step"), F.lit("Pending").alias("state"))),
+        F.when(F.col("_eligible") & (F.col("_ls") == "Pending"),
+               F.struct(F.lit(2).alias("step"), F.lit("Processed").alias("state"))))
+    return d.select("event_id", F.col("ProcessState").alias("source_state"), F.col("_lid").alias("ledger_id"),
+                    F.explode(F.array_compact(events)).alias("_e")).select(
+        "event_id", "source_state", "ledger_id", "_e.step", "_e.state")
+
+
+def latest_states(log: DataFrame) -> DataFrame:
+    """The latest state of every record in a processing-state log."""
+    return log.groupBy("event_id").agg(
+        F.max_by(F.struct("source_state", "state", "ledger_id"), F.col("step")).alias("_r")).select(
+        "event_id", F.col("_r.source_state").alias("source_state"), F.col("_r.state").alias("final_state"),
+        F.col("_r.ledger_id").alias("ledger_id"))
+
+
+def process_state_log(changes: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Final processing state of every change record, served from the state log.
+
+    Eligible records end ``Processed`` when their ledger id is Pending and stay
+    ``Pending`` when it is an Error; other records keep their source state.
+    """
+    return latest_states(state_changes(changes, ledger))
 
 
 def tracking_error_breakdown(ledger: DataFrame) -> DataFrame:

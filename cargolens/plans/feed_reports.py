@@ -20,6 +20,7 @@ from cargolens.functions.feed import (
 from cargolens.functions.status import STOP1_CODES, STOP2_CODES, stop_of
 from cargolens.operators import ordered as O
 from cargolens.operators import stats as S
+from cargolens.operators import tables as T
 
 
 def with_kind(feed: DataFrame, stage: str = "prod") -> DataFrame:
@@ -573,8 +574,8 @@ def pieces_weight_correlation(feed: DataFrame, stage: str = "prod") -> DataFrame
 def ewm_daily_volume(feed: DataFrame, alpha: float = 0.3, stage: str = "prod") -> DataFrame:
     """Adjusted exponentially weighted mean of daily row counts per kind.
 
-    Days without files count as zero. The recursion runs over each kind's
-    day series (one value per calendar day, not per row).
+    Days without files count as zero; the mean runs over each kind's day
+    series with the chunked exponential operator.
     """
     rows = with_kind(feed, stage).where(F.col("kind").isNotNull()).withColumn("day", file_date(F.col("file_path")))
     rows = rows.where(F.col("day").isNotNull())
@@ -583,16 +584,9 @@ def ewm_daily_volume(feed: DataFrame, alpha: float = 0.3, stage: str = "prod") -
     kinds = counts.select("kind").distinct()
     days = kinds.select("kind", F.explode(F.sequence(span["a"], span["b"])).alias("day"))
     series = days.join(counts, ["kind", "day"], "left").fillna(0, subset=["rows"])
-    decay = 1.0 - alpha
-    arr = series.groupBy("kind").agg(F.sort_array(F.collect_list(F.struct("day", "rows"))).alias("s"))
-    init = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"),
-                    F.array().cast("array<double>").alias("out"))
-    folded = F.aggregate("s", init, lambda acc, x: F.struct(
-        (acc["num"] * decay + x["rows"]).alias("num"), (acc["den"] * decay + 1).alias("den"),
-        F.array_append(acc["out"], (acc["num"] * decay + x["rows"]) / (acc["den"] * decay + 1)).alias("out")))
-    res = arr.select("kind", F.explode(F.arrays_zip(F.col("s"), folded["out"].alias("e"))).alias("z"))
-    return res.select("kind", F.col("z.s.day").alias("day"), F.col("z.s.rows").cast("long").alias("rows"),
-                      F.col("z.e").alias("ewm"))
+    series = series.withColumn("_m", F.date_trunc("month", F.col("day")))
+    out = T.ewm_mean(series, ["kind"], "_m", [F.col("day")], "rows", alpha, "ewm")
+    return out.select("kind", "day", F.col("rows").cast("long").alias("rows"), "ewm")
 
 
 # --------------------------------------------------------------------------- ordering

@@ -18,10 +18,12 @@ from cargolens.plans import publishing as pub
 from cargolens.plans import storage as sto
 from cargolens.plans import subscriptions as sub
 from cargolens.plans import tracking as trk
+from cargolens.session import ensure_utc
 from cargolens.tables import read_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, base_dir, name)
 
 

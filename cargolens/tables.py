@@ -15,9 +15,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     job uses a table in several branches.
     """
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark), path)
+    key = (spark.sparkContext.applicationId, id(spark), path)
     df = _READS.get(key)
-    if df is None:
+    if df is None or df.sparkSession is not spark:
         df = spark.read.parquet(path)
         _READS[key] = df
     return df

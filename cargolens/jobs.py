@@ -30,26 +30,31 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------- messages
 
 def shipment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed FULL and last-step DIFF messages of shipment files (ShipmentUpdates)."""
     return msg.shipment_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
                                  _t(spark, base_dir, "subscriptions"))
 
 
 def invoice_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed FULL and last-step DIFF messages of invoice files (CustomerInvoices)."""
     return msg.invoice_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
                                 _t(spark, base_dir, "subscriptions"))
 
 
 def milestone_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed FULL and diff-history messages of milestone files (Milestone)."""
     return msg.milestone_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
                                   _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "subscriptions"))
 
 
 def all_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Signed messages of all three kinds from one scan, one window and one aggregate."""
     return msg.all_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
                             _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "subscriptions"))
 
 
 def milestone_diff_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields changed at each NEW milestone step, and for which customer."""
     return msg.milestone_diff_cells(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
                                     _t(spark, base_dir, "customer_map"))
 
@@ -63,61 +68,73 @@ def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tracking_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pending or Error ledger rows, one per ledger id, for eligible status changes."""
     return _ledger(spark, base_dir)
 
 
 def tracking_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One outbox message per Pending ledger row and full-payload subscriber."""
     return trk.tracking_deliveries_from_ledger(_ledger(spark, base_dir), _t(spark, base_dir, "event_types"),
                                                _t(spark, base_dir, "subscriptions"))
 
 
 def process_state_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final processing state of every change record, served from the state log."""
     return trk.process_state_log(_t(spark, base_dir, "milestone_changes"), _ledger(spark, base_dir))
 
 
 def tracking_error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error rows per reason, orders affected, and share of all ledger rows."""
     return trk.tracking_error_breakdown(_ledger(spark, base_dir))
 
 
 # --------------------------------------------------------------------------- subscriptions
 
 def subscription_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every subscribe request, applied in arrival order."""
     out, _ = sub.apply_subscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
                                           _t(spark, base_dir, "subscriptions"), _t(spark, base_dir, "event_types"))
     return out
 
 
 def unsubscribe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every unsubscribe request, applied in arrival order."""
     out, _ = sub.apply_unsubscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
                                             _t(spark, base_dir, "subscriptions"))
     return out
 
 
 def register_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every new-event-type request (admins only)."""
     out, _ = sub.apply_event_type_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
                                            _t(spark, base_dir, "event_types"))
     return out
 
 
 def audit_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer behind every request's key and the gateway's Allow or Deny."""
     return sub.audit_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"))
 
 
 def list_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registered event type (the whole registry)."""
     return sub.list_event_types(_t(spark, base_dir, "event_types"))
 
 
 def subscription_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer against every event type, with its subscription preference."""
     return sub.subscription_coverage(_t(spark, base_dir, "customer_map"), _t(spark, base_dir, "event_types"),
                                      _t(spark, base_dir, "subscriptions"))
 
 
 def orphan_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions of unknown customers or types, and key holders without any subscription."""
     return sub.orphan_subscriptions(_t(spark, base_dir, "subscriptions"), _t(spark, base_dir, "customer_map"),
                                     _t(spark, base_dir, "event_types"), _t(spark, base_dir, "api_keys"))
 
 
 def customer_set_compare(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Membership of every customer id in the map, the key table and the subscriptions."""
     return sub.customer_set_compare(_t(spark, base_dir, "customer_map"), _t(spark, base_dir, "api_keys"),
                                     _t(spark, base_dir, "subscriptions"))
 
@@ -130,295 +147,371 @@ def _messages_with_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def classify_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per file: topic, kind, event type and row counts."""
     return rep.classify_feed(_t(spark, base_dir, "feed_rows"))
 
 
 def file_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folder, name, stage, kind, stamp, part and sequence of every file name."""
     return rep.file_path_parts(_t(spark, base_dir, "feed_rows"))
 
 
 def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: rows dropped under each rule, accepted rows and repeated ids."""
     return rep.feed_quality_report(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
 
 
 def missing_value_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null, empty and blank cells per file kind and column (one pass, then unpivot)."""
     return rep.missing_value_report(_t(spark, base_dir, "feed_rows"))
 
 
 def late_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose event happened more than ``days`` days before the file was written."""
     return rep.late_feed_rows(_t(spark, base_dir, "feed_rows"))
 
 
 def recode_statuses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Milestone rows: stop of the status, parsed weight and weight clipped to [low, high]."""
     return rep.recode_statuses(_t(spark, base_dir, "feed_rows"))
 
 
 def coerce_feed_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed event time, pieces, weight and invoice total, with a count of failed cells."""
     return rep.coerce_feed_types(_t(spark, base_dir, "feed_rows"))
 
 
 def invoice_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoice totals as decimals with half-even rounding and null-aware flags."""
     return rep.invoice_amounts(_t(spark, base_dir, "feed_rows"))
 
 
 def invoice_number_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipment part and revision of 'INV-<digits>-<digits>' numbers; digits in remarks masked."""
     return rep.invoice_number_extract(_t(spark, base_dir, "feed_rows"))
 
 
 def remark_keyword_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold mentions (case-insensitive), first 'damaged' position and leading quote."""
     return rep.remark_keyword_match(_t(spark, base_dir, "feed_rows"))
 
 
 def remark_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per white-space separated word of each remark; no words give one null row."""
     return rep.remark_tokens(_t(spark, base_dir, "feed_rows"))
 
 
 def feed_row_fingerprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SHA-256 of the row's values (null-aware) and how often that content repeats."""
     return rep.feed_row_fingerprint(_t(spark, base_dir, "feed_rows"))
 
 
 def sample_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bernoulli sample: each row kept independently with probability ``fraction``."""
     return rep.sample_files(_t(spark, base_dir, "feed_rows"))
 
 
 def customer_match_outer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full outer join of feed bill-to keys and the customer map; null keys match null keys."""
     return rep.customer_match_outer(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
 
 
 def audited_customer_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key pair: feed rows, map rows, match marker and whether many-to-one holds."""
     return rep.audited_customer_join(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
 
 
 def customer_feed_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per bill-to customer and kind: rows, shipments, weights and event time range."""
     return rep.customer_feed_summary(_t(spark, base_dir, "feed_rows"))
 
 
 def customer_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct shipments, files and statuses per bill-to customer (null group kept)."""
     return rep.customer_distinct_counts(_t(spark, base_dir, "feed_rows"))
 
 
 def busy_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of shipments with at least ``min_new`` NEW rows in one file, with their share of the file."""
     return rep.busy_shipments(_t(spark, base_dir, "feed_rows"))
 
 
 def customer_volume_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank customers by row count within each kind: average, min, dense and first ranks."""
     return rep.customer_volume_rank(_t(spark, base_dir, "feed_rows"))
 
 
 def top_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments whose row-count rank (ties share the lowest rank) is at most ``k``."""
     return rep.top_shipments(_t(spark, base_dir, "feed_rows"))
 
 
 def service_kind_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of service level by kind, and each count's share of its kind."""
     return rep.service_kind_crosstab(_t(spark, base_dir, "feed_rows"))
 
 
 def status_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Milestone rows per bill-to customer by stop, with row totals and an 'All' margin row."""
     return rep.status_pivot(_t(spark, base_dir, "feed_rows"))
 
 
 def service_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator column per service level category for shipment rows."""
     return rep.service_one_hot(_t(spark, base_dir, "feed_rows"))
 
 
 def weight_bins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Right-closed fixed bins and quartile bins of shipment weights."""
     return rep.weight_bins(_t(spark, base_dir, "feed_rows"))
 
 
 def feed_long_form(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per non-null cell: file, line, column name and value."""
     return rep.feed_long_form(_t(spark, base_dir, "feed_rows"))
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """OLD/NEW rows of shipments whose previous and current snapshots differ."""
     return rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows"))
 
 
 def filled_new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last NEW row of each shipment with null or empty fields filled from its last OLD row."""
     return rep.filled_new_rows(_t(spark, base_dir, "feed_rows"))
 
 
 def net_shipment_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file and shipment: last OLD row against last NEW row, differing cells only."""
     return rep.net_shipment_changes(_t(spark, base_dir, "feed_rows"))
 
 
 def baseline_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each NEW row, the latest OLD row of the same shipment at or before its time."""
     return rep.baseline_asof(_t(spark, base_dir, "feed_rows"))
 
 
 def status_timeline_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shipment's OLD and NEW statuses on one time line, each side carried forward."""
     return rep.status_timeline_merge(_t(spark, base_dir, "feed_rows"))
 
 
 def weight_interpolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing weights filled linearly (by position) between known weights of the same shipment."""
     return rep.weight_interpolation(_t(spark, base_dir, "feed_rows"))
 
 
 def rolling_invoice_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: mean and max of the last ``n`` invoice totals (null below ``min_periods``)."""
     return rep.rolling_invoice_mean(_t(spark, base_dir, "feed_rows"))
 
 
 def weight_moments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variance, deviation, standard error, skew and kurtosis of weights per service level."""
     return rep.weight_moments(_t(spark, base_dir, "feed_rows"))
 
 
 def weight_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact quartiles (linear) and the nearest-rank median of weights per service level."""
     return rep.weight_quantiles(_t(spark, base_dir, "feed_rows"))
 
 
 def describe_shipments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count, mean, std, min, quartiles and max of pieces and weight per kind."""
     return rep.describe_shipments(_t(spark, base_dir, "feed_rows"))
 
 
 def pieces_weight_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Covariance and Pearson, Spearman and Kendall correlation of pieces and weight."""
     return rep.pieces_weight_correlation(_t(spark, base_dir, "feed_rows"))
 
 
 def ewm_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adjusted exponentially weighted mean of daily row counts per kind."""
     return rep.ewm_daily_volume(_t(spark, base_dir, "feed_rows"))
 
 
 def sorted_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows in shipment, then newest-event-first order, with their global position."""
     return rep.sorted_feed_rows(_t(spark, base_dir, "feed_rows"))
 
 
 def change_image_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row with each image field's value and type tag as columns."""
     return chg.change_image_flatten(_t(spark, base_dir, "milestone_changes"))
 
 
 def dedup_change_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivered row, flagging the one kept per event id and repeated UUids."""
     return chg.dedup_change_records(_t(spark, base_dir, "milestone_changes"))
 
 
 def status_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of every status text, flagging all most-frequent codes."""
     return chg.status_frequencies(_t(spark, base_dir, "milestone_changes"))
 
 
 def status_codes_encoded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A stable integer code per status text: known codes first, each group sorted."""
     return chg.status_codes_encoded(_t(spark, base_dir, "milestone_changes"))
 
 
 def order_status_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last status per order and open-high-low-close of its stop numbers."""
     return chg.order_status_span(_t(spark, base_dir, "milestone_changes"))
 
 
 def change_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: time since the previous change and whether the status changed."""
     return chg.change_gaps(_t(spark, base_dir, "milestone_changes"))
 
 
 def running_change_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, in arrival order: running count of changes and of stop-2 statuses."""
     return chg.running_change_count(_t(spark, base_dir, "milestone_changes"))
 
 
 def trailing_day_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: changes (and distinct statuses) in the 24 hours up to each arrival."""
     return chg.trailing_day_changes(_t(spark, base_dir, "milestone_changes"))
 
 
 def first_last_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first ``k`` and last ``k`` changes of each order, with positions from both ends."""
     return chg.first_last_changes(_t(spark, base_dir, "milestone_changes"))
 
 
 def daily_status_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's status at the end of every day, carried forward to the data's last day."""
     return chg.daily_status_fill(_t(spark, base_dir, "milestone_changes"))
 
 
 def eta_window_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changes whose event time lies in the ``hours`` before the order's promised arrival."""
     return chg.eta_window_changes(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "order_headers"))
 
 
 def event_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar fields of each change's event time (Monday is weekday 0)."""
     return chg.event_date_parts(_t(spark, base_dir, "milestone_changes"))
 
 
 def arrival_rounding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival floored, ceiled and rounded (half to even) to ``minutes``, and as text."""
     return chg.arrival_rounding(_t(spark, base_dir, "milestone_changes"))
 
 
 def arrival_local_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival as local wall-clock time, in the ledger's text format, and its UTC offset."""
     return chg.arrival_local_time(_t(spark, base_dir, "milestone_changes"))
 
 
 def eta_business_offsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promised arrival shifted by two business days and one month, and its lead time."""
     return chg.eta_business_offsets(_t(spark, base_dir, "order_headers"), _t(spark, base_dir, "milestone_changes"))
 
 
 def business_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every day of the stream's arrival span with weekday, ISO week and business-day numbering."""
     return chg.business_calendar(_t(spark, base_dir, "milestone_changes"))
 
 
 def hourly_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records, distinct records and orders per arrival hour, empty hours included."""
     return chg.hourly_change_counts(_t(spark, base_dir, "milestone_changes"))
 
 
 def weighted_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Triangular-weighted 3-day moving average of daily change counts per stop."""
     return chg.weighted_daily_volume(_t(spark, base_dir, "milestone_changes"))
 
 
 def change_arrival_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per stop and arrival day: latency percentiles, maximum and count of day-late records."""
     return chg.change_arrival_latency(_t(spark, base_dir, "milestone_changes"))
 
 
 def stream_sequence_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: unique, arrival-ordered sequence numbers; per file: a gapless line run."""
     return chg.stream_sequence_checks(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "feed_rows"))
 
 
 def order_parties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipper and consignee rows in one table, matched by column meaning and labelled by role."""
     return par.order_parties(_t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))
 
 
 def name_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Names trimmed, white space collapsed, upper-cased; zips left-padded to five digits."""
     return par.name_cleanup(_t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))
 
 
 def name_unicode_fold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group shipper names that differ only in case or compatibility forms."""
     return par.name_unicode_fold(_t(spark, base_dir, "shippers"))
 
 
 def apply_rows_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A caller-supplied per-row function over the feed rows, with a declared schema."""
     return cus.apply_rows_udf(_t(spark, base_dir, "feed_rows"))
 
 
 def apply_aggregate_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: a custom reducer over all its changes and over a rolling frame of three."""
     return cus.apply_aggregate_udf(_t(spark, base_dir, "milestone_changes"))
 
 
 def apply_groups_udf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two chained table functions per shipment of a file (the unit a diff file carries)."""
     return cus.apply_groups_udf(_t(spark, base_dir, "feed_rows"))
 
 
 def delimited_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the feed as headed CSV per file and read it back with an explicit schema."""
     return sto.delimited_export(spark, _t(spark, base_dir, "feed_rows"))
 
 
 def json_records_io(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write requests as JSON lines, read them back and type the subscription bodies."""
     return sto.json_records_io(spark, _t(spark, base_dir, "api_requests"))
 
 
 def partitioned_feed_write(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the feed partitioned by kind and file date; read one kind and month back by pruning."""
     return sto.partitioned_feed_write(spark, _t(spark, base_dir, "feed_rows"))
 
 
 def lookup_reads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sto.lookup_reads(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "x12_codes"))
+    """Lookup rows a feed needs: customers of its bill-to keys and X12 codes of its statuses."""
+    return sto.lookup_reads(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
+                            _t(spark, base_dir, "x12_codes"))
 
 
 def sql_script_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the per-feed diff scripts: each exports the OLD/NEW rows of changed snapshots."""
     return sto.sql_script_run(spark, _t(spark, base_dir, "feed_rows"))
 
 
 def publish_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per file: FULL and DIFF counts, pages, last page size, first DIFF page and backlog."""
     return pub.publish_batches(all_messages(spark, base_dir))
 
 
 def customer_change_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, file day and event type: FULL and DIFF counts, shipments and changed fields."""
     return pub.customer_change_digest(_messages_with_stats(spark, base_dir))
 
 
 def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pub.field_change_hotspots(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"), _t(spark, base_dir, "customer_map"))
+    """How often each field changes in the message diffs of each kind."""
+    return pub.field_change_hotspots(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
+                                     _t(spark, base_dir, "customer_map"))
 
 
 def subscriber_reach(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"), all_messages(spark, base_dir), tracking_deliveries(spark, base_dir))
+    """Per event type and preference: subscribers and the messages they would receive."""
+    return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"),
+                                all_messages(spark, base_dir), tracking_deliveries(spark, base_dir))
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

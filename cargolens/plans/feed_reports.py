@@ -51,7 +51,8 @@ def file_path_parts(feed: DataFrame) -> DataFrame:
     p = F.col("file_path")
     has_slash = p.contains("/")
     name = F.substring_index(p, "/", -1)
-    folder = F.when(has_slash, F.expr("substring(file_path, 1, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"))
+    folder = F.when(has_slash, F.expr(
+        "substring(file_path, 1, length(file_path) - length(substring_index(file_path, '/', -1)) - 1)"))
     suffix = "-diff.csv000"
     stem = F.expr(f"substring(_name, 1, length(_name) - {len(suffix)})")
     pieces = F.split(F.col("_stem"), "-")

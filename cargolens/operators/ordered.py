@@ -236,7 +236,9 @@ def global_positions(df: DataFrame, order: list[Column], out: str = "position",
     The rows are range-partitioned on the order and sorted within each
     partition; a row's position is the number of rows in earlier partitions
     (from a table with one row per partition) plus its index in its own.
-    No step ever holds more than one partition's rows.
+    No step ever holds more than one partition's rows. ``order`` must be a
+    total order (unique keys), so a partition recomputed after an executor
+    loss numbers its rows exactly as before.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)

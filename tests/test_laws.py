@@ -160,3 +160,25 @@ def test_dedup_flags_one_kept_row_per_event(spark):
         if r.uuid is not None:
             assert r.uuid_repeat == (r.uuid in first_uuid)
             first_uuid.setdefault(r.uuid, r.event_id)
+
+
+def test_diff_feed_files_read_back_in_file_order(spark, tmp_path):
+    from cargolens.sources import delimited
+    # Made-up feed rows for the test, with padding and an empty cell.
+    rows = [(" 1 ", "F1", "OLD", ""), ("2", "F1", "NEW", "x"), ("3", "F2", "NEW", None)]
+    df = spark.createDataFrame(rows, "id string, file_nbr string, record_type string, remarks string")
+    target = delimited.write_diff_file(df, str(tmp_path), "prod", "shipment-info", "20260101T0000-p00-00001")
+    back = delimited.read_diff_feed(spark, target).orderBy("_seq").collect()
+    assert [(r.id, r.file_nbr, r.record_type, r.remarks) for r in back] == [
+        ("1", "F1", "OLD", ""), ("2", "F1", "NEW", "x"), ("3", "F2", "NEW", "")]
+    assert all(r._file.endswith(".csv") and "prod-shipment-info-20260101T0000" in r._file for r in back)
+
+
+def test_orc_and_sorted_writes_round_trip(spark, tmp_path):
+    from cargolens.sources import columnar
+    feed = read_table(spark, data_dir("sf0.001"), "feed_rows")
+    feed.write.orc(str(tmp_path / "orc"))
+    assert columnar.read_orc(spark, str(tmp_path / "orc")).count() == feed.count()
+    R.write_sorted_feed(feed, str(tmp_path / "sorted"))
+    back = spark.read.parquet(str(tmp_path / "sorted"))
+    assert _rows(back, FEED_COLUMNS) == _rows(feed, FEED_COLUMNS)

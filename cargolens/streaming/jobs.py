@@ -126,8 +126,11 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
     Every Pending row is published once per distinct customer of its list on
     the full topic of ``ShipmentAndMilestone`` (the topic filters by the
     ``customer_id`` attribute). ``publisher`` returns the messages with a
-    ``published`` flag; a row whose customers are not all published stays
-    Pending and is dead-lettered after ``max_attempts`` failed batches.
+    ``published`` flag. Messages that fail are retried, up to
+    ``max_attempts`` tries in all; each attempt is written before the next
+    one starts, so a replayed batch resends nothing already recorded. A row
+    whose customers are still not all published after the last attempt is
+    dead-lettered.
     """
     stream = (spark.readStream.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_dir))
 
@@ -137,18 +140,31 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
                                                  F.col("_version")).alias("r")).select("id", "r.*"))
         topic = broadcast_if_small(event_types.select(F.col("event_type").alias("_et"),
                                                       F.col("full_topic_ref").alias("topic_ref")))
-        fan = (T.ledger_fan_out(rows).withColumn("_et", F.lit("ShipmentAndMilestone"))
-               .join(topic, "_et", "left").drop("_et"))
-        sent = publisher(fan)
-        sent.select("id", "customer_id", "topic_ref", F.col("payload").alias("body"), "published").write.mode(
-            "overwrite").parquet(_batch_path(outbox_dir, batch_id))
+        pending = (T.ledger_fan_out(rows).withColumn("_et", F.lit("ShipmentAndMilestone"))
+                   .join(topic, "_et", "left").drop("_et"))
+        attempts = []
+        for attempt in range(1, max_attempts + 1):
+            path = f"{_batch_path(outbox_dir, batch_id)}/attempt={attempt}"
+            sent = publisher(pending.select("id", "customer_id", "topic_ref", "payload"))
+            (sent.select("id", "customer_id", "topic_ref", F.col("payload").alias("body"), "published",
+                         F.lit(attempt).alias("attempt"))
+             .write.mode("overwrite").parquet(path))
+            done = spark.read.parquet(path)
+            attempts.append(done)
+            failed = done.where(~F.col("published"))
+            if failed.limit(1).count() == 0:
+                break
+            pending = failed.select("id", "customer_id", "topic_ref", F.col("body").alias("payload"))
+        sent = attempts[0]
+        for extra in attempts[1:]:
+            sent = sent.unionByName(extra)
         per_id = sent.groupBy("id").agg(F.count_distinct(F.when(F.col("published"), F.col("customer_id"))).alias("_ok"),
                                         F.count_distinct("customer_id").alias("_all"))
         status = (rows.join(per_id, "id", "left").select(
             "id", "_version",
             F.when(F.col("delivery_status") == "Error", F.lit("Error"))
             .when(F.coalesce(F.col("_ok"), F.lit(0)) == F.coalesce(F.col("_all"), F.lit(0)), F.lit("Delivered"))
-            .otherwise(F.lit("Pending")).alias("delivery_status"),
+            .otherwise(F.lit("DeadLetter")).alias("delivery_status"),
             F.coalesce(F.col("_ok"), F.lit(0)).cast("int").alias("customers_published"),
             F.lit(batch_id).cast("bigint").alias("batch")))
         status.write.mode("overwrite").parquet(_batch_path(status_dir, batch_id))
@@ -156,14 +172,10 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
     return _run(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger)
 
 
-def delivery_status(spark: SparkSession, status_dir: str, max_attempts: int = 3) -> DataFrame:
-    """Latest delivery status per ledger id; rows Pending after ``max_attempts`` batches are dead letters."""
+def delivery_status(spark: SparkSession, status_dir: str) -> DataFrame:
+    """Latest delivery status per ledger id (Delivered, Error or DeadLetter)."""
     df = spark.read.option("recursiveFileLookup", "true").parquet(status_dir)
-    attempts = df.where(F.col("delivery_status") == "Pending").groupBy("id").agg(F.count(F.lit(1)).alias("_tries"))
     latest = (df.groupBy("id").agg(F.max_by(F.struct("delivery_status", "customers_published"),
                                             F.struct("_version", "batch")).alias("r"))
               .select("id", "r.*"))
-    latest = latest.join(attempts, "id", "left")
-    status = F.when((F.col("delivery_status") == "Pending") & (F.coalesce(F.col("_tries"), F.lit(0)) >= max_attempts),
-                    F.lit("DeadLetter")).otherwise(F.col("delivery_status"))
-    return latest.select("id", status.alias("delivery_status"), "customers_published")
+    return latest.select("id", "delivery_status", "customers_published")

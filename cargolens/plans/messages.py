@@ -224,14 +224,6 @@ def _message(kind: Column, mid: Column, cid: Column, body: Column, order: Column
                     body.alias("body"), order.cast("long").alias("_order"), changed.cast("int").alias("_changed"))
 
 
-def full_messages(rows: DataFrame, kind: str) -> DataFrame:
-    """FULL message for every NEW row, body in field order."""
-    return (rows.where(F.col("record_type") == "NEW")
-            .select("file_path", F.lit("FULL").alias("message_kind"), "id", "file_nbr", "customer_id",
-                    _full_body(rows, kind).alias("body"), F.col("_pos").alias("_order"),
-                    F.lit(0).alias("_changed")))
-
-
 def last_step_messages(annotated: DataFrame, kind: str) -> DataFrame:
     """FULL messages and last-step DIFF messages in one pass over annotated NEW rows.
 
@@ -272,20 +264,6 @@ def full_and_history_messages(annotated: DataFrame, kind: str) -> DataFrame:
     return out.select("file_path", "_m.*")
 
 
-def history_messages(annotated: DataFrame) -> DataFrame:
-    """DIFF messages whose changes list every step of the shipment, in order."""
-    steps = annotated.where(F.col("_old").isNotNull())
-    grouped = (steps.groupBy("file_path", "file_nbr")
-               .agg(F.sort_array(F.collect_list(F.struct("step", "entries"))).alias("_steps"),
-                    F.max_by(F.col("_newer"), F.col("step")).alias("_newer"),
-                    F.sum(F.size("entries")).alias("_changed")))
-    changes = F.transform(F.col("_steps"), lambda s: F.map_from_entries(s["entries"]))
-    return grouped.select("file_path", F.lit("DIFF").alias("message_kind"), F.col("_newer.id").alias("id"),
-                          "file_nbr", F.col("_newer.customer_id").alias("customer_id"),
-                          _diff_body(changes).alias("body"), F.lit(None).cast("long").alias("_order"),
-                          F.col("_changed").cast("int").alias("_changed"))
-
-
 def sign_messages(messages: DataFrame, subs: DataFrame, event_type: str) -> DataFrame:
     """Keep messages of subscribed customers and add the hex HMAC-SHA256 signature.
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import jaccard, sharding, tokens, url_rules, warc
+from cargolens.llm import decontaminate, jaccard, sharding, tokens, url_rules, warc
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -62,3 +62,8 @@ def sharded_documents(spark: SparkSession, base_dir: str, shards: int = 8) -> Da
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents that share at least 90 % of their three-word shingles, directly or by way of others."""
     return jaccard.near_duplicates(read(spark, base_dir, "documents"), shingle_words=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, word for word or with other numbers, names or units."""
+    return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import decontaminate, jaccard, sharding, tokens, url_rules, warc
+from cargolens.llm import decontaminate, jaccard, quality, sharding, tokens, url_rules, warc
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -67,3 +67,10 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, word for word or with other numbers, names or units."""
     return decontaminate.find_leaks(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Judge every document's quality by a scorer trained on the votes of heuristic labellers."""
+    documents = read(spark, base_dir, "documents")
+    scorer, _ = quality.fit(documents)
+    return quality.scored(documents, scorer).withColumn("keep", F.col("quality") >= quality.KEEP)

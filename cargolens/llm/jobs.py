@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import decontaminate, jaccard, quality, sharding, tokens, url_rules, warc
+from cargolens.llm import decontaminate, jaccard, neighbours, quality, sharding, tokens, url_rules, warc
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -74,3 +74,9 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read(spark, base_dir, "documents")
     scorer, _ = quality.fit(documents)
     return quality.scored(documents, scorer).withColumn("keep", F.col("quality") >= quality.KEEP)
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    vectors = read(spark, base_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))

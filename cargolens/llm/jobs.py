@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import decontaminate, jaccard, neighbours, quality, sharding, tokens, url_rules, warc
+from cargolens.llm import decontaminate, jaccard, neighbours, personal_data, quality, sharding, tokens, url_rules, warc
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -80,3 +80,11 @@ def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     vectors = read(spark, base_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in every whole document."""
+    documents = read(spark, base_dir, "documents")
+    found = personal_data.personal_spans(documents, personal_data.fit(documents))
+    counts = [F.regexp_count("certain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("certain", 256).alias("base_sha256"), "spans")

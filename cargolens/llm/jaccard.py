@@ -269,3 +269,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     named = roots.join(firsts, "component").select("node", "component_id")
     return (known.select(key, "n_shingles", "node").join(named, "node", "left")
             .select(key, "n_shingles", F.coalesce("component_id", key).alias("component_id")))
+
+
+def one_of_each(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+    """``documents`` with one of each group of near duplicates, the one with the smallest key.
+
+    Rows that repeat a key are one document and stay or go together. Documents
+    without shingles or without a key stay.
+    """
+    groups = near_duplicates(documents, key=key, **options)
+    return documents.join(groups.where(F.col("component_id") != F.col(key)).select(key).distinct(), key, "left_anti")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import decontaminate, jaccard, neighbours, personal_data, quality, sharding, tokens, url_rules, warc
+from cargolens.llm import decontaminate, jaccard, neighbours, personal_data, quality, secret_scan, sharding, tokens, url_rules, warc
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -88,3 +88,19 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     found = personal_data.personal_spans(documents, personal_data.fit(documents))
     counts = [F.regexp_count("certain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("certain", 256).alias("base_sha256"), "spans")
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find passwords, keys and tokens in every whole document, equal texts scanned once."""
+    documents = read(spark, base_dir, "documents")
+    ledger = scratch_dir(spark, "secrets") + "/ledger"
+    secret_scan.open_ledger(spark, ledger)
+    secret_scan.update_ledger(documents, ledger)
+
+    def of(*names: str):
+        return F.filter("findings", lambda f: f["rule"].isin(*names))
+
+    counts = [F.size(of(name)).cast("long").alias(f"n_{name}") for name in secret_scan.CERTAIN]
+    return secret_scan.path_findings(documents, ledger).select(
+        "doc_id", *counts, F.sha2(secret_scan.joined(of(*secret_scan.CERTAIN)), 256).alias("base_sha256"),
+        secret_scan.joined(F.col("findings")).alias("spans"))

@@ -8,8 +8,9 @@ similarity that number is bounded by the sizes. So:
 1. Documents are put in bands of similar size. In a band with at most H
    differing bits, the sketch is cut into more than H parts: similar sets
    agree in at least one whole part. A part is kept as the XOR of its hashes.
-2. Sets that agree in a part meet in a bucket. A folded sketch of 256 bits
-   rules out most of the rest, as its Hamming distance is a lower bound too.
+2. Sets that agree in a part meet in a bucket. Folded sketches rule out most of
+   the rest, as their Hamming distance is a lower bound too: short ones in the
+   bucket, then for each pair left ones as long as the sets are large.
 3. What remains is verified on the full sets.
 
 Equal sets are one node throughout, so copies cost nothing extra. In a bucket
@@ -37,7 +38,8 @@ from cargolens.llm.storage import saved
 
 #: Sets of a bucket that one task compares with each other at once; larger buckets are cut in blocks of this size.
 BLOCK = 2048
-_WORDS = 4
+#: 64-bit words of the short folded sketch.
+_WORDS = 8
 _LIMIT = 1 << 40
 
 
@@ -63,17 +65,20 @@ class Likeness:
 def _band_keys(hashes: np.ndarray, band: int, most: int) -> np.ndarray:
     """A key for each part of the sketch, where alike sets differ in at most ``most`` bits.
 
-    Parts without any bit would match in unrelated sets. A few spare parts
-    make up for leaving them out; a set with more of them keeps them all.
+    Parts with few bits match in unrelated sets that share a phrase. Spare
+    parts allow for leaving out as many: all that have up to some number of
+    bits. Parts in which two sets agree have equally many, so at least one
+    stays in both. Without room for that, a set keeps even its empty parts.
     """
-    parts = most + 2 + most // 16
+    spare = 1 + most // 3
+    parts = most + 1 + spare
     part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-    filled, folded = part[starts], np.bitwise_xor.reduceat(mix(hashes), starts)
-    if parts - len(filled) >= parts - most:
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), filled)
-        filled, folded = np.concatenate([filled, empty]), np.concatenate([folded, np.zeros(len(empty), np.uint64)])
-    return mix(folded ^ mix((np.uint64(band) << np.uint64(40)) + filled + np.uint64(1)))
+    bits = np.bincount(part.astype(np.int64), minlength=parts)
+    ends = np.cumsum(bits)
+    folded = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(mix(hashes))])
+    kept = np.flatnonzero(bits >= np.searchsorted(np.cumsum(np.bincount(bits)), spare, "right"))
+    keys = folded[ends[kept]] ^ folded[ends[kept] - bits[kept]]
+    return mix(keys ^ mix((np.uint64(band) << np.uint64(40)) + kept.astype(np.uint64) + np.uint64(1)))
 
 
 def sketch_keys(hashes: np.ndarray, like: Likeness, bands: np.ndarray) -> np.ndarray:
@@ -89,10 +94,18 @@ def sketch_keys(hashes: np.ndarray, like: Likeness, bands: np.ndarray) -> np.nda
     return np.concatenate(out) if out else hashes[:0]
 
 
-def folded_sketch(hashes: np.ndarray) -> bytes:
-    """The parity sketch folded to 256 bits."""
-    bits = np.bincount((mix(hashes + np.uint64(7)) >> np.uint64(56)).astype(np.int64), minlength=64 * _WORDS) & 1
-    return np.packbits(bits.astype(np.uint8)).tobytes()
+def folded_sketch(hashes: np.ndarray) -> np.ndarray:
+    """The parity sketch folded to as many bits as the set has members, or more, as 64-bit words."""
+    width = 64 * _WORDS
+    while width < len(hashes):
+        width *= 2
+    bits = np.bincount((mix(hashes + np.uint64(7)) & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.uint64)
+
+
+def fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """A folded sketch folded further, to so many words."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
 def _node(hashes: np.ndarray) -> int:
@@ -111,7 +124,7 @@ def profiles(documents: DataFrame, like: Likeness, key: str, text: str) -> DataF
             yield pa.RecordBatch.from_arrays([
                 part.column(key), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([folded_sketch(s) if len(s) else None for s in sets], pa.binary()),
+                pa.array([folded_sketch(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 pa.array([sketch_keys(s, like, bands).view(np.int64) for s in sets], pa.list_(pa.int64())),
             ], [key, "n_shingles", "node", "sketch", "keys"])
 
@@ -120,42 +133,59 @@ def profiles(documents: DataFrame, like: Likeness, key: str, text: str) -> DataF
         run, f"`{key}` {kind}, n_shingles long, node long, sketch binary, keys array<long>")
 
 
-def _buckets(known: DataFrame) -> DataFrame:
-    """Rows (key, low, high, block, node, n_shingles, sketch) of buckets with two sets or more.
-
-    All rows with one (key, low, high) are few enough for a task. Large
-    buckets are cut in blocks, and every two blocks meet under one such triple.
-    """
-    keyed = known.select("node", F.explode("keys").alias("key"))
-    tag = F.hash("node", "key")
-    shared = keyed.groupBy("key").agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where("low < high")
-    met = bit_filter(shared, F.col("key"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, lengths = batch.column("keys").flatten().to_numpy(), batch.column("keys").value_lengths().to_numpy()
-            row, kept = np.repeat(np.arange(batch.num_rows), lengths), maybe_in(met, keys)
-            rest = batch.select(["node", "n_shingles", "sketch"]).take(pa.array(row[kept]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), *rest.columns], ["key", *rest.schema.names])
-
-    rows = (known.where("node is not null").select("keys", "node", "n_shingles", "sketch")
-            .mapInArrow(run, "key long, node long, n_shingles long, sketch binary")
-            .groupBy("key", "node").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
-    rows = saved(rows, "sketch-keys")
-    blocks = (rows.groupBy("key").count().where("count > 1")
-              .select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), "blocks")
-    return (rows.join(blocks, "key").withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block",
-                    "node", "n_shingles", "sketch"))
+class _Buckets:
+    """Which sets agree in a part of their sketches, with one document for each set."""
+
+    def __init__(self, known: DataFrame, nodes: DataFrame, key: str):
+        self.known = known.where("node is not null").select(F.xxhash64(key).alias("hash"), "node", "n_shingles", "sketch", "keys")
+        self.firsts = bit_filter(nodes, F.xxhash64("first_id"))
+        firsts = self.firsts
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.select(["keys"]).filter(pa.array(maybe_in(firsts, batch.column("hash").to_numpy())))
+
+        shared = saved(self.known.select("hash", "keys").mapInArrow(run, "keys array<long>")
+                       .select(F.explode("keys").alias("key")).groupBy("key").count().where("count > 1"), "shared-keys")
+        self.met = bit_filter(shared, F.col("key"))
+        self.large = saved(shared.where(F.col("count") > BLOCK)
+                           .select("key", F.ceil(F.col("count") / BLOCK).alias("blocks")), "large-buckets")
+
+    def rows(self, only: DataFrame | None = None) -> DataFrame:
+        """Rows (group, alone, block, node, n_shingles, sketch), of the nodes in ``only`` at least.
+
+        All rows of a group are few enough for a task. Large buckets are cut in
+        blocks, and every two blocks meet in a group, each block also ``alone``.
+        """
+        firsts, met = self.firsts, self.met
+        wanted = bit_filter(only, F.col("node")) if only is not None else None
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for start, batch in ((i, b) for b in batches for i in range(0, b.num_rows, 512)):
+                part = batch.slice(start, 512)
+                some = maybe_in(firsts, part.column("hash").to_numpy())
+                if wanted is not None:
+                    some &= maybe_in(wanted, part.column("node").to_numpy())
+                part = part.filter(pa.array(some))
+                keys, lengths = part.column("keys").flatten().to_numpy(), part.column("keys").value_lengths().to_numpy()
+                row, kept = np.repeat(np.arange(part.num_rows), lengths), maybe_in(met, keys)
+                short = [fold(np.frombuffer(x, np.uint64), _WORDS).tobytes() for x in part.column("sketch").to_pylist()]
+                rest = pa.RecordBatch.from_arrays([part.column("node"), part.column("n_shingles"), pa.array(short, pa.binary())],
+                                                  ["node", "n_shingles", "sketch"]).take(pa.array(row[kept]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[kept]), *rest.columns], ["key", *rest.schema.names])
+
+        rows = self.known.mapInArrow(run, "key long, node long, n_shingles long, sketch binary")
+        last = F.coalesce("blocks", F.lit(1)) - 1
+        return (rows.join(self.large, "key", "left").withColumn("block", F.pmod(F.xxhash64("node"), last + 1))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+                .select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+                        (F.col("block") == F.col("other")).alias("alone"), "block", "node", "n_shingles", "sketch"))
 
 
 def _group_pairs(rows: pa.Table, like: Likeness, closest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of pairs within one (key, low, high) that the folded sketches allow.
+    """Nodes of pairs within one group that the short sketches allow, if their labels differ.
 
-    ``closest``: only the nearest earlier partner of each row. Otherwise all
-    pairs of different components.
+    ``closest``: only the nearest partner of each row.
     """
     group, block, nodes, sizes, label = (rows.column(c).to_numpy() for c in ("group", "block", "node", "n_shingles", "label"))
     lone = rows.column("alone").to_numpy(zero_copy_only=False)
@@ -174,8 +204,9 @@ def _group_pairs(rows: pa.Table, like: Likeness, closest: bool) -> tuple[np.ndar
         fits = apart <= like.differing(total)
         first, second, apart = first[fits], second[fits], (apart / total)[fits] if len(total) else apart[fits]
         if closest:
-            nearer = apart < best[second]
-            best[second[nearer]], partner[second[nearer]] = apart[nearer], first[nearer]
+            for one, other in ((first, second), (second, first)):
+                nearer = apart < best[one]
+                best[one[nearer]], partner[one[nearer]] = apart[nearer], other[nearer]
         else:
             found.append((first, second))
     if closest:
@@ -203,12 +234,26 @@ def _candidates(buckets: DataFrame, like: Likeness, closest: bool) -> DataFrame:
         if held is not None and held.num_rows:
             yield pairs(held.combine_chunks())
 
-    rows = buckets.select(F.xxhash64("key", "low", "high").alias("group"), (F.col("low") == F.col("high")).alias("alone"),
-                          "block", "node", "n_shingles", "sketch", "label")
-    return (rows.repartition("group").sortWithinPartitions("group", "node").mapInArrow(run, "a long, b long")
+    return (buckets.repartition("group").sortWithinPartitions("group", "node").mapInArrow(run, "a long, b long")
             .distinct())
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs that the long folded sketches allow."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for left, right, total in zip(*(batch.column(c).to_pylist() for c in ("left", "right", "total")), strict=True):
+                a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+                words = min(len(a), len(b))
+                kept.append(int(np.bitwise_count(fold(a, words) ^ fold(b, words)).sum()) <= like.differing(total))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    sketches = nodes.select("node", "sketch", "n_shingles")
+    return (pairs.join(sketches.toDF("a", "left", "m"), "a").join(sketches.toDF("b", "right", "n"), "b")
+            .select("a", "b", "left", "right", (F.col("m") + F.col("n")).alias("total")).mapInArrow(run, "a long, b long"))
+
+
 def _sets(documents: DataFrame, ids: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:
     """(node, shingles) of the documents in ``ids``, and of some others."""
     wanted = bit_filter(ids, F.xxhash64(key))
@@ -223,8 +268,8 @@ def _sets(documents: DataFrame, ids: DataFrame, like: Likeness, key: str, text:
     return documents.select(F.xxhash64(key).alias("hash"), text).mapInArrow(run, "node long, shingles binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs whose full sets are alike."""
+def _verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:
+    """The pairs whose full sets are alike. ``nodes`` names a document for each node."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "left"):
             alike = []
@@ -234,9 +279,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
                 alike.append(100 * shared >= like.percent * (len(both) - shared))
             yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
+    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+    sets = saved(_sets(documents, used.select(F.col("first_id").alias(key)), like, key, text), "sets")
+    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .select("a", "b", "left", "right").mapInArrow(run, "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id",
@@ -252,16 +298,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     like = Likeness(shingle_words, percent)
     known = saved(profiles(documents, like, key, text), "profiles")
-    nodes = known.where("node is not null").groupBy("node").agg(F.min(key).alias("first_id"))
-    buckets = saved(_buckets(known), "buckets")
-    sets = saved(_sets(documents, buckets.select("node").distinct().join(nodes, "node").select(F.col("first_id").alias(key)),
-                       like, key, text), "sets")
-    near = saved(_candidates(buckets.withColumn("label", F.col("node")), like, closest=True), "closest")
-    links = saved(_verified(near, sets, like), "links")
+    nodes = saved(known.where("node is not null").groupBy("node").agg(
+        F.min(key).alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "nodes")
+    buckets = _Buckets(known, nodes, key)
+    first = saved(_candidates(buckets.rows().withColumn("label", F.col("node")), like, closest=True), "closest")
+    near = saved(_plausible(first, nodes, like), "plausible")
+    links = saved(_verified(near, documents, nodes, like, key, text), "links")
     labels = connected_components(links)
-    labelled = (buckets.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")))
-    rest = _candidates(labelled, like, closest=False).join(near, ["a", "b"], "left_anti")
-    more = saved(_verified(rest, sets, like), "links")
+    # Sets without a partner in the first round have none at all.
+    met = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = buckets.rows(met).join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    rest = saved(_plausible(_candidates(labelled, like, closest=False).join(near, ["a", "b"], "left_anti"), nodes, like),
+                 "plausible")
+    more = saved(_verified(rest, documents, nodes, like, key, text), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
     roots = (nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))

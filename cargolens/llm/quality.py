@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.llm.arrow import slices, texts
-from cargolens.llm.shingles import PIECE_BYTES, pieces
+from cargolens.llm.shingles import pieces
 
 #: Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset(w.encode() for w in """the of and to a in is that it for was on with as at by be this from are or

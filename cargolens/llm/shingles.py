@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 #: Long texts are split into words piece by piece, so that memory holds few word objects at a time.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 _SPACE = re.compile(rb"[ \t-\r]")
 _SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                    0xA0761D6478BD642F], np.uint64)

@@ -66,38 +66,45 @@ def encode_text(text: str, ranks: str) -> np.ndarray:
     return np.concatenate(ids)
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """Add binary column ``target``, made from each value of ``source``; other columns stay as they are."""
-    schema = T.StructType([f for f in df.schema.fields if f.name != target] + [T.StructField(target, T.BinaryType())])
+def decode_ids(packed: bytes | None, ranks: str) -> bytes:
+    """The raw bytes that packed token ids stand for; not checked as UTF-8, so a cut sequence decodes too."""
+    return _encoding(ranks, SPLIT).decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
+
+
+def _with_binary(df: DataFrame, source: str, targets: tuple[str, ...], convert) -> DataFrame:
+    """Add binary columns ``targets``, made together from each value of ``source``; other columns stay as they are."""
+    schema = T.StructType([f for f in df.schema.fields if f.name not in targets]
+                          + [T.StructField(t, T.BinaryType()) for t in targets])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, source):
-            made = pa.array([convert(x) for x in part.column(source).to_pylist()], pa.binary())
-            kept = [(n, c) for n, c in zip(part.schema.names, part.columns, strict=True) if n != target]
-            yield pa.RecordBatch.from_arrays([c for _, c in kept] + [made], [n for n, _ in kept] + [target])
+            made = [convert(x) for x in part.column(source).to_pylist()]
+            kept = [n for n in part.schema.names if n not in targets]
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(n) for n in kept), *(pa.array([x[i] for x in made], pa.binary()) for i in range(len(targets)))],
+                [*kept, *targets])
 
     return df.mapInArrow(run, schema)
 
 
-def encode(df: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(df: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the packed token ids of every whole text; a null text counts as empty.
 
     ``ranks`` is the path of a tiktoken rank file that every executor can
-    open. No special tokens are made. A column already called ``ids`` is
-    replaced; all other columns, and repeated rows, are kept.
+    open. No special tokens are made. With ``decoded``, a column of that name
+    gets the bytes that the ids decode to, in the same pass. Columns with the
+    names of new ones are replaced; all others, and repeated rows, are kept.
     """
-    return _with_binary(df, text, ids, lambda x: encode_text(x or "", ranks).tobytes())
-
+    def convert(x: str | None) -> tuple[bytes, ...]:
+        packed = encode_text(x or "", ranks).tobytes()
+        return (packed, decode_ids(packed, ranks)) if decoded else (packed,)
 
-def decode(df: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """Add the raw bytes that packed token ids stand for; null ids count as none.
+    return _with_binary(df, text, (ids, decoded) if decoded else (ids,), convert)
 
-    The bytes are not checked as UTF-8, so a cut sequence of ids decodes too.
-    """
-    def convert(packed: bytes | None) -> bytes:
-        return _encoding(ranks, SPLIT).decode_bytes(np.frombuffer(packed or b"", "<u4").tolist())
 
-    return _with_binary(df, ids, decoded, convert)
+def decode(df: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the raw bytes that packed token ids stand for; null ids count as none."""
+    return _with_binary(df, ids, (decoded,), lambda x: (decode_ids(x, ranks),))
 
 
 def n_tokens(ids: str = "ids") -> Column:
@@ -106,6 +113,6 @@ def n_tokens(ids: str = "ids") -> Column:
 
 def token_digests(documents: DataFrame, ranks: str) -> DataFrame:
     """Per document: number of tokens, and SHA-256 of its packed ids and of the text decoded from them."""
-    coded = decode(encode(documents.select("doc_id", "text"), ranks).drop("text"), ranks)
+    coded = encode(documents.select("doc_id", "text"), ranks, decoded="decoded")
     return coded.select("doc_id", n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -40,7 +40,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def add_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add packed token ids, their number, and whether they decode to the text again."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    coded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    coded = tokens.encode(docs, ranks, decoded="decoded")
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return coded.withColumns({"n_tokens": tokens.n_tokens(), "round_trip": same}).drop("text", "decoded")
 

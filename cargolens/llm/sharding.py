@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
+EVEN = 0.01
 
 
 def slot_of(*keys: Column, slots: int = SLOTS) -> Column:
@@ -40,7 +41,8 @@ def rebalance(sizes: dict[int, int], current: dict[int, int], shards: int) -> di
 
     Slots of removed shards and slots not yet in the map go to the shard with
     the fewest bytes. Then slots move from the fullest shard to the emptiest
-    for as long as that narrows the gap between the two.
+    until the two differ by less than EVEN of an average shard, or no slot is
+    small enough to narrow the gap.
     """
     out = {s: shard for s, shard in current.items() if shard < shards and s in sizes}
     loads = [0] * shards
@@ -52,6 +54,8 @@ def rebalance(sizes: dict[int, int], current: dict[int, int], shards: int) -> di
     while shards > 1:
         full, empty = (f(range(shards), key=loads.__getitem__) for f in (max, min))
         gap = loads[full] - loads[empty]
+        if gap <= EVEN * sum(loads) / shards:
+            return out
         fitting = [s for s, shard in out.items() if shard == full and 0 < sizes[s] < gap]
         if not fitting:
             return out

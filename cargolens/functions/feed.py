@@ -123,8 +123,16 @@ def parse_weight(text: Column) -> Column:
 
 
 def parse_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:
-    """Text with thousands commas as a decimal, rounded half-even to ``scale``."""
-    num = _decimal_text(text).try_cast(f"decimal(38,{max(scale, 10)})")
+    """Text with thousands commas as a decimal, rounded half-even to ``scale``.
+
+    Places beyond those that the cast keeps matter only as being zero or not,
+    so a single digit stands for them and the value is rounded once.
+    """
+    kept = max(scale, 10)
+    exact, long_tail = _decimal_text(text), rf"^([+-]?\d*\.\d{{{kept}}})(\d+)$"
+    tail = F.regexp_extract(exact, long_tail, 2)
+    short = F.when(tail.rlike("[1-9]"), F.concat(F.regexp_extract(exact, long_tail, 1), F.lit("1"))).otherwise(exact)
+    num = short.try_cast(f"decimal(38,{kept + 1})")
     return F.bround(num, scale).try_cast(f"decimal({precision},{scale})")
 
 

@@ -137,13 +137,20 @@ def count_distinct(df: DataFrame, by: list[str], col: str, dropna: bool = True)
     return df.groupBy(*by).agg(agg.alias(f"{col}_distinct"))
 
 
+def _null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` where null equals null, keeping the left side's keys."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = _and([F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(renamed, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def frequencies(df: DataFrame, col: str, by: list[str] | None = None, normalize: bool = False) -> DataFrame:
     """Value counts per group with their share and every tied mode flagged (nulls never modes)."""
     by = by or []
     g = df.groupBy(*by, col).agg(F.count(F.lit(1)).alias("n"))
     tot = g.groupBy(*by).agg(F.sum("n").alias("_tot"), F.max(F.when(F.col(col).isNotNull(), F.col("n"))).alias("_top"))
     if by:
-        out = g.join(tot, by, "left")
+        out = _null_safe(g, tot, by, "left")
     else:
         whole = tot.select(F.struct("_tot", "_top").alias("t")).scalar()
         out = g.withColumn("_tot", whole["_tot"]).withColumn("_top", whole["_top"])
@@ -269,7 +276,7 @@ def deduplicate(df: DataFrame, subset: list[str], order: list[Column], keep: str
     """
     if keep == "none":
         rep = df.groupBy(*subset).count().where(F.col("count") > 1).drop("count")
-        return df.join(rep, subset, "left_anti")
+        return _null_safe(df, rep, subset, "left_anti")
     o = order if keep == "first" else [c.desc() for c in order]
     return (df.withColumn("_rk", F.row_number().over(Window.partitionBy(*subset).orderBy(*o)))
             .where(F.col("_rk") == 1).drop("_rk"))

@@ -97,9 +97,11 @@ def feed_quality_report(feed: DataFrame, customers: DataFrame, stage: str = "pro
     q = quality_reasons(feed, customers, stage)
     reasons = ["no_bill_to", "excluded_source", "bad_record_type", "no_customer", "unclassified", "accepted"]
     counts = q.groupBy("file_path").agg(*[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
-    dup = (q.where((F.col("reason") == "accepted") & F.col("kind").isin("shipment-info", "customer-invoices"))
-           .groupBy("file_path", "record_type", "id").agg(F.count(F.lit(1)).alias("_n"))
-           .groupBy("file_path").agg(F.sum(F.col("_n") - 1).alias("repeated_ids")))
+    # An accepted row repeats an id if any earlier row of the file, dropped or not, has it under the same record type.
+    accepted = F.col("reason") == "accepted"
+    dup = (q.where(F.col("kind").isin("shipment-info", "customer-invoices")).groupBy("file_path", "record_type", "id")
+           .agg((F.count_if(accepted) - F.min_by(accepted, "line_no").cast("int")).alias("_n"))
+           .groupBy("file_path").agg(F.sum("_n").alias("repeated_ids")))
     out = counts.join(dup, "file_path", "left")
     return out.select("file_path", *[F.col(r).cast("long").alias(r) for r in reasons],
                       F.coalesce(F.col("repeated_ids"), F.lit(0)).cast("long").alias("repeated_ids"))

@@ -33,9 +33,14 @@ OUTCOME_COLUMNS = ["request_id", "customer_id", "http_status", "message"]
 # --------------------------------------------------------------------------- request bodies
 
 def body_variant(body: Column) -> Column:
-    """The body parsed as JSON when it is an object, else null."""
-    v = F.try_parse_json(body)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The body parsed as JSON when it is one object and nothing else, else null.
+
+    The parser stops after the first value. Read as the elements of an array,
+    text after the object makes the array invalid or longer.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n]")))
+    first, more = F.variant_get(v, "$[0]", "variant"), F.variant_get(v, "$[1]", "variant")
+    return F.when(F.schema_of_variant(first).startswith("OBJECT") & more.isNull(), first)
 
 
 def string_field(v: Column, name: str) -> Column:
@@ -45,10 +50,8 @@ def string_field(v: Column, name: str) -> Column:
 
 
 def is_https_url(url: Column) -> Column:
-    """A URL whose scheme is https and which names a host."""
-    scheme = F.try_parse_url(url, F.lit("PROTOCOL"))
-    host = F.try_parse_url(url, F.lit("HOST"))
-    return F.coalesce((F.lower(scheme) == "https") & (F.length(host) > 0), F.lit(False))
+    """A URL whose scheme is https and which names a host, in any script."""
+    return F.coalesce(url.rlike(r"^(?i:https)://([^/?#@]*@)?[^/?#@:\s]"), F.lit(False))
 
 
 def parsed_requests(requests: DataFrame, method: str, path: str) -> DataFrame:
@@ -190,16 +193,11 @@ def list_event_types(event_types: DataFrame) -> DataFrame:
     return event_types.select("event_type")
 
 
-def subscription_coverage(customers: DataFrame, event_types: DataFrame, subs: DataFrame,
-                          max_types: int = 10_000) -> DataFrame:
+def subscription_coverage(customers: DataFrame, event_types: DataFrame, subs: DataFrame) -> DataFrame:
     """Every customer against every event type, with its subscription preference.
 
-    The registry is small by design; its size is checked, then its types are
-    expanded on each customer row (no join of the two sides).
+    The registry's types are expanded on each customer row.
     """
-    n_types = event_types.limit(max_types + 1).count()
-    if n_types > max_types:
-        raise ValueError(f"event-type registry exceeds {max_types} rows")
     types = event_types.agg(F.collect_list("event_type")).scalar()
     ids = customers.select(F.col("id").alias("customer_id")).distinct()
     grid = ids.select("customer_id", F.explode(types).alias("event_type"))

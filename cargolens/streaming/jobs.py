@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -117,6 +118,14 @@ def always_published(messages: DataFrame) -> DataFrame:
     return messages.withColumn("published", F.lit(True))
 
 
+def _recorded(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path`` if a finished write left one there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callable[[], tuple[DataFrame, DataFrame]],
                           outbox_dir: str, status_dir: str, checkpoint: str, trigger: str = "availableNow",
                           publisher: Callable[[DataFrame], DataFrame] = always_published,
@@ -145,11 +154,13 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
         attempts = []
         for attempt in range(1, max_attempts + 1):
             path = f"{_batch_path(outbox_dir, batch_id)}/attempt={attempt}"
-            sent = publisher(pending.select("id", "customer_id", "topic_ref", "payload"))
-            (sent.select("id", "customer_id", "topic_ref", F.col("payload").alias("body"), "published",
-                         F.lit(attempt).alias("attempt"))
-             .write.mode("overwrite").parquet(path))
-            done = spark.read.parquet(path)
+            done = _recorded(spark, path)  # of a run of this batch that stopped later on
+            if done is None:
+                sent = publisher(pending.select("id", "customer_id", "topic_ref", "payload"))
+                (sent.select("id", "customer_id", "topic_ref", F.col("payload").alias("body"), "published",
+                             F.lit(attempt).alias("attempt"))
+                 .write.mode("overwrite").parquet(path))
+                done = spark.read.parquet(path)
             attempts.append(done)
             failed = done.where(~F.col("published"))
             if failed.limit(1).count() == 0:

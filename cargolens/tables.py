@@ -4,20 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_READS: dict[tuple[int, str], DataFrame] = {}
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
-
-    The DataFrame (a lazy plan, no data) is reused for repeated reads of the
-    same path in one session, which saves listing and footer reads when a
-    job uses a table in several branches.
-    """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, id(spark), path)
-    df = _READS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = spark.read.parquet(path)
-        _READS[key] = df
-    return df
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, with the files it has now."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

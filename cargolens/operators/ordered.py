@@ -149,21 +149,24 @@ def row_positions(df: DataFrame, by: list[str], bucket: str, order: list[Column]
 
 
 def rolling_rows(df: DataFrame, by: list[str], bucket: str, order: list[Column], n: int,
-                 aggs: dict[str, Column], chunk: int = 100_000) -> DataFrame:
-    """Aggregates over each row and up to ``n - 1`` preceding rows of its key.
+                 aggs: dict[str, Column], chunk: int = 100_000, after: int = 0) -> DataFrame:
+    """Aggregates over each row, up to ``n - 1`` preceding and up to ``after`` following rows of its key.
 
     ``aggs`` maps output names to aggregate expressions (``F.avg("x")``).
     Rows are numbered, cut into chunks of ``chunk`` positions, and the last
-    ``n - 1`` rows of every chunk are copied into the next one, so each
-    frame lies entirely inside one chunk.
+    ``n - 1`` rows of every chunk are copied into the next one, the first
+    ``after`` into the one before, so each frame lies entirely inside one chunk.
     """
-    size = max(chunk, n)
+    size = max(chunk, n, after)
     pos = row_positions(df, by, bucket, order, "_p")
     pos = pos.withColumn("_chunk", F.floor(F.col("_p") / size).cast("long"))
     halo = (pos.where((F.col("_p") % size) >= size - (n - 1))
             .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_halo", F.lit(True)))
     both = pos.withColumn("_halo", F.lit(False)).unionByName(halo)
-    w = Window.partitionBy(*by, "_chunk").orderBy("_p").rowsBetween(-(n - 1), 0)
+    if after:
+        both = both.unionByName(pos.where((F.col("_p") % size < after) & (F.col("_chunk") > 0))
+                                .withColumn("_chunk", F.col("_chunk") - 1).withColumn("_halo", F.lit(True)))
+    w = Window.partitionBy(*by, "_chunk").orderBy("_p").rowsBetween(-(n - 1), after)
     for name, agg in aggs.items():
         both = both.withColumn(name, agg.over(w))
     return both.where(~F.col("_halo")).drop("_chunk", "_halo")
@@ -171,8 +174,9 @@ def rolling_rows(df: DataFrame, by: list[str], bucket: str, order: list[Column],
 
 def running(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: Column, fn: str,
             out: str) -> DataFrame:
-    """Running ``sum``, ``count``, ``min`` or ``max`` of ``value`` in key order (inclusive)."""
-    return scan_keys(df, by, bucket, order, running={out: (fn, value)})
+    """Running ``sum``, ``count``, ``min`` or ``max`` of ``value`` in key order (inclusive); null where ``value`` is."""
+    scanned = scan_keys(df.withColumn("_given", value.isNotNull()), by, bucket, order, running={out: (fn, value)})
+    return scanned.withColumn(out, F.when(F.col("_given"), F.col(out))).drop("_given")
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_time: str, right_time: str,

@@ -459,13 +459,11 @@ def ewm_mean(df: DataFrame, by: list[str], bucket: str, order: list[Column], val
     """Adjusted exponentially weighted mean per key (weights by position; nulls skipped).
 
     ``y_t = sum d^(t-i) x_i / sum d^(t-i)`` over earlier non-null values, with
-    ``d = 1 - alpha``. Rows are numbered per key and cut into chunks of ``B``
-    positions, with ``B`` chosen so that ``d^B`` is below 1e-100: inside a
-    chunk the sums are running sums of values scaled by ``d^-(p - start)``
-    (at most 1e100, no overflow), and only the previous chunk's totals are
-    carried, since anything older is weighted below double precision. Every
-    window and join works on chunks of at most ``B`` rows, so a long series
-    of one key is spread over many tasks.
+    ``d = 1 - alpha``. Rows are numbered per key and cut into chunks. Inside
+    a chunk the sums are running sums of values scaled by ``d^-(p - start)``,
+    at most 1e100. Each chunk's state at its end also takes in the chunks
+    before it whose weight shows in double precision; a row gets the state of
+    the last earlier chunk that has values, however many nulls lie between.
     """
     import math
     d = 1.0 - alpha
@@ -481,12 +479,20 @@ def ewm_mean(df: DataFrame, by: list[str], bucket: str, order: list[Column], val
          .withColumn("_rd", F.sum(F.when(known, up).otherwise(0.0)).over(w)))
     down = F.pow(F.lit(d), F.col("_k")) if d > 0 else F.when(F.col("_k") == 0, 1.0).otherwise(0.0)
     p = p.withColumn("_ln", down * F.col("_rn")).withColumn("_ld", down * F.col("_rd"))
+    reach = 1 if d == 0.0 else 1 + math.ceil(100.0 / (-math.log10(d) * size))
+    chunks = Window.partitionBy(*by).orderBy("_c")
     ends = (p.groupBy(*by, "_c").agg(F.max_by(F.struct("_ln", "_ld"), F.col("_p")).alias("_end"))
-            .select(*[F.col(c).alias(f"_e_{c}") for c in by], (F.col("_c") + 1).alias("_e_c"), "_end"))
+            .withColumn("_near", F.collect_list(F.struct("_c", "_end")).over(chunks.rowsBetween(-reach, 0))))
+    state = F.aggregate("_near", F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")), lambda acc, e: F.struct(
+        (acc["n"] + F.pow(F.lit(d), (F.col("_c") - e["_c"]) * size) * e["_end"]["_ln"]).alias("n"),
+        (acc["d"] + F.pow(F.lit(d), (F.col("_c") - e["_c"]) * size) * e["_end"]["_ld"]).alias("d")))
+    ends = ends.withColumn("_state", F.when(F.col("_end._ld") > 0, F.struct("_c", state.alias("s"))))
+    ends = ends.select(*[F.col(c).alias(f"_e_{c}") for c in by], F.col("_c").alias("_e_c"), F.last("_state", ignorenulls=True)
+                       .over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     cond = _and([F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in by] + [F.col("_c") == F.col("_e_c")])
     j = p.join(ends, cond, "left")
-    carry = F.pow(F.lit(d), F.col("_k") + 1) if d > 0 else F.lit(0.0)
-    num = F.col("_ln") + carry * F.coalesce(F.col("_end._ln"), F.lit(0.0))
-    den = F.col("_ld") + carry * F.coalesce(F.col("_end._ld"), F.lit(0.0))
-    res = j.withColumn(out, F.when(den > 0, num / den))
-    return res.drop(*[f"_e_{c}" for c in by], "_e_c", "_end", "_p", "_c", "_k", "_rn", "_rd", "_ln", "_ld")
+    fade = F.pow(F.lit(d), F.col("_k") + 1 + (F.col("_c") - 1 - F.col("_before._c")) * size)
+    num = F.col("_ln") + F.coalesce(fade * F.col("_before.s.n"), F.lit(0.0))
+    den = F.col("_ld") + F.coalesce(fade * F.col("_before.s.d"), F.lit(0.0))
+    res = j.withColumn(out, F.when(F.col("_ld") > 0, num / den).otherwise(F.col("_before.s.n") / F.col("_before.s.d")))
+    return res.drop(*[f"_e_{c}" for c in by], "_e_c", "_before", "_p", "_c", "_k", "_rn", "_rd", "_ln", "_ld")

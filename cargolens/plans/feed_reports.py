@@ -298,8 +298,8 @@ def customer_volume_rank(feed: DataFrame, stage: str = "prod") -> DataFrame:
 
     Ranks follow from the histogram of row counts per kind (how many
     customers have each count), which is small, so no step sorts all
-    customers of a kind in one task. Ties are ordered by customer number
-    with bucketed positions.
+    customers of a kind in one task. Ties are ordered by customer number,
+    from the customers' positions in one range-partitioned order.
     """
     rows = with_kind(feed, stage).where(F.col("kind").isNotNull() & (F.length("bill_to_nbr") > 0))
     g = rows.groupBy("kind", "bill_to_nbr").agg(F.count(F.lit(1)).alias("rows"))
@@ -308,10 +308,11 @@ def customer_volume_rank(feed: DataFrame, stage: str = "prod") -> DataFrame:
     hist = hist.select("kind", "rows", "_ties",
                        (F.coalesce(F.sum("_ties").over(above), F.lit(0)) + 1).alias("rank_min"),
                        F.row_number().over(Window.partitionBy("kind").orderBy(F.col("rows").desc())).alias("rank_dense"),
-                       F.sum("_ties").over(Window.partitionBy("kind")).alias("_n"))
-    out = g.join(hist, ["kind", "rows"])
-    out = out.withColumn("_b", F.substring("bill_to_nbr", 1, 3))
-    out = O.row_positions(out, ["kind", "rows"], "_b", [F.col("bill_to_nbr")], "_tie_pos")
+                       F.sum("_ties").over(Window.partitionBy("kind")).alias("_n"),
+                       F.sum("_ties").over(Window.orderBy("kind", "rows").rowsBetween(Window.unboundedPreceding, 0))
+                       .alias("_upto"))
+    out = O.global_positions(g, [F.col("kind"), F.col("rows"), F.col("bill_to_nbr")], "_pos").join(hist, ["kind", "rows"])
+    out = out.withColumn("_tie_pos", F.col("_pos") - 1 - (F.col("_upto") - F.col("_ties")))
     avg = F.col("rank_min") + (F.col("_ties") - 1) / 2.0
     return out.select("kind", "bill_to_nbr", "rows", avg.alias("rank_avg"), F.col("rank_min").cast("long"),
                       F.col("rank_dense").cast("long"), (F.col("rank_min") + F.col("_tie_pos")).cast("long")

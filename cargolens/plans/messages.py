@@ -34,7 +34,6 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.crypto import hmac_pads, hmac_sha256_hex
 from cargolens.functions.feed import KIND_COLUMNS, KIND_EVENT_TYPE, VALUE_COLUMNS, feed_kind, parse_event_time
-from cargolens.operators.sizing import broadcast_if_small
 
 X12_COLUMNS = ["x12_cd", "x12_event_desc"]
 MESSAGE_COLUMNS = ["file_path", "message_kind", "id", "file_nbr", "customer_id", "body", "signature"]
@@ -93,7 +92,7 @@ def accepted_rows(feed: DataFrame, customers: DataFrame, kind: str, x12: DataFra
         rows = rows.where(~F.col("source_system").eqNullSafe("EE"))
     rows = rows.where(F.col("record_type").isin("OLD", "NEW")).fillna("NA", subset=cols)
     if kind == "shipment-milestone" and x12 is not None:
-        rows = rows.join(broadcast_if_small(x12_lookup(x12)), F.col("order_status") == F.col("_x12_status"), "left")
+        rows = rows.join(x12_lookup(x12), F.col("order_status") == F.col("_x12_status"), "left")
         rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
                            F.col("_x12_status").isNotNull().alias("_x12_matched"),
                            F.col("_x12.x12_cd").alias("x12_cd"), F.col("_x12.x12_event_desc").alias("x12_event_desc"))
@@ -331,7 +330,7 @@ def all_kind_rows(feed: DataFrame, customers: DataFrame, x12: DataFrame, stage:
                    & F.col("record_type").isin("OLD", "NEW")
                    & ~((F.col("_kind") == "shipment-milestone") & F.col("source_system").eqNullSafe("EE")))
             .fillna("NA", subset=UNION_COLUMNS))
-    rows = rows.join(broadcast_if_small(x12_lookup(x12)),
+    rows = rows.join(x12_lookup(x12),
                      (F.col("_kind") == "shipment-milestone") & (F.col("order_status") == F.col("_x12_status")), "left")
     rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
                        F.col("_x12_status").isNotNull().alias("_x12_matched"),

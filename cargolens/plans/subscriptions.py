@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.operators.sizing import broadcast_if_small
 
 TOPIC_PREFIX = "topic://freight-events/"
 MSG_NO_CUSTOMER = "Customer Id not found."
@@ -95,7 +94,7 @@ def apply_subscribe_requests(requests: DataFrame, keys: DataFrame, subs: DataFra
                             ["customer_id", "_event_type"]).withColumnsRenamed(
         {"customer_id": "_fc", "_event_type": "_fe"})
     j = (r.join(existing, (F.col("customer_id") == F.col("_sc")) & (F.col("_event_type") == F.col("_se")), "left")
-         .join(broadcast_if_small(types), F.col("_event_type") == F.col("_te"), "left")
+         .join(types, F.col("_event_type") == F.col("_te"), "left")
          .join(firsts, (F.col("customer_id") == F.col("_fc")) & (F.col("_event_type") == F.col("_fe")), "left"))
     exists = F.coalesce(F.col("_exists"), F.lit(False))
     known = F.coalesce(F.col("_type_known"), F.lit(False))
@@ -111,7 +110,7 @@ def apply_subscribe_requests(requests: DataFrame, keys: DataFrame, subs: DataFra
     inserted = j.where(F.col("_o.col1") == 200).select(
         "customer_id", F.col("_event_type").alias("event_type"), F.col("_preference").alias("preference"),
         F.col("_endpoint").alias("endpoint"), F.col("_secret").alias("shared_secret"),
-        F.concat(F.lit("sub-"), F.substring(F.sha2(F.col("request_id").cast("string"), 256), 1, 16))
+        F.concat(F.lit("sub-"), F.sha2(F.col("request_id").cast("string"), 256))
         .alias("subscription_ref"))
     return outcomes, subs.unionByName(inserted, allowMissingColumns=True)
 
@@ -155,7 +154,7 @@ def apply_event_type_requests(requests: DataFrame, keys: DataFrame,
     existing = event_types.select(F.col("event_type").alias("_te")).distinct().withColumn("_exists", F.lit(True))
     firsts = _first_per_key(r.where((F.col("customer_id") == "admin") & F.col("_valid")), ["_event_type"]) \
         .withColumnRenamed("_event_type", "_fe")
-    j = (r.join(broadcast_if_small(existing), F.col("_event_type") == F.col("_te"), "left")
+    j = (r.join(existing, F.col("_event_type") == F.col("_te"), "left")
          .join(firsts, F.col("_event_type") == F.col("_fe"), "left"))
     created = ~F.coalesce(F.col("_exists"), F.lit(False)) & (F.col("request_id") == F.col("_first_id"))
     status = (F.when(F.col("customer_id").isNull(), F.struct(F.lit(403), F.lit(MSG_NO_CUSTOMER)))
@@ -215,7 +214,7 @@ def orphan_subscriptions(subs: DataFrame, customers: DataFrame, event_types: Dat
     types = event_types.select(F.col("event_type").alias("_t")).distinct()
     unknown_c = (subs.join(ids, F.col("customer_id") == F.col("_id"), "left_anti")
                  .select(F.lit("unknown_customer").alias("finding"), "customer_id", "event_type"))
-    unknown_t = (subs.join(broadcast_if_small(types), F.col("event_type") == F.col("_t"), "left_anti")
+    unknown_t = (subs.join(types, F.col("event_type") == F.col("_t"), "left_anti")
                  .select(F.lit("unknown_type").alias("finding"), "customer_id", "event_type"))
     holders = keys.where(~F.col("customer_id").eqNullSafe("admin")).select("customer_id").distinct()
     subscribed = subs.select(F.col("customer_id").alias("_sc")).distinct()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.feed import SENTINEL_TIME
 from cargolens.functions.status import description_of, is_known, stop_of
-from cargolens.operators.sizing import broadcast_if_small
 
 IMAGE_FIELDS = ["FK_OrderNo", "FK_OrderStatusId", "EventDateTime", "ProcessState", "UUid"]
 # Each image field is a one-entry map from type tag ('S', 'N', ...) to its text.
@@ -206,8 +205,8 @@ def ledger_fan_out(ledger: DataFrame) -> DataFrame:
 def tracking_deliveries_from_ledger(ledger: DataFrame, event_types: DataFrame, subs: DataFrame,
                                     event_type: str = "ShipmentAndMilestone") -> DataFrame:
     """One outbox message per Pending ledger row and full-payload subscriber."""
-    topic = broadcast_if_small(event_types.where(F.col("event_type") == event_type)
-                               .select(F.col("event_type").alias("_et"), F.col("full_topic_ref").alias("topic_ref")))
+    topic = event_types.where(F.col("event_type") == event_type).select(
+        F.col("event_type").alias("_et"), F.col("full_topic_ref").alias("topic_ref"))
     full_subs = (subs.where((F.col("event_type") == event_type) & (F.col("preference") == "fullPayload"))
                  .groupBy(F.col("customer_id").alias("_sub_customer"), F.col("event_type").alias("_sub_et"))
                  .agg(F.min("endpoint").alias("endpoint")))
@@ -236,8 +235,9 @@ def state_changes(changes: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     d = decode_changes(distinct_changes(changes))
     d = d.withColumn("_eligible", eligible(d)).withColumn("_lid", F.when(F.col("_eligible"), ledger_id()))
-    status = ledger.select(F.col("id").alias("_lid"), F.col("delivery_status").alias("_ls"))
-    d = d.join(status, "_lid", "left")
+    # Records without a ledger row get keys of their own, which match nothing and spread over all partitions.
+    d = d.withColumn("_key", F.coalesce("_lid", F.concat(F.lit("\0"), "event_id")))
+    d = d.join(ledger.select(F.col("id").alias("_key"), F.col("delivery_status").alias("_ls")), "_key", "left")
     events = F.array(
         F.struct(F.lit(0).alias("step"), F.col("ProcessState").alias("state")),
         F.when(F.col("_eligible"), F.struct(F.lit(1).alias("step"), F.lit("Pending").alias("state"))),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolens.functions.feed import feed_kind
-from cargolens.operators.sizing import broadcast_if_small
 from cargolens.plans import messages as M
 from cargolens.plans import tracking as T
 from cargolens.sources.delimited import FEED_SCHEMA
@@ -147,8 +146,7 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
         event_types, _ = lookups()
         rows = (batch.groupBy("id").agg(F.max_by(F.struct(*[c for c in batch.columns if c != "id"]),
                                                  F.col("_version")).alias("r")).select("id", "r.*"))
-        topic = broadcast_if_small(event_types.select(F.col("event_type").alias("_et"),
-                                                      F.col("full_topic_ref").alias("topic_ref")))
+        topic = event_types.select(F.col("event_type").alias("_et"), F.col("full_topic_ref").alias("topic_ref"))
         pending = (T.ledger_fan_out(rows).withColumn("_et", F.lit("ShipmentAndMilestone"))
                    .join(topic, "_et", "left").drop("_et"))
         attempts = []

@@ -54,9 +54,11 @@ def test_positions_rolling_running(data):
     assert got_m.keys() == want.keys()
     for k, v in want.items():
         assert got_m[k] == pytest.approx(v) if v is not None else got_m[k] is None
+    got = O.rolling_rows(d, ["k"], "b", [F.col("t"), F.col("i")], 3, {"c": F.max("i")}, chunk=7, after=2)
+    assert {r.i: r.c for r in got.collect()} == _plain(data, lambda w: F.max("i").over(w.rowsBetween(-2, 2)), "c")
     for fn, agg in (("sum", F.sum), ("max", F.max), ("count", F.count)):
         got = O.running(d, ["k"], "b", [F.col("t"), F.col("i")], F.col("v"), fn, "r")
-        want = _plain(data, lambda w: agg("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), "r")
+        want = _plain(data, lambda w: F.when(F.col("v").isNotNull(), agg("v").over(w.rowsBetween(Window.unboundedPreceding, 0))), "r")
         assert {r.i: r.r for r in got.collect()} == want, fn
 
 

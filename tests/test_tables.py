@@ -156,10 +156,19 @@ def test_rolling_weighted_matches_brute_force(spark):
 
 @pytest.mark.parametrize("alpha", [0.3, 0.9, 0.05])
 def test_ewm_mean_matches_pandas(spark, alpha):
+    _check_ewm(spark, alpha, lambda i, rnd: rnd.random() < 0.2)
+
+
+@pytest.mark.parametrize("alpha", [0.5, 0.9, 1.0])
+def test_ewm_mean_outlasts_long_null_runs(spark, alpha):
+    _check_ewm(spark, alpha, lambda i, rnd: 12 < i < 1990, rows=2000)
+
+
+def _check_ewm(spark, alpha, is_null, rows=300):
     import pandas as pd
     rnd = random.Random(int(alpha * 100))
-    rows = [("hot" if i % 5 else "cold", i, None if rnd.random() < 0.2 else float(rnd.randint(-20, 20)))
-            for i in range(300)]
+    rows = [("hot" if i % 5 else "cold", i, None if is_null(i, rnd) else float(rnd.randint(-20, 20)))
+            for i in range(rows)]
     df = spark.createDataFrame(rows, "k string, i long, v double").withColumn("b", F.floor(F.col("i") / 13).cast("long"))
     got = {r.i: r.e for r in T.ewm_mean(df, ["k"], "b", [F.col("i")], "v", alpha, "e").collect()}
     pdf = pd.DataFrame(rows, columns=["k", "i", "v"])

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens.plans import change_reports as chg
 from cargolens.plans import custom as cus
 from cargolens.plans import feed_reports as rep
+from cargolens.plans import histories as his
 from cargolens.plans import messages as msg
+from cargolens.plans import order_flow as flo
 from cargolens.plans import parties as par
 from cargolens.plans import publishing as pub
 from cargolens.plans import storage as sto
@@ -530,3 +532,44 @@ def message_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
                            _t(spark, base_dir, "event_types"))
     return out.select("message_id", "topic", "file_path", "page", "message_kind", "id", "file_nbr",
                       "customer_id", "body", "signature")
+
+
+def feed_file_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every arrived feed file with its arrival time and place among files of the same stamp."""
+    return his.feed_file_registry(_t(spark, base_dir, "file_notices"), _t(spark, base_dir, "feed_rows"))
+
+
+def shipment_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each shipment's history as dated versions without gaps."""
+    return his.shipment_versions(_t(spark, base_dir, "feed_rows"))
+
+
+def weekly_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Billing statement per customer, currency and week, with a running total."""
+    return his.weekly_statements(_t(spark, base_dir, "feed_rows"))
+
+
+def invoice_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invoices whose total stands out from the customer's neighbouring ones."""
+    return his.invoice_outliers(_t(spark, base_dir, "feed_rows"))
+
+
+def invoice_weight_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Charge per pound of every invoice, by the shipment's weight at that time."""
+    return his.invoice_weight_rates(_t(spark, base_dir, "feed_rows"))
+
+
+def silent_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes after which an open order went silent for two days."""
+    return flo.silent_orders(_t(spark, base_dir, "milestone_changes"))
+
+
+def shift_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status changes and orders per 12-hour shift, quiet shifts included."""
+    return flo.shift_workload(_t(spark, base_dir, "milestone_changes"))
+
+
+def lane_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deliveries, punctuality and duration per pair of shipper and consignee state."""
+    return flo.lane_performance(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "order_headers"),
+                                _t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))

@@ -494,14 +494,21 @@ def sql_script_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return sto.sql_script_run(spark, _t(spark, base_dir, "feed_rows"))
 
 
+def _addressees(spark: SparkSession, base_dir: str) -> DataFrame:
+    return msg.message_addressees(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
+                                  _t(spark, base_dir, "subscriptions"))
+
+
 def publish_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: FULL and DIFF counts, pages, last page size, first DIFF page and backlog."""
-    return pub.publish_batches(all_messages(spark, base_dir))
+    return pub.publish_batches(_addressees(spark, base_dir))
 
 
 def customer_change_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer, file day and event type: FULL and DIFF counts, shipments and changed fields."""
-    return pub.customer_change_digest(_messages_with_stats(spark, base_dir))
+    return pub.customer_change_digest(msg.message_changes(
+        _t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"), _t(spark, base_dir, "customer_map"),
+        _t(spark, base_dir, "subscriptions")))
 
 
 def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,7 +520,7 @@ def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 def subscriber_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event type and preference: subscribers and the messages they would receive."""
     return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"),
-                                all_messages(spark, base_dir), tracking_deliveries(spark, base_dir))
+                                _addressees(spark, base_dir), tracking_deliveries(spark, base_dir))
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

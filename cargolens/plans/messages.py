@@ -306,6 +306,8 @@ def milestone_messages(feed: DataFrame, x12: DataFrame, customers: DataFrame, su
 
 ALL_KINDS = list(KIND_COLUMNS)
 UNION_COLUMNS = [c for c in VALUE_COLUMNS if any(c in cols for cols in KIND_COLUMNS.values())]
+#: What decides which messages a file has and whom they go to.
+ROUTING_COLUMNS = ["record_type", "id", "file_nbr", "bill_to_nbr", "source_system", "event_date"]
 
 
 def _by_kind(exprs: dict[str, Column]) -> Column:
@@ -316,25 +318,28 @@ def _by_kind(exprs: dict[str, Column]) -> Column:
     return out
 
 
-def all_kind_rows(feed: DataFrame, customers: DataFrame, x12: DataFrame, stage: str = "prod") -> DataFrame:
+def all_kind_rows(feed: DataFrame, customers: DataFrame, x12: DataFrame | None, stage: str = "prod",
+                  columns: list[str] = UNION_COLUMNS) -> DataFrame:
     """Accepted rows of all three kinds from one scan of the feed.
 
     The per-kind rules are conditions on ``_kind``: sources are excluded for
     milestones only, X12 codes attach to milestone rows only, and repeated
     ids collapse for shipments and invoices only (a milestone row keeps its
-    own group by its position).
+    own group by its position). ``columns`` are the value columns to carry,
+    and without ``x12`` no codes are attached.
     """
     kind = feed_kind(F.col("file_path"), stage)
-    rows = (feed.select("file_path", "line_no", *UNION_COLUMNS, kind.alias("_kind"))
+    rows = (feed.select("file_path", "line_no", *columns, kind.alias("_kind"))
             .where(F.col("_kind").isNotNull() & (F.length("bill_to_nbr") > 0)
                    & F.col("record_type").isin("OLD", "NEW")
                    & ~((F.col("_kind") == "shipment-milestone") & F.col("source_system").eqNullSafe("EE")))
-            .fillna("NA", subset=UNION_COLUMNS))
-    rows = rows.join(x12_lookup(x12),
-                     (F.col("_kind") == "shipment-milestone") & (F.col("order_status") == F.col("_x12_status")), "left")
-    rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
-                       F.col("_x12_status").isNotNull().alias("_x12_matched"),
-                       F.col("_x12.x12_cd").alias("x12_cd"), F.col("_x12.x12_event_desc").alias("x12_event_desc"))
+            .fillna("NA", subset=columns))
+    if x12 is not None:
+        coded = (F.col("_kind") == "shipment-milestone") & (F.col("order_status") == F.col("_x12_status"))
+        rows = rows.join(x12_lookup(x12), coded, "left")
+        rows = rows.select(*[c for c in rows.columns if c not in ("_x12", "_x12_status")],
+                           F.col("_x12_status").isNotNull().alias("_x12_matched"),
+                           F.col("_x12.x12_cd").alias("x12_cd"), F.col("_x12.x12_event_desc").alias("x12_event_desc"))
     cust = customer_lookup(customers)
     rows = (rows.join(cust, (F.col("bill_to_nbr") == F.col("_cust_nbr")) & (F.col("source_system") == F.col("_cust_src")),
                       "inner").drop("_cust_nbr", "_cust_src").withColumnRenamed("line_no", "_pos"))
@@ -386,6 +391,50 @@ def all_messages(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs: Da
     return signed.select(*cols)
 
 
+def _subscribed(messages: DataFrame, subs: DataFrame) -> DataFrame:
+    """The messages whose customer subscribes to their kind and has a secret to sign with."""
+    who = subs.where(F.col("event_type").isin(*KIND_EVENT_TYPE.values()) & F.col("shared_secret").isNotNull()).select(
+        "customer_id", F.col("event_type").alias("_type"))
+    typed = messages.withColumn("_type", _by_kind({k: F.lit(v) for k, v in KIND_EVENT_TYPE.items()}))
+    return typed.join(who, ["customer_id", "_type"], "left_semi").drop("_type")
+
+
+def _one_by_one(new_rows: DataFrame, has_diff: Column, changed: Column) -> DataFrame:
+    """A FULL message for each NEW row, and a DIFF for those that have one; nothing is gathered."""
+    def message(kind: str, n: Column) -> Column:
+        return F.struct(F.lit(kind).alias("message_kind"), n.cast("int").alias("_changed"))
+
+    both = F.array_compact(F.array(message("FULL", F.lit(0)), F.when(has_diff, message("DIFF", changed))))
+    return new_rows.select("file_path", "_kind", "file_nbr", "customer_id", F.explode(both).alias("_m")).select(
+        "file_path", "_kind", "file_nbr", "customer_id", "_m.*")
+
+
+def message_addressees(feed: DataFrame, customers: DataFrame, subs: DataFrame, stage: str = "prod") -> DataFrame:
+    """Kind, file, shipment and customer of every message of all three kinds, without its body.
+
+    For counting: only the columns that decide which messages exist are read.
+    """
+    rows = all_kind_rows(feed, customers, None, stage, ROUTING_COLUMNS)
+    part = Window.partitionBy("file_path", "file_nbr")
+    newest = part.orderBy((F.col("record_type") == "NEW").desc(), F.col("_ts").desc_nulls_last(), F.col("_pos").desc())
+    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "record_type",
+                       F.bool_or(F.col("record_type") == "OLD").over(part).alias("_has_old"),
+                       (F.row_number().over(newest) == 1).alias("_last")).where("record_type = 'NEW'")
+    return _subscribed(_one_by_one(rows, F.col("_last") & F.col("_has_old"), F.lit(None)).drop("_changed"), subs)
+
+
+def message_changes(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs: DataFrame,
+                    stage: str = "prod") -> DataFrame:
+    """As :func:`message_addressees`, with ``_changed``: how many changed fields each DIFF lists."""
+    rows = annotate_steps(all_kind_rows(feed, customers, x12, stage), "all")
+    own = F.size("entries")
+    changed = F.when(F.col("_kind") == "shipment-milestone",
+                     F.sum(own).over(Window.partitionBy("file_path", "file_nbr"))).otherwise(own)
+    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id",
+                       (F.col("_last") & F.col("_old").isNotNull()).alias("_diff"), changed.alias("_listed"))
+    return _subscribed(_one_by_one(rows, F.col("_diff"), F.col("_listed")), subs)
+
+
 def milestone_diff_cells(feed: DataFrame, x12: DataFrame, customers: DataFrame, stage: str = "prod") -> DataFrame:
     """Which fields changed at each NEW milestone step, and for which customer.
 

@@ -3,11 +3,16 @@
 Every function takes ``(spark, base_dir)``; the folder holds one Parquet
 table per name (``<base_dir>/<name>.parquet``). The functions only wire the
 tables into the DataFrame functions of :mod:`cargolens.plans` and friends.
+Jobs that also store tables take ``output``, the folder to write them to;
+without it they go to a new folder in the session's shared storage.
 """
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.plans import change_reports as chg
 from cargolens.plans import custom as cus
@@ -20,8 +25,9 @@ from cargolens.plans import publishing as pub
 from cargolens.plans import storage as sto
 from cargolens.plans import subscriptions as sub
 from cargolens.plans import tracking as trk
-from cargolens.session import ensure_utc
-from cargolens.tables import read_table
+from cargolens.session import ensure_utc, scratch_dir
+from cargolens.sources.delimited import write_diff_file
+from cargolens.tables import read_table, write_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -69,9 +75,17 @@ def _ledger(spark: SparkSession, base_dir: str) -> DataFrame:
                                _t(spark, base_dir, "entitlements"))
 
 
-def tracking_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pending or Error ledger rows, one per ledger id, for eligible status changes."""
-    return _ledger(spark, base_dir)
+def tracking_events(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Pending or Error ledger rows, one per ledger id, for eligible status changes.
+
+    Stores the ``ledger`` and, with one row per reason, its ``errors``.
+    """
+    output = output or scratch_dir(spark, "tracking")
+    now = F.current_timestamp()
+    trk.write_ledger(_ledger(spark, base_dir), f"{output}/ledger", now, F.unix_micros(now))
+    ledger = trk.read_ledger(spark, f"{output}/ledger").select(trk.LEDGER_COLUMNS)
+    trk.error_rows(ledger).write.mode("append").parquet(f"{output}/errors")
+    return ledger
 
 
 def tracking_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,9 +94,10 @@ def tracking_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
                                                _t(spark, base_dir, "subscriptions"))
 
 
-def process_state_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final processing state of every change record, served from the state log."""
-    return trk.process_state_log(_t(spark, base_dir, "milestone_changes"), _ledger(spark, base_dir))
+def process_state_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Final processing state of every change record, served from the stored ``states`` log."""
+    log = trk.state_changes(_t(spark, base_dir, "milestone_changes"), _ledger(spark, base_dir))
+    return trk.latest_states(write_table(log, output or scratch_dir(spark, "states"), "states"))
 
 
 def tracking_error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,24 +107,36 @@ def tracking_error_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- subscriptions
 
-def subscription_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every subscribe request, applied in arrival order."""
-    out, _ = sub.apply_subscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
-                                          _t(spark, base_dir, "subscriptions"), _t(spark, base_dir, "event_types"))
+def subscription_requests(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Outcome of every subscribe request, applied in arrival order.
+
+    Stores the new ``subscriptions`` table; it holds the customers' secrets as the old one does.
+    """
+    out, table = sub.apply_subscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
+                                              _t(spark, base_dir, "subscriptions"), _t(spark, base_dir, "event_types"))
+    write_table(table, output or scratch_dir(spark, "subscriptions"), "subscriptions")
     return out
 
 
-def unsubscribe_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every unsubscribe request, applied in arrival order."""
-    out, _ = sub.apply_unsubscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
-                                            _t(spark, base_dir, "subscriptions"))
+def unsubscribe_requests(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Outcome of every unsubscribe request, applied in arrival order.
+
+    Stores the new ``subscriptions`` table; it holds the customers' secrets as the old one does.
+    """
+    out, table = sub.apply_unsubscribe_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
+                                                _t(spark, base_dir, "subscriptions"))
+    write_table(table, output or scratch_dir(spark, "subscriptions"), "subscriptions")
     return out
 
 
-def register_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of every new-event-type request (admins only)."""
-    out, _ = sub.apply_event_type_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
-                                           _t(spark, base_dir, "event_types"))
+def register_event_types(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Outcome of every new-event-type request (admins only).
+
+    Stores the new ``event_types`` table.
+    """
+    out, table = sub.apply_event_type_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"),
+                                               _t(spark, base_dir, "event_types"))
+    write_table(table, output or scratch_dir(spark, "event_types"), "event_types")
     return out
 
 
@@ -273,9 +300,15 @@ def feed_long_form(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.feed_long_form(_t(spark, base_dir, "feed_rows"))
 
 
-def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """OLD/NEW rows of shipments whose previous and current snapshots differ."""
-    return rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows"))
+def snapshot_diff(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """OLD/NEW rows of shipments whose previous and current snapshots differ.
+
+    Stores them as table ``snapshot_diff`` and as a headed delimited feed of this run.
+    """
+    output = output or scratch_dir(spark, "snapshot-diff")
+    rows = write_table(rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows")), output, "snapshot_diff")
+    write_diff_file(rows, output, "prod", "shipment-info", datetime.now(UTC).strftime("%Y%m%d%H%M%S"))
+    return rows
 
 
 def filled_new_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,9 +366,13 @@ def ewm_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.ewm_daily_volume(_t(spark, base_dir, "feed_rows"))
 
 
-def sorted_feed_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feed rows in shipment, then newest-event-first order, with their global position."""
-    return rep.sorted_feed_rows(_t(spark, base_dir, "feed_rows"))
+def sorted_feed_rows(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Feed rows in shipment, then newest-event-first order, with their global position.
+
+    Stores them in that order: file by file, and within each file.
+    """
+    rows = rep.sorted_feed_rows(_t(spark, base_dir, "feed_rows"))
+    return write_table(rows.orderBy("position"), output or scratch_dir(spark, "sorted-feed"), "sorted_feed_rows")
 
 
 def change_image_flatten(spark: SparkSession, base_dir: str) -> DataFrame:

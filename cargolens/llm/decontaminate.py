@@ -1,15 +1,19 @@
 """Benchmark items that documents repeat, also with other numbers, names or units.
 
-Both sides are turned into templates: numbers, names and units become typed
-placeholders. Windows of template words are hashed and joined. The values
-behind the placeholders, the slots, then tell a new version of a question
-from a chance match: within one passage, equal values of the item must stand
-for equal values in the document.
+Both sides are cut into windows of words, which are hashed and joined. Plain
+windows hold the words as they are, in lower case, and find copies in any
+case. In template windows, numbers, names and units are typed placeholders.
+The values behind the placeholders, the slots, then tell a new version of a
+question from a chance match: within one passage, equal values of the item
+must stand for equal values in the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cargolens.llm.arrow import slices
 from cargolens.llm.bits import bit_filter, maybe_in
-from cargolens.llm.shingles import windows
+from cargolens.llm.shingles import mix
 
 WINDOW = 8
 #: Items of fewer words are too unspecific to be looked for.
@@ -33,114 +37,221 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
     dollars euro euros v w kw j kj n pa hz""".split())
 _EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…¿¡*_`|~-–—"
 _NUMBER, _UNIT, _CAPITAL, _ENDS = 1, 2, 4, 8
-_PLACEHOLDERS = {"number": 1, "unit": 2, "name": 3}
+_FLAGS = 63
+_PLACEHOLDERS = np.array([0] + [xxhash.xxh3_64_intdigest(kind, 1) for kind in ("number", "unit", "name")], np.uint64)
+_AS_NUMBER, _AS_UNIT, _AS_NAME = 1, 2, 3
+_DIGIT = re.compile(r"\d")
+_BASE = 0xA0761D6478BD642B
+
+
+def _core(word: str) -> str:
+    return word.strip(_EDGES).casefold()
 
 
 class _Codes(dict):
-    """The code of each word seen: a hash, with what the word may be in the lowest four bits; 0 for bare punctuation."""
+    """The code of each word seen: a hash, with what the word may be in the lowest six bits; 0 for bare punctuation."""
 
     def __missing__(self, word: str) -> int:
-        core = word.strip(_EDGES).lower()
-        if not core:
+        bare = word.strip(_EDGES)
+        if not bare:
             return 0
-        kind = ((_NUMBER if core in NUMBER_WORDS or any(c.isdecimal() for c in core) else 0)
-                | (_UNIT if core in UNITS else 0) | (_CAPITAL if word.strip(_EDGES)[0].isupper() else 0)
-                | (_ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":") else 0))
+        core = bare.casefold()
+        kind = (_NUMBER if core in NUMBER_WORDS or not core.isalpha() and _DIGIT.search(core) else 0) | (_UNIT if core in UNITS else 0)
+        if bare[0].isupper():
+            kind |= _CAPITAL
+        if word[-1] in _EDGES:
+            kind |= _ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":") else 0
         if len(self) > 400_000:
             self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(core) & ~15 | kind
+        code = xxhash.xxh3_64_intdigest(core) & ~_FLAGS | kind
+        if len(word) <= 64:
+            self[word] = code
         return code
 
 
 _codes = _Codes()
 
 
-def template(text: str | None) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """The template words of a text as codes, its words, and each template word's place among them.
+def _coded(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
+
+
+class _Runs:
+    """Hashes of any runs of codes, as differences of running sums: polynomials modulo 2^64."""
+
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * self.powers(_BASE, len(codes)), dtype=np.uint64)])
+        self.back = self.powers(pow(_BASE, -1, 1 << 64), len(codes) + 1)
+
+    @staticmethod
+    def powers(base: int, n: int) -> np.ndarray:
+        out = np.full(n, base, np.uint64)
+        out[:1] = 1
+        return np.multiply.accumulate(out)
+
+    def between(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (self.sums[stop] - self.sums[start]) * self.back[start]
+
+
+@dataclass
+class Windows:
+    """Windows by hash: first word, token at which they begin, and the words between which their slots lie."""
+
+    hashes: np.ndarray
+    start: np.ndarray
+    token: np.ndarray
+    slots: np.ndarray
+    stop: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Windows:
+        return Windows(*(column[kept] for column in vars(self).values()))
+
+
+class Words:
+    """The words of some texts, laid end to end, and the tokens that templates make of them.
 
     A number holds a digit or is a number word; a unit follows a number; a
-    name has a capital letter and doesn't begin a sentence.
+    name has a capital letter and doesn't begin a sentence. Each of them is
+    a token with a placeholder, and so is every other word, without one.
     """
-    words = (text or "").split()
-    codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
-    at = np.flatnonzero(codes)
-    codes = codes[at]
-    has = lambda kind: (codes & np.uint64(kind)) > 0
-    after = lambda flags: np.concatenate([[False], flags[:-1]]) if len(flags) else flags
-    number, begins = has(_NUMBER), after(has(_ENDS))
-    begins[:1] = True
-    out = codes & ~np.uint64(15)
-    out[has(_CAPITAL) & ~begins] = _PLACEHOLDERS["name"]
-    out[number] = _PLACEHOLDERS["number"]
-    out[has(_UNIT) & after(number)] = _PLACEHOLDERS["unit"]
-    return out, words, at
-
-
-def _template_windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the windows in which half the words or more are no placeholders."""
-    if len(codes) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    slots = np.concatenate([[0], np.cumsum(codes <= np.uint64(3))])
-    at = np.flatnonzero(2 * (slots[size:] - slots[:-size]) <= size)
-    return at, windows(codes, size)[at]
-
-
-def _window_rows(df: DataFrame, key: str, text: str, sizes: list[int] | None, known: np.ndarray | None) -> DataFrame:
-    """(key, window, place, size, total, slots) for windows of all ``sizes`` that ``known`` may hold.
-
-    Without ``sizes``, each text has one size: WINDOW, or all its words if fewer.
+
+    def __init__(self, texts: list[str | None]):
+        split = [(x or "").split() for x in texts]
+        words = list(chain.from_iterable(split))
+        text = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
+        codes = _coded(words)
+        at = np.flatnonzero(codes)
+        codes, self.text, self.words, self.at = codes[at], text[at], words, at
+
+        def has(flag: int) -> np.ndarray:
+            return (codes & np.uint64(flag)) > 0
+
+        def after(flags: np.ndarray) -> np.ndarray:
+            return np.concatenate([[False], flags[:-1]])[:len(flags)]
+
+        opens = np.diff(self.text, prepend=-1) > 0
+        number = has(_NUMBER)
+        self.kinds = np.where(has(_CAPITAL) & ~opens & ~after(has(_ENDS)), _AS_NAME, 0)
+        self.kinds[number] = _AS_NUMBER
+        self.kinds[has(_UNIT) & after(number) & ~opens] = _AS_UNIT
+        self.codes = codes & np.uint64(~_FLAGS & (1 << 64) - 1)
+        begins = np.ones(len(codes), bool)
+        self.token = np.cumsum(begins) - 1
+        self.first = np.append(np.flatnonzero(begins), len(codes))
+        held = self.kinds[self.first[:-1]]
+        self.placeholders = np.concatenate([[0], np.cumsum(held > 0)])
+        self._plain = _Runs(self.codes)
+        self._template = _Runs(np.where(held > 0, _PLACEHOLDERS[held], self.codes[self.first[:-1]]))
+
+    def plain(self, size: int) -> Windows:
+        """Windows of words as they are."""
+        start = np.arange(max(len(self.codes) - size + 1, 0))
+        start = start[self.text[start] == self.text[start + size - 1]]
+        stop = start + size
+        return Windows(mix(self._plain.between(start, stop)), start, self.token[start], stop, stop)
+
+    def template(self, size: int) -> Windows:
+        """Windows of tokens in which half or more are no placeholders."""
+        token = np.arange(max(len(self.first) - size, 0))
+        start, stop = self.first[token], self.first[token + size]
+        kept = self._specific(start, stop, self.placeholders[token + size] - self.placeholders[token], size)
+        return Windows(mix(self._template.between(token, token + size)), start, token, start, stop).where(kept)
+
+    def _specific(self, start: np.ndarray, stop: np.ndarray, placeholders: np.ndarray, size: int) -> np.ndarray:
+        return (self.text[start] == self.text[stop - 1]) & (stop - start >= LEAST_WORDS) & (2 * placeholders <= size) & (size > 2)
+
+    def values(self, start: int, stop: int) -> list[str]:
+        """What stands for the placeholders between two words."""
+        out = []
+        while start < stop:
+            end = int(self.first[self.token[start] + 1])
+            if self.kinds[start]:
+                out.append(" ".join(_core(self.words[i]) for i in self.at[start:end]))
+            start = end
+        return out
+
+
+def _item_rows(texts: list[str | None]) -> Iterator[tuple]:
+    """(text, window, token, slots, size, place, open, total, total_open) for all windows of each text.
+
+    A text's windows have WINDOW words or tokens, or all if there are fewer.
+    A place is open if a template window begins there.
     """
+    for i, text in enumerate(texts):
+        words = Words([text])
+        if len(words.codes) < LEAST_WORDS:
+            continue
+        sizes = min(WINDOW, len(words.codes)), min(WINDOW, len(words.first) - 1)
+        plain, template = words.plain(sizes[0]), words.template(sizes[1])
+        is_open = set(template.start.tolist())
+        for found, size in zip((plain, template), sizes, strict=True):
+            for window, start, token, *slots in zip(found.hashes.view(np.int64).tolist(), *(
+                    x.tolist() for x in (found.start, found.token, found.slots, found.stop)), strict=True):
+                values = words.values(*slots)
+                if found is plain or values:  # without slots, it is a plain window
+                    yield i, window, token, values, size, start, start in is_open, len(plain.start), len(is_open)
+
+
+def _document_rows(texts: list[str | None], plain: list[int], template: list[int], known: np.ndarray) -> Iterator[tuple]:
+    """(text, window, token, slots) for the windows of these sizes that ``known`` may hold."""
+    words = Words(texts)
+    for found in chain(map(words.plain, plain), map(words.template, template)):
+        found = found.where(maybe_in(known, found.hashes))
+        for window, start, token, *slots in zip(found.hashes.view(np.int64).tolist(), *(
+                x.tolist() for x in (found.start, found.token, found.slots, found.stop)), strict=True):
+            yield int(words.text[start]), window, token, words.values(*slots)
+
+
+def _rows(df: DataFrame, key: str, text: str, make: Callable[[list], Iterator[tuple]], columns: str) -> DataFrame:
+    """The rows that ``make`` gives for the texts, with the text's key in place of its number."""
+    kind = "string" if df.schema[key].dataType.simpleString() == "string" else "long"
+    arrow = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "array<string>": pa.list_(pa.string())}
+    fields = [f.split() for f in f"key {kind}, window long, token long, slots array<string>{columns}".split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            rows = []
-            for k, x in zip(part.column(key).to_pylist(), part.column(text).to_pylist(), strict=True):
-                codes, words, at = template(x)
-                for size in sizes or [min(WINDOW, max(len(codes), LEAST_WORDS))]:
-                    places, hashes = _template_windows(codes, size)
-                    total = len(places)
-                    if known is not None:
-                        kept = maybe_in(known, hashes)
-                        places, hashes = places[kept], hashes[kept]
-                    for place, window in zip(places.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                        slots = np.flatnonzero(codes[place:place + size] <= np.uint64(3)) + place
-                        rows.append((k, window, place, size, total, [words[at[i]].strip(_EDGES).lower() for i in slots]))
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["key", "window", "place", "size", "total", "slots"])
-
-    kind = df.schema[key].dataType.simpleString()
-    types = [pa.string() if kind == "string" else pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(),
-             pa.list_(pa.string())]
-    long_or_string = "string" if kind == "string" else "long"
-    return df.select(F.col(key).cast(long_or_string).alias(key), text).mapInArrow(
-        run, f"key {long_or_string}, window long, place long, size long, total long, slots array<string>")
+            keys = part.column(key).to_pylist()
+            rows = [(keys[i], *rest) for i, *rest in make(part.column(text).to_pylist())]
+            values = list(zip(*rows, strict=True)) or [[]] * len(fields)
+            yield pa.RecordBatch.from_arrays([pa.array(v, arrow[t]) for v, (_, t) in zip(values, fields, strict=True)],
+                                             [name for name, _ in fields])
+
+    return df.where(F.col(key).isNotNull()).select(F.col(key).cast(kind).alias(key), text).mapInArrow(
+        run, ", ".join(map(" ".join, fields)))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, key: str = "doc_id",
                item: str = "item_id", text: str = "text") -> DataFrame:
     """Documents that repeat a benchmark item: (doc_id, item_id, share, changed), one row for each such pair.
 
-    ``share`` is the part of the item's template windows that the document
-    has, at least the wanted one; ``changed`` tells whether any of them has
+    ``share`` is the part of the item's windows that the document has, at
+    least the wanted one: of all windows, or of those that may have other
+    values, whichever is more. ``changed`` tells whether any of them has
     other numbers, names or units. A passage in which one value of the item
-    stands for two different ones doesn't count. Null texts and items of
+    stands for two different ones doesn't count. Items made mostly of numbers
+    and names are found with their own values only. Null texts and items of
     fewer than LEAST_WORDS words match nothing. Repeated documents or items
     are reported once for each pair of ids; rows with a null id are left out.
     """
-    items = _window_rows(benchmark.where(F.col(item).isNotNull()), item, text, None, None)
-    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most WINDOW numbers
+    items = _rows(benchmark, item, text, _item_rows, ", size long, place long, open boolean, total long, total_open long")
+    sizes = items.select("size", (F.size("slots") > 0).alias("template")).distinct().collect()  # at most WINDOW of each
+    plain, template = (sorted(r["size"] for r in sizes if r["template"] is t) for t in (False, True))
     known = bit_filter(items, F.col("window"))
-    found = _window_rows(documents.where(F.col(key).isNotNull()), key, text, sizes or [WINDOW], known)
-    pairs = found.alias("d").join(items.alias("i"), ["window", "size"]).select(
-        F.col("d.key").alias(key), F.col("i.key").alias(item), F.col("i.place").alias("place"), F.col("i.total").alias("total"),
-        (F.col("d.place") - F.col("i.place")).alias("start"), F.arrays_zip(F.col("i.slots").alias("was"), F.col("d.slots").alias("now")).alias("slots"))
+    found = _rows(documents, key, text, lambda texts: _document_rows(texts, plain, template, known), "")
+    pairs = found.alias("d").join(items.alias("i"), "window").select(
+        F.col("d.key").alias(key), F.col("i.key").alias(item), "place", "open", "total", "total_open",
+        (F.col("d.token") - F.col("i.token")).alias("start"), F.arrays_zip(F.col("i.slots").alias("was"), F.col("d.slots").alias("now")).alias("slots"))
     passages = pairs.groupBy(key, item, "start").agg(
-        F.collect_set("place").alias("places"), F.max("total").alias("total"),
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("open"), F.col("place"))).alias("open"),
+        F.max("total").alias("total"), F.max("total_open").alias("total_open"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     steady = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["was"])))
+
+    def part(places: str, total: str):
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places)))) / F.nullif(F.max(total), F.lit(0))
+
     return (passages.where(steady).groupBy(key, item).agg(
-        (F.size(F.array_distinct(F.flatten(F.collect_set("places")))) / F.max("total")).alias("share"),
+        F.greatest(part("places", "total"), part("open", "total_open")).alias("share"),
         F.max(F.exists("slots", lambda s: s["was"] != s["now"])).alias("changed"))
         .where(F.col("share") >= share))
 

@@ -178,10 +178,11 @@ def test_changed_questions_are_found(spark):
     changed = item.replace("Boston", "Lyon").replace("9", "4").replace("60 miles", "75 km").replace("Anna", "Paul")
     mixed = item.replace("her 9", "her 5")  # one value of the item stands for two
     texts = [f"Well, first some talk. {item} And more.", f"Before that. {changed} After.", f"Now then. {mixed} So.", None, "",
-             "The harbour was quiet and the cranes stood still for many hours that day.", item.lower()]
+             "The harbour was quiet and the cranes stood still for many hours that day.", item.lower(), f"Some talk. {item.upper()}"]
     items = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(documents(spark, texts), items, 0.3).collect()}
     assert got[0, 1] is False and got[1, 1] is True and (2, 1) not in got and not {3, 4, 5} & {d for d, _ in got}
+    assert got[6, 1] is False and got[7, 1] is False
     kept = decontaminate.without_leaks(documents(spark, texts), items, share=0.3)
     assert {3, 4, 5} <= {r.doc_id for r in kept.collect()}
 

@@ -35,8 +35,11 @@ UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g
     ounces pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours
     day days week weeks month months year years mph km/h m/s °c °f k degree degrees percent % $ € £ cent cents dollar
     dollars euro euros v w kw j kj n pa hz""".split())
-_EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…¿¡*_`|~-–—"
-_NUMBER, _UNIT, _CAPITAL, _ENDS = 1, 2, 4, 8
+_EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…¿¡*_`|~-–—。、，？！：；「」『』（）《》【】"
+#: Characters of scripts that put no spaces between words: each counts as a word.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_PARTS = re.compile(f"[{_UNSPACED}]|[^{_UNSPACED}]+")
+_NUMBER, _UNIT, _CAPITAL, _ENDS, _JOINED = 1, 2, 4, 8, 16
 _FLAGS = 63
 _PLACEHOLDERS = np.array([0] + [xxhash.xxh3_64_intdigest(kind, 1) for kind in ("number", "unit", "name")], np.uint64)
 _AS_NUMBER, _AS_UNIT, _AS_NAME = 1, 2, 3
@@ -48,6 +51,11 @@ def _core(word: str) -> str:
     return word.strip(_EDGES).casefold()
 
 
+def _parts(word: str) -> list[str]:
+    """The words in a run without white space: characters of unspaced scripts, and what stands between them."""
+    return _PARTS.findall(word)
+
+
 class _Codes(dict):
     """The code of each word seen: a hash, with what the word may be in the lowest six bits; 0 for bare punctuation."""
 
@@ -60,7 +68,9 @@ class _Codes(dict):
         if bare[0].isupper():
             kind |= _CAPITAL
         if word[-1] in _EDGES:
-            kind |= _ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":") else 0
+            kind |= _ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":", "。", "？", "！", "：") else 0
+        if max(core) >= _UNSPACED[0] and len(_parts(word)) > 1:
+            kind |= _JOINED
         if len(self) > 400_000:
             self.clear()
         code = xxhash.xxh3_64_intdigest(core) & ~_FLAGS | kind
@@ -120,6 +130,17 @@ class Words:
         words = list(chain.from_iterable(split))
         text = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
         codes = _coded(words)
+        joined = np.flatnonzero(codes & np.uint64(_JOINED))
+        if len(joined):
+            sizes, apart, done = np.ones(len(words), np.int64), [], 0
+            for i in joined.tolist():
+                parts = _parts(words[i])
+                apart += words[done:i]
+                apart += parts
+                sizes[i], done = len(parts), i + 1
+            words = apart + words[done:]
+            text, codes, new = (np.repeat(x, sizes) for x in (text, codes, sizes > 1))
+            codes[new] = _coded([words[i] for i in np.flatnonzero(new).tolist()])
         at = np.flatnonzero(codes)
         codes, self.text, self.words, self.at = codes[at], text[at], words, at
 
@@ -230,8 +251,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5, k
     other numbers, names or units. A passage in which one value of the item
     stands for two different ones doesn't count. Items made mostly of numbers
     and names are found with their own values only. Null texts and items of
-    fewer than LEAST_WORDS words match nothing. Repeated documents or items
-    are reported once for each pair of ids; rows with a null id are left out.
+    fewer than LEAST_WORDS words match nothing. In scripts without spaces,
+    each character is a word. Repeated documents or items are reported once
+    for each pair of ids; rows with a null id are left out.
     """
     items = _rows(benchmark, item, text, _item_rows, ", size long, place long, open boolean, total long, total_open long")
     sizes = items.select("size", (F.size("slots") > 0).alias("template")).distinct().collect()  # at most WINDOW of each

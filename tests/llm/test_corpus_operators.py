@@ -187,6 +187,17 @@ def test_changed_questions_are_found(spark):
     assert {3, 4, 5} <= {r.doc_id for r in kept.collect()}
 
 
+def leaks(spark, items, texts):
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in decontaminate.find_leaks(documents(spark, texts), rows).collect()}
+
+
+def test_items_of_numbers_and_unspaced_scripts_are_found(spark):
+    items = ["Simplify: 12 + 7 - 3 + 8 - 2 + 41 = ?", "Order these: 0.7, 0.07, 1.7, 7.1, 0.77, 7.7", "小明有十二个苹果，他吃了三个，还剩几个？"]
+    texts = [f"Some talk. {x} And more." for x in items[:2]] + [f"我们先谈谈。{items[2]}然后继续。", "Simplify: 13 + 6 - 4 + 9 - 1 + 40 = ?"]
+    assert leaks(spark, items, texts) == {(0, 0): False, (1, 1): False, (2, 2): False}
+
+
 # ------------------------------------------------------------------ quality
 
 def test_quality_on_held_out_documents(spark):

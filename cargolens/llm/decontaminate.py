@@ -178,6 +178,20 @@ class Words:
         kept = self._specific(start, stop, self.placeholders[token + size] - self.placeholders[token], size)
         return Windows(mix(self._template.between(token, token + size)), start, token, start, stop).where(kept)
 
+    def template_after_name(self, size: int) -> Windows:
+        """Template windows that begin with a name taken as a plain word: it may begin a sentence without a mark before it."""
+        start = np.flatnonzero(self.kinds == _AS_NAME)
+        follows = self.token[start] + 1
+        more = (self.first[follows] > start + 1).astype(np.int64)  # the rest of a longer name is a token
+        end = follows + size - 1 - more
+        inside = end < len(self.first)
+        start, follows, more, end = start[inside], follows[inside], more[inside], end[inside]
+        base, rest = np.uint64(_BASE), self._template.between(follows, end)
+        rest = np.where(more > 0, _PLACEHOLDERS[_AS_NAME] + base * rest, rest)
+        stop = self.first[end]
+        kept = self._specific(start, stop, self.placeholders[end] - self.placeholders[follows] + more, size)
+        return Windows(mix(self.codes[start] + base * rest), start, follows - 1 - more, start + 1, stop).where(kept)
+
     def _specific(self, start: np.ndarray, stop: np.ndarray, placeholders: np.ndarray, size: int) -> np.ndarray:
         return (self.text[start] == self.text[stop - 1]) & (stop - start >= LEAST_WORDS) & (2 * placeholders <= size) & (size > 2)
 
@@ -216,7 +230,7 @@ def _item_rows(texts: list[str | None]) -> Iterator[tuple]:
 def _document_rows(texts: list[str | None], plain: list[int], template: list[int], known: np.ndarray) -> Iterator[tuple]:
     """(text, window, token, slots) for the windows of these sizes that ``known`` may hold."""
     words = Words(texts)
-    for found in chain(map(words.plain, plain), map(words.template, template)):
+    for found in chain(map(words.plain, plain), map(words.template, template), map(words.template_after_name, template)):
         found = found.where(maybe_in(known, found.hashes))
         for window, start, token, *slots in zip(found.hashes.view(np.int64).tolist(), *(
                 x.tolist() for x in (found.start, found.token, found.slots, found.stop)), strict=True):

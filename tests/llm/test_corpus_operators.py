@@ -198,6 +198,12 @@ def test_items_of_numbers_and_unspaced_scripts_are_found(spark):
     assert leaks(spark, items, texts) == {(0, 0): False, (1, 1): False, (2, 2): False}
 
 
+def test_short_questions_are_found_after_a_heading(spark):
+    texts = ["Talk. What is the capital of Peru?", "Question 5 What is the capital of Peru?", "About Capitals\nWhat is the capital of Chile?",
+             "Question 5 Where is the capital of Peru?"]
+    assert leaks(spark, ["What is the capital of Peru?"], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
+
+
 # ------------------------------------------------------------------ quality
 
 def test_quality_on_held_out_documents(spark):

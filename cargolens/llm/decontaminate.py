@@ -39,7 +39,8 @@ _EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…¿¡*_`|~-–—。、，？！
 #: Characters of scripts that put no spaces between words: each counts as a word.
 _UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _PARTS = re.compile(f"[{_UNSPACED}]|[^{_UNSPACED}]+")
-_NUMBER, _UNIT, _CAPITAL, _ENDS, _JOINED = 1, 2, 4, 8, 16
+_MEASURE = re.compile(r"(\D*\d(?:[\d.,/:]*\d)?)(\D+)")
+_NUMBER, _UNIT, _CAPITAL, _ENDS, _JOINED, _STOPS = 1, 2, 4, 8, 16, 32
 _FLAGS = 63
 _PLACEHOLDERS = np.array([0] + [xxhash.xxh3_64_intdigest(kind, 1) for kind in ("number", "unit", "name")], np.uint64)
 _AS_NUMBER, _AS_UNIT, _AS_NAME = 1, 2, 3
@@ -52,8 +53,12 @@ def _core(word: str) -> str:
 
 
 def _parts(word: str) -> list[str]:
-    """The words in a run without white space: characters of unspaced scripts, and what stands between them."""
-    return _PARTS.findall(word)
+    """The words in a run without white space: characters of unspaced scripts, numbers, and the units behind them."""
+    out = []
+    for part in _PARTS.findall(word):
+        measure = _MEASURE.fullmatch(part)
+        out += measure.groups() if measure and _core(measure[2]) in UNITS else [part]
+    return out
 
 
 class _Codes(dict):
@@ -68,8 +73,8 @@ class _Codes(dict):
         if bare[0].isupper():
             kind |= _CAPITAL
         if word[-1] in _EDGES:
-            kind |= _ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":", "。", "？", "！", "：") else 0
-        if max(core) >= _UNSPACED[0] and len(_parts(word)) > 1:
+            kind |= _STOPS | (_ENDS if word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":", "。", "？", "！", "：") else 0)
+        if (kind & _NUMBER or max(core) >= _UNSPACED[0]) and len(_parts(word)) > 1:
             kind |= _JOINED
         if len(self) > 400_000:
             self.clear()
@@ -122,7 +127,8 @@ class Words:
 
     A number holds a digit or is a number word; a unit follows a number; a
     name has a capital letter and doesn't begin a sentence. Each of them is
-    a token with a placeholder, and so is every other word, without one.
+    a token with a placeholder; neighbouring names are one token, and so are
+    neighbouring numbers. Every other word is a token of its own.
     """
 
     def __init__(self, texts: list[str | None]):
@@ -156,7 +162,8 @@ class Words:
         self.kinds[number] = _AS_NUMBER
         self.kinds[has(_UNIT) & after(number) & ~opens] = _AS_UNIT
         self.codes = codes & np.uint64(~_FLAGS & (1 << 64) - 1)
-        begins = np.ones(len(codes), bool)
+        same = (self.kinds == np.concatenate([[0], self.kinds[:-1]])[:len(at)]) & np.isin(self.kinds, (_AS_NUMBER, _AS_NAME))
+        begins = ~same | opens | after(has(_STOPS)) | (np.diff(at, prepend=-1) > 1)
         self.token = np.cumsum(begins) - 1
         self.first = np.append(np.flatnonzero(begins), len(codes))
         held = self.kinds[self.first[:-1]]

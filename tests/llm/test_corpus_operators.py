@@ -204,6 +204,14 @@ def test_short_questions_are_found_after_a_heading(spark):
     assert leaks(spark, ["What is the capital of Peru?"], texts) == {(0, 0): False, (1, 0): False, (2, 0): True}
 
 
+def test_new_values_may_have_another_length(spark):
+    item = "A train leaves Boston at 9 and drives 60 miles to reach Salem before Anna eats her 9 apples there."
+    longer = item.replace("Boston", "New York").replace("Salem", "San Jose").replace("Anna", "Mary Ann")
+    texts = [longer, longer.replace("9", "twenty five").replace("60 miles", "75km"), longer.replace("her 9", "her 5")]
+    assert leaks(spark, [item, "Who was Barack Obama?"], [*texts, "Who was Ada King Lovelace?", "who was Ada"]) == {
+        (0, 0): True, (1, 0): True, (3, 1): True}
+
+
 # ------------------------------------------------------------------ quality
 
 def test_quality_on_held_out_documents(spark):

@@ -39,7 +39,7 @@ RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 32),
     Rule("pem", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     Rule("signed", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("login", r"://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("login", r"://[^\s/:@]+:[^\s/:@]+@", version=2),
 )
 CERTAIN = ("assign", "access", "hex")
 

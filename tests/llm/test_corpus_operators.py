@@ -277,5 +277,15 @@ def test_secrets_are_scanned_once(spark, tmp_path):
     assert {r[0]: r[1] for r in found.collect()} == {0: "access:2:22", 1: "access:2:22", 2: "", 3: "assign:0:17,hex:19:51", 4: "", 5: ""}
 
 
+def test_long_logins_in_urls_are_found(spark, tmp_path):
+    user, token = "deploy" * 20, "github_pat_" + "Ab3_" * 20 + "xy"  # made up for the test
+    texts = [f"https://deploy:{token}@example.com/a/b.git", f"https://{user}:short@example.com", "https://example.com:80/a@b"]
+    ledger = f"{tmp_path}/ledger"
+    secret_scan.open_ledger(spark, ledger)
+    secret_scan.update_ledger(documents(spark, texts), ledger)
+    found = secret_scan.path_findings(documents(spark, texts), ledger).select("doc_id", secret_scan.joined(F.col("findings")))
+    assert {r[0]: r[1] for r in found.collect()} == {0: f"login:5:{16 + len(token)}", 1: f"login:5:{15 + len(user)}", 2: ""}
+
+
 def test_digest_is_stable():
     assert warc.sha1_base32(b"") == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ" and hashlib.sha1(b"").hexdigest().startswith("da39")

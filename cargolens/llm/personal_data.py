@@ -68,8 +68,8 @@ def certain_spans(text: str) -> list[Span]:
 # ------------------------------------------------------------------ the random field
 
 LABELS = ("text", *KINDS)
-#: No span has more tokens than this.
-LONGEST = 16
+#: No span has more tokens than this; written-out addresses take four for each further part.
+LONGEST, LONGEST_WRITTEN = 16, 32
 #: A span has a written-out "at", or no letters and this many digits.
 LEAST_DIGITS, MOST_DIGITS = 7, 19
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
@@ -109,13 +109,13 @@ class SpanField:
     def lattice(self, text: str) -> tuple[list[tuple[int, int]], list[tuple[int, int, tuple[str, ...]]]]:
         """The tokens of a stretch, and its candidate spans as first token, token after the last, features."""
         tokens = [m.span() for m in _TOKEN.finditer(text)]
-        spans = []
+        spans, longest = [], LONGEST_WRITTEN if _AT.search(text) else LONGEST
         for i, (start, _) in enumerate(tokens):
             if not (text[start].isalnum() or text[start] in "+("):
                 continue
-            for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
+            for j in range(i + 1, min(len(tokens), i + longest) + 1):
                 end = tokens[j - 1][1]
-                if text[end - 1].isalnum() and (_NUMBERS.fullmatch(text, start, end) or (
+                if text[end - 1].isalnum() and (j - i <= LONGEST and _NUMBERS.fullmatch(text, start, end) or (
                         _AT.search(text, start, end) and "\n" not in text[start:end])):
                     spans.append((i, j, _features(text, start, end)))
         return tokens, spans

@@ -263,6 +263,13 @@ def test_personal_data(spark):
     assert masked[1] == "mail [email]." and masked[2] is None and masked[4] == texts[4]
 
 
+def test_long_written_out_addresses_are_found():
+    texts = [f"On that day they wrote to jane.doe{i}@cs.univ.ac.example and left the harbour" for i in range(60)]
+    model = personal_data.train([x for t in texts for x in personal_data.lessons(t)])
+    address = "first.last [at] cs [dot] univ [dot] ac [dot] example"
+    assert personal_data.find_spans(f"They wrote to {address} and left", model)[1] == [("email", 14, 14 + len(address))]
+
+
 def test_secrets_are_scanned_once(spark, tmp_path):
     key = "AKIA" + "Z9" * 8
     texts = [f"ü {key} x", f"ü {key} x", "Token: token: abcdefgh12", "api_key='abcd1234' " + "0af1" * 8, None, ""]

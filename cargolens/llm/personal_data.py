@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.llm.arrow import slices
@@ -280,8 +280,12 @@ def train(examples: list[tuple[str, list[Span]]], rounds: int = ROUNDS) -> SpanF
     return model
 
 
-def fit(documents: DataFrame, text: str = "text", sample: int = SAMPLE, most: int = LESSONS) -> SpanField:
-    """Train on at most ``most`` stretches from about ``sample`` documents. Without finds there, nothing is added later."""
+def drawn_lessons(documents: DataFrame, text: str = "text", sample: int = SAMPLE, most: int = LESSONS) -> DataFrame:
+    """At most ``most`` different stretches with their spans, from about ``sample`` documents.
+
+    Each kind, and the stretches without finds, have about equal shares; what one
+    can't fill goes to the others.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             rows = [{"text": t, "spans": [{"kind": k, "start": a, "end": b} for k, a, b in spans]}
@@ -290,9 +294,17 @@ def fit(documents: DataFrame, text: str = "text", sample: int = SAMPLE, most: in
                 [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))]))
 
     share = min(1.0, sample / max(documents.count(), 1))
-    rows = (documents.select(text).where(F.rand(seed=2) < share)
-            .mapInArrow(run, "text string, spans array<struct<kind: string, start: long, end: long>>")
-            .orderBy(F.xxhash64("text"), "text").limit(most).collect())
+    order = [F.xxhash64("text"), F.col("text")]
+    # Kinds are dealt over many groups, so that no task ranks all stretches of a kind.
+    group = Window.partitionBy(F.get("spans", F.lit(0))["kind"], F.pmod(order[0], F.lit(32))).orderBy(*order)
+    return (documents.select(text).where(F.rand(seed=2) < share)
+            .mapInArrow(run, "text string, spans array<struct<kind: string, start: long, end: long>>").distinct()
+            .withColumn("turn", F.row_number().over(group)).orderBy("turn", *order).limit(most).drop("turn"))
+
+
+def fit(documents: DataFrame, text: str = "text", sample: int = SAMPLE, most: int = LESSONS) -> SpanField:
+    """Train on at most ``most`` stretches from about ``sample`` documents. Without finds there, nothing is added later."""
+    rows = drawn_lessons(documents, text, sample, most).collect()
     return train([(r["text"], [tuple(s) for s in r["spans"]]) for r in rows])
 
 

@@ -270,6 +270,14 @@ def test_long_written_out_addresses_are_found():
     assert personal_data.find_spans(f"They wrote to {address} and left", model)[1] == [("email", 14, 14 + len(address))]
 
 
+def test_copies_and_plain_numbers_leave_room_for_examples(spark):
+    texts = ["call +1 (555) 010-1234 now"] * 300 + ["\n".join(f"row {i} has 1234 5678 {i}" for i in range(1000, 9000))]
+    texts += [f"seen at 10.0.{i}.7 today" for i in range(20)]
+    rows = personal_data.drawn_lessons(documents(spark, texts), most=200).collect()
+    kinds = [r.spans[0].kind if r.spans else "" for r in rows]
+    assert len({r.text for r in rows}) == len(rows) == 200 and kinds.count("ip") == 20 and kinds.count("phone") == 2
+
+
 def test_secrets_are_scanned_once(spark, tmp_path):
     key = "AKIA" + "Z9" * 8
     texts = [f"ü {key} x", f"ü {key} x", "Token: token: abcdefgh12", "api_key='abcd1234' " + "0af1" * 8, None, ""]

@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import decontaminate, jaccard, neighbours, personal_data, quality, secret_scan, sharding, tokens, url_rules, warc
+from cargolens.llm import (
+    decontaminate,
+    jaccard,
+    language_model,
+    neighbours,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    tokens,
+    url_rules,
+    warc,
+)
 from cargolens.llm.storage import read
 from cargolens.session import scratch_dir
 
@@ -104,3 +116,9 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return secret_scan.path_findings(documents, ledger).select(
         "doc_id", *counts, F.sha2(secret_scan.joined(of(*secret_scan.CERTAIN)), 256).alias("base_sha256"),
         secret_scan.joined(F.col("findings")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document by a backoff model that learns from six of seven; the others measure how well it does."""
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7))
+    return language_model.katz_scores(read(spark, base_dir, "documents"), fold == 2)

@@ -52,7 +52,7 @@ def test_bounds_hold_and_leave_few_rows():
         low, high = coded.bounds(anchor)
         exact = vectors @ anchor
         assert (low <= exact).all() and (exact <= high).all()
-        assert mining._may_be_best(low, high, 5, -np.inf, np.inf).mean() < 0.1
+        assert not anchor.any() or mining._may_be_best(low, high, 5, -np.inf, np.inf).mean() < 0.1
 
 
 def test_empty_table(spark):

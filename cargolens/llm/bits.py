@@ -1,8 +1,8 @@
 """A bit filter of fixed size over a set of 64-bit keys.
 
 It thins out rows before a shuffle: every row whose key is in the set passes,
-and some others do. An exact join always follows. The filter's size does not
-depend on the number of keys; a full one merely passes more rows.
+and some others do, which the caller must be ready for. The filter's size does
+not depend on the number of keys; a full one merely passes more rows.
 """
 
 from __future__ import annotations

@@ -226,7 +226,10 @@ def _candidates(buckets: DataFrame, like: Likeness, closest: bool) -> DataFrame:
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
-            group = table.column("group").to_numpy()
+            # Copies of a set may have passed the filter; they lie side by side, and one is enough.
+            group, node = table.column("group").to_numpy(), table.column("node").to_numpy()
+            new = np.concatenate([[True], (group[1:] != group[:-1]) | (node[1:] != node[:-1])])[:len(group)]
+            table, group = table.filter(pa.array(new)), group[new]
             cut = int(np.flatnonzero(group != group[-1])[-1]) + 1 if len(group) and group[0] != group[-1] else 0
             if cut:
                 yield pairs(table.slice(0, cut).combine_chunks())
@@ -255,7 +258,7 @@ def _plausible(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
 
 
 def _sets(documents: DataFrame, ids: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:
-    """(node, shingles) of the documents in ``ids``, and of some others."""
+    """(node, shingles) of the documents in ``ids``, and of some others; one row for each node."""
     wanted = bit_filter(ids, F.xxhash64(key))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +268,7 @@ def _sets(documents: DataFrame, ids: DataFrame, like: Likeness, key: str, text:
             yield pa.RecordBatch.from_arrays([pa.array([_node(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    return documents.select(F.xxhash64(key).alias("hash"), text).mapInArrow(run, "node long, shingles binary")
+    return documents.select(F.xxhash64(key).alias("hash"), text).mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:

@@ -102,11 +102,15 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2("certain", 256).alias("base_sha256"), "spans")
 
 
-def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Find passwords, keys and tokens in every whole document, equal texts scanned once."""
+def secret_findings(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Find passwords, keys and tokens in every whole document, equal texts scanned once.
+
+    With the ledger of an earlier run, only new texts are scanned. Without one, a new ledger is started.
+    """
     documents = read(spark, base_dir, "documents")
-    ledger = scratch_dir(spark, "secrets") + "/ledger"
-    secret_scan.open_ledger(spark, ledger)
+    if ledger is None:
+        ledger = scratch_dir(spark, "secrets") + "/ledger"
+        secret_scan.open_ledger(spark, ledger)
     secret_scan.update_ledger(documents, ledger)
 
     def of(*names: str):

@@ -24,7 +24,8 @@ from cargolens.llm.arrow import slices
 
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Matches begin at the start of a number anyway; saying so keeps the search from trying every digit of a long one.
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]")
@@ -56,7 +57,8 @@ def _emails(text: str) -> Iterator[Span]:
 def certain_spans(text: str) -> list[Span]:
     """All spans of the plain patterns, by kind as listed in KINDS, then by place."""
     out = list(_emails(text))
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+    out += [("ip", *m.span()) for m in _IP.finditer(text)
+            if all(len(x) <= 3 and int(x or 0) <= 255 for x in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _NO_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):
@@ -138,15 +140,17 @@ class SpanField:
         scores, n = self.scores(spans), len(LABELS)
         value, back = np.full((len(tokens) + 1, n), -np.inf), {}
         value[0, 0] = 0
-        ending = _by_end(spans)
-        for j in range(1, len(tokens) + 1):
-            reach = value[j - 1] + self.follows[:, 0]
-            value[j, 0], back[j, 0] = reach.max(), (j - 1, int(reach.argmax()))
+        ending, reach, come_from = _by_end(spans), np.empty((len(tokens) + 1, n)), np.empty((len(tokens) + 1, n), int)
+        for j in range(len(tokens) + 1):
+            if j:
+                value[j, 0], back[j, 0] = reach[j - 1, 0], (j - 1, int(come_from[j - 1, 0]))
             for s in ending.get(j, ()):
-                reach = value[spans[s][0]][:, None] + self.follows
-                for label in range(1, n):
-                    if (v := reach[:, label].max() + scores[s, label]) > value[j, label]:
-                        value[j, label], back[j, label] = v, (spans[s][0], int(reach[:, label].argmax()))
+                first = spans[s][0]
+                total = reach[first] + scores[s]
+                for label in np.flatnonzero(total > value[j]).tolist():
+                    value[j, label], back[j, label] = total[label], (first, int(come_from[first, label]))
+            steps = value[j][:, None] + self.follows
+            reach[j], come_from[j] = steps.max(0), steps.argmax(0)
         out, at = [], (len(tokens), int(value[-1].argmax()))
         while at[0]:
             before = back[at]
@@ -210,22 +214,26 @@ def _by_end(spans: list) -> dict[int, list[int]]:
     return out
 
 
-def stretches(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Parts of a text outside the spans ``taken`` with enough digits, or a written-out "at", close together."""
+def stretches(text: str, taken: list[Span]) -> Iterator[tuple[int, int, int, int]]:
+    """Parts of a text outside the spans ``taken`` with enough digits, or a written-out "at", close together.
+
+    Each is given as its start and end, which may overlap with its neighbours', and the range in which
+    its own finds begin, which doesn't.
+    """
     free, done = [], 0
     for _, start, end in sorted(taken, key=lambda s: s[1:]):
         free.append((done, start))
         done = max(done, end)
     for left, right in [*free, (done, len(text))]:
-        first = last = None
+        first, last, own = None, None, left
         for m in _TRIGGER.finditer(text, left, max(left, right)):
             if first is not None and (m.start() - last > _AROUND or "\n" in text[last:m.start()]
                                       or m.start() - first > _LONG and text[m.start() - 1].isspace()):
-                yield from _stretch(text, first, last, left, right)
-                first = None
+                yield from ((*ends, own, last) for ends in _stretch(text, first, last, left, right))
+                first, own = None, last
             first, last = m.start() if first is None else first, m.end()
         if first is not None:
-            yield from _stretch(text, first, last, left, right)
+            yield from ((*ends, own, last) for ends in _stretch(text, first, last, left, right))
 
 
 def _stretch(text: str, first: int, last: int, left: int, right: int) -> Iterator[tuple[int, int]]:
@@ -242,8 +250,13 @@ def find_spans(text: str | None, model: SpanField) -> tuple[list[Span], list[Spa
     """The certain spans of a text, and all spans; both by kind, then place. Null counts as empty."""
     text = text or ""
     certain = certain_spans(text)
-    added = [(kind, left + start, left + end) for left, right in stretches(text, certain)
-             for kind, start, end in model.best(text[left:right])] if model.weights else []
+    added, done = [], 0
+    for left, right, low, high in stretches(text, certain) if model.weights else ():
+        left = max(left, done)
+        for kind, start, end in model.best(text[left:right]):
+            if low <= left + start < high:
+                added.append((kind, left + start, left + end))
+                done = left + end
     return certain, sorted([*certain, *added], key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
@@ -268,7 +281,7 @@ def lessons(text: str | None) -> Iterator[tuple[str, list[Span]]]:
                  "card": " ".join(re.findall(".{1,4}", _NO_DIGIT.sub("", span)))}
         for form in dict.fromkeys([span] * (kind != "email") + [forms.get(kind, span)]):
             yield before + form + after, [(kind, len(before), len(before) + len(form))]
-    for left, right in stretches(text, certain):
+    for left, right, *_ in stretches(text, certain):
         yield text[left:right], []
 
 

@@ -46,8 +46,15 @@ CERTAIN = ("assign", "access", "hex")
 LEDGER = "content string, rule string, version int, spans array<struct<start: long, end: long>>"
 
 
+#: Matches whose places are added up in one go.
+CHUNK = 512
+
+
 def _spans(text: Column, rule: Rule) -> Column:
-    """Places of a rule's matches, in code points: matches and the texts between them, laid end to end."""
+    """Places of a rule's matches, in code points: matches and the texts between them, laid end to end.
+
+    Long lists are cut into chunks. First the chunks' lengths are added up, then the places within each.
+    """
     pattern = F.lit(rule.pattern)
     hits = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.length(m).cast("long"))
     sizes = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length)
@@ -61,8 +68,20 @@ def _spans(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(x["size"] >= rule.least, F.concat(state["spans"], found))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def walk(chunk: Column, start: Column) -> Column:
+        return F.aggregate(chunk, F.struct(start.alias("at"), none.alias("spans")), add)["spans"]
+
+    def starts(chunks: Column) -> Column:
+        ends = F.transform(chunks, lambda c: F.aggregate(c, F.lit(0).cast("long"), lambda n, x: n + x["gap"] + x["hit"]))
+        return F.aggregate(ends, F.array(F.lit(0).cast("long")), lambda all_, n: F.concat(all_, F.array(F.get(all_, F.size(all_) - 1) + n)))
+
+    def bound(value: Column, use) -> Column:
+        """``use(value)``, with the value worked out once."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
     steps = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit"), sizes.alias("size"))
-    walked = F.aggregate(steps, F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")), add)["spans"]
+    cut = bound(steps, lambda s: F.transform(F.sequence(F.lit(1), F.size(s), F.lit(CHUNK)), lambda i: F.slice(s, i, CHUNK)))
+    walked = F.flatten(bound(cut, lambda chunks: F.zip_with(chunks, F.slice(starts(chunks), F.lit(1), F.size(chunks)), walk)))
     return F.when(F.regexp_like(text, pattern), walked).otherwise(none)
 
 
@@ -75,8 +94,9 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
                   text: str = "text") -> None:
     """Scan the contents of ``versions`` for all rules that the ledger at this path lacks for them, and append them.
 
-    ``versions`` has a key and a text for each version of each path. The
-    ledger's folder is made by ``open_ledger``.
+    ``versions`` has a key and a text for each version of each path. Of equal
+    texts, the one with the smallest key is scanned, together with rows that
+    repeat it, key included. The ledger's folder is made by ``open_ledger``.
     """
     held = addressed(versions.select(key, text), text)
     spark = versions.sparkSession

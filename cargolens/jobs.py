@@ -25,13 +25,14 @@ from cargolens.plans import publishing as pub
 from cargolens.plans import storage as sto
 from cargolens.plans import subscriptions as sub
 from cargolens.plans import tracking as trk
-from cargolens.session import ensure_utc, scratch_dir
+from cargolens.plans import volume_trends as vol
+from cargolens.session import ensure_settings, scratch_dir
 from cargolens.sources.delimited import write_diff_file
 from cargolens.tables import read_table, write_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
+    ensure_settings(spark)
     return read_table(spark, base_dir, name)
 
 
@@ -140,6 +141,16 @@ def register_event_types(spark: SparkSession, base_dir: str, output: str | None
     return out
 
 
+def subscription_replay(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """The subscriptions in force after all requests of the log, taken in one order.
+
+    Stores the new ``subscriptions`` and ``event_types`` tables; the former holds the customers' secrets as the old one does.
+    """
+    _, subs, types = sub.replay_requests(*(_t(spark, base_dir, n) for n in ("api_requests", "api_keys", "subscriptions", "event_types")))
+    folder = output or scratch_dir(spark, "subscriptions")
+    return sub.subscriptions_in_force(write_table(subs, folder, "subscriptions"), write_table(types, folder, "event_types"))
+
+
 def audit_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer behind every request's key and the gateway's Allow or Deny."""
     return sub.audit_requests(_t(spark, base_dir, "api_requests"), _t(spark, base_dir, "api_keys"))
@@ -617,3 +628,33 @@ def lane_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries, punctuality and duration per pair of shipper and consignee state."""
     return flo.lane_performance(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "order_headers"),
                                 _t(spark, base_dir, "shippers"), _t(spark, base_dir, "consignees"))
+
+
+def status_volume_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a status arrives far more or less often than its recent history suggests."""
+    return vol.status_volume_alerts(_t(spark, base_dir, "milestone_changes"))
+
+
+def pickup_delivery_link(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day by day, how closely delivery-side status volume moves with pickup-side volume."""
+    return vol.pickup_delivery_link(_t(spark, base_dir, "milestone_changes"))
+
+
+def delivery_receipts(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Every feed message settled against the broker's receipts.
+
+    Stores ``settled_messages``, and from it ``unpublished`` for the publisher and ``dead_letters``.
+    """
+    folder = output or scratch_dir(spark, "receipts")
+    settled = write_table(pub.settled_messages(_addressees(spark, base_dir), _t(spark, base_dir, "broker_receipts")),
+                          folder, "settled_messages")
+    write_table(settled.where("state = 'Unpublished'"), folder, "unpublished")
+    write_table(settled.where("state = 'GivenUp'"), folder, "dead_letters")
+    return settled
+
+
+def customer_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer and day, how long after a feed file arrives its messages are acknowledged, and how many are missing."""
+    registry = his.feed_file_registry(_t(spark, base_dir, "file_notices"), _t(spark, base_dir, "feed_rows"))
+    return pub.customer_delivery_times(
+        pub.settled_messages(_addressees(spark, base_dir), _t(spark, base_dir, "broker_receipts")), registry)

@@ -454,45 +454,92 @@ def rolling_weighted(df: DataFrame, by: list[str], bucket: str, order: list[Colu
     return framed.withColumn(out, res).drop("_frame", "_acc")
 
 
-def ewm_mean(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: str, alpha: float,
-             out: str) -> DataFrame:
-    """Adjusted exponentially weighted mean per key (weights by position; nulls skipped).
-
-    ``y_t = sum d^(t-i) x_i / sum d^(t-i)`` over earlier non-null values, with
-    ``d = 1 - alpha``. Rows are numbered per key and cut into chunks. Inside
-    a chunk the sums are running sums of values scaled by ``d^-(p - start)``,
-    at most 1e100. Each chunk's state at its end also takes in the chunks
-    before it whose weight shows in double precision; a row gets the state of
-    the last earlier chunk that has values, however many nulls lie between.
+def decayed_sums(df: DataFrame, by: list[str], bucket: str, order: list[Column], known: Column, alpha: float,
+                 sums: dict[str, Column], squared: dict[str, Column] | None = None) -> DataFrame:
+    """Sums over each row and those before it in its key, a row ``k`` places back weighing ``d^k``, with ``d = 1 - alpha``.
+
+    ``squared`` sums weigh ``d^2k``. Rows where ``known`` is false add nothing. While such rows follow, all sums may
+    share a common factor, and the ``squared`` ones its square, so only ratios of the results have a meaning;
+    they keep it over any number of such rows.
+
+    Rows are numbered per key and cut into chunks. Inside a chunk the sums are
+    running sums of values scaled by ``d^-(p - start)``, at most 1e100 (1e200 squared).
+    Each chunk's sums at its end also take in the chunks before it whose weight
+    shows in double precision; a row gets the sums of the last earlier chunk
+    that has any, however many unknown rows lie between.
     """
     import math
     d = 1.0 - alpha
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
+    powers = dict.fromkeys(["_weight", *sums], 1) | dict.fromkeys(squared or {}, 2)
+    values = {"_weight": F.lit(1.0)} | sums | (squared or {})
     size = 1 if d == 0.0 else max(1, min(10_000_000, math.ceil(100.0 / -math.log10(d))))
+
+    def decay(steps: Column, name: str) -> Column:
+        return F.pow(F.lit(d ** powers[name]), steps) if d > 0 else F.when(steps == 0, 1.0).otherwise(0.0)
+
     p = O.row_positions(df, by, bucket, order, "_p").withColumn("_c", F.floor(F.col("_p") / size).cast("long"))
     p = p.withColumn("_k", (F.col("_p") - F.col("_c") * size).cast("double"))
-    known = F.col(value).isNotNull()
-    up = F.pow(F.lit(d), -F.col("_k")) if d > 0 else F.when(F.col("_k") == 0, 1.0).otherwise(0.0)
     w = Window.partitionBy(*by, "_c").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
-    p = (p.withColumn("_rn", F.sum(F.when(known, up * F.col(value)).otherwise(0.0)).over(w))
-         .withColumn("_rd", F.sum(F.when(known, up).otherwise(0.0)).over(w)))
-    down = F.pow(F.lit(d), F.col("_k")) if d > 0 else F.when(F.col("_k") == 0, 1.0).otherwise(0.0)
-    p = p.withColumn("_ln", down * F.col("_rn")).withColumn("_ld", down * F.col("_rd"))
+    up = {n: F.sum(F.when(known, decay(-F.col("_k"), n) * v).otherwise(0.0)).over(w) for n, v in values.items()}
+    p = p.withColumn("_up", F.struct(*[v.alias(n) for n, v in up.items()]))
+    p = p.withColumn("_own", F.struct(*[(decay(F.col("_k"), n) * F.col("_up")[n]).alias(n) for n in values])).drop("_up")
     reach = 1 if d == 0.0 else 1 + math.ceil(100.0 / (-math.log10(d) * size))
     chunks = Window.partitionBy(*by).orderBy("_c")
-    ends = (p.groupBy(*by, "_c").agg(F.max_by(F.struct("_ln", "_ld"), F.col("_p")).alias("_end"))
+    ends = (p.groupBy(*by, "_c").agg(F.max_by("_own", F.col("_p")).alias("_end"))
             .withColumn("_near", F.collect_list(F.struct("_c", "_end")).over(chunks.rowsBetween(-reach, 0))))
-    state = F.aggregate("_near", F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("d")), lambda acc, e: F.struct(
-        (acc["n"] + F.pow(F.lit(d), (F.col("_c") - e["_c"]) * size) * e["_end"]["_ln"]).alias("n"),
-        (acc["d"] + F.pow(F.lit(d), (F.col("_c") - e["_c"]) * size) * e["_end"]["_ld"]).alias("d")))
-    ends = ends.withColumn("_state", F.when(F.col("_end._ld") > 0, F.struct("_c", state.alias("s"))))
+    state = F.aggregate("_near", F.struct(*[F.lit(0.0).alias(n) for n in values]), lambda acc, e: F.struct(*[
+        (acc[n] + decay((F.col("_c") - e["_c"]) * size, n) * e["_end"][n]).alias(n) for n in values]))
+    ends = ends.withColumn("_state", F.when(F.col("_end._weight") > 0, F.struct("_c", state.alias("s"))))
     ends = ends.select(*[F.col(c).alias(f"_e_{c}") for c in by], F.col("_c").alias("_e_c"), F.last("_state", ignorenulls=True)
                        .over(chunks.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
     cond = _and([F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in by] + [F.col("_c") == F.col("_e_c")])
-    j = p.join(ends, cond, "left")
-    fade = F.pow(F.lit(d), F.col("_k") + 1 + (F.col("_c") - 1 - F.col("_before._c")) * size)
-    num = F.col("_ln") + F.coalesce(fade * F.col("_before.s.n"), F.lit(0.0))
-    den = F.col("_ld") + F.coalesce(fade * F.col("_before.s.d"), F.lit(0.0))
-    res = j.withColumn(out, F.when(F.col("_ld") > 0, num / den).otherwise(F.col("_before.s.n") / F.col("_before.s.d")))
-    return res.drop(*[f"_e_{c}" for c in by], "_e_c", "_before", "_p", "_c", "_k", "_rn", "_rd", "_ln", "_ld")
+    steps = F.col("_k") + 1 + (F.col("_c") - 1 - F.col("_before._c")) * size
+
+    def total(n: str) -> Column:
+        own, before = F.col("_own")[n], F.col("_before.s")[n]
+        return F.when(F.col("_own._weight") > 0, own + F.coalesce(decay(steps, n) * before, F.lit(0.0))).otherwise(before)
+
+    res = p.join(ends, cond, "left")
+    return res.select(*df.columns, *[total(n).alias(n) for n in values if n != "_weight"])
+
+
+def ewm_mean(df: DataFrame, by: list[str], bucket: str, order: list[Column], value: str, alpha: float,
+             out: str) -> DataFrame:
+    """Adjusted exponentially weighted mean per key (weights by position; nulls skipped).
+
+    ``y_t = sum d^(t-i) x_i / sum d^(t-i)`` over earlier non-null values, with ``d = 1 - alpha``.
+    """
+    known = F.col(value).isNotNull()
+    res = decayed_sums(df, by, bucket, order, known, alpha, {"_n": F.col(value), "_d": F.lit(1.0)})
+    return res.withColumn(out, F.col("_n") / F.when(F.col("_d") > 0, F.col("_d"))).drop("_n", "_d")
+
+
+def ewm_moments(df: DataFrame, by: list[str], bucket: str, order: list[Column], x: str, y: str, alpha: float,
+                prefix: str = "ewm_") -> DataFrame:
+    """Exponentially weighted moments of two columns per key: means, variances, covariance and correlation so far.
+
+    Adds ``<prefix>mean_x``, ``mean_y``, ``var_x``, ``var_y``, ``cov`` and ``corr``. Weights are those of ``ewm_mean``;
+    rows with a null in either column are skipped. With ``W`` the sum of the weights and ``V`` that of their
+    squares, variances and covariance are the weighted sums of products of deviations times ``W / (W^2 - V)``, the unbiased form. They are
+    null for the first known row; the correlation also while a column has had one value only. Deviations are taken
+    from each key's first known row, so a column without change has a variance of exactly 0. Where a column has moved
+    from there by a million times its deviation since, about four digits of the variance remain.
+    """
+    known = F.col(x).isNotNull() & F.col(y).isNotNull()
+    first = df.where(known).groupBy(*by).agg(F.min_by(F.struct(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")),
+                                                      F.struct(*order)).alias("_first"))
+    first = first.select(*[F.col(c).alias(f"_f_{c}") for c in by], "_first")
+    both = df.join(first, _and([F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in by] or [F.lit(True)]), "left").select(*df.columns, "_first")
+    dx, dy = F.col(x) - F.col("_first.x"), F.col(y) - F.col("_first.y")
+    sums = {"_w": F.lit(1.0), "_x": dx, "_y": dy, "_xx": dx * dx, "_yy": dy * dy, "_xy": dx * dy}
+    s = decayed_sums(both, by, bucket, order, known, alpha, sums, {"_v": F.lit(1.0)})
+    w = F.when(F.col("_w") > 0, F.col("_w"))
+    spare = w * w - F.col("_v")
+    scale = F.when(spare > 1e-12 * w * w, w / spare)
+    xx, yy, xy = (F.col(f"_{a}{b}") - F.col(f"_{a}") * F.col(f"_{b}") / w for a, b in ("xx", "yy", "xy"))
+    xx, yy = F.greatest(xx, F.lit(0.0)), F.greatest(yy, F.lit(0.0))
+    out = {"mean_x": F.col("_first.x") + F.col("_x") / w, "mean_y": F.col("_first.y") + F.col("_y") / w, "var_x": xx * scale,
+           "var_y": yy * scale, "cov": xy * scale, "corr": F.when((xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))}
+    return s.select(*df.columns, *[v.alias(prefix + n) for n, v in out.items()])

@@ -405,19 +405,20 @@ def _one_by_one(new_rows: DataFrame, has_diff: Column, changed: Column) -> DataF
         return F.struct(F.lit(kind).alias("message_kind"), n.cast("int").alias("_changed"))
 
     both = F.array_compact(F.array(message("FULL", F.lit(0)), F.when(has_diff, message("DIFF", changed))))
-    return new_rows.select("file_path", "_kind", "file_nbr", "customer_id", F.explode(both).alias("_m")).select(
-        "file_path", "_kind", "file_nbr", "customer_id", "_m.*")
+    place = F.when(F.col("_m.message_kind") == "FULL", F.col("_pos")).otherwise(0).cast("long").alias("line_no")
+    return new_rows.select("file_path", "_kind", "file_nbr", "customer_id", "_pos", F.explode(both).alias("_m")).select(
+        "file_path", "_kind", "file_nbr", "customer_id", place, "_m.*")
 
 
 def message_addressees(feed: DataFrame, customers: DataFrame, subs: DataFrame, stage: str = "prod") -> DataFrame:
-    """Kind, file, shipment and customer of every message of all three kinds, without its body.
+    """Kind, file, shipment, customer and feed row (0 for a DIFF) of every message of all three kinds, without its body.
 
     For counting: only the columns that decide which messages exist are read.
     """
     rows = all_kind_rows(feed, customers, None, stage, ROUTING_COLUMNS)
     part = Window.partitionBy("file_path", "file_nbr")
     newest = part.orderBy((F.col("record_type") == "NEW").desc(), F.col("_ts").desc_nulls_last(), F.col("_pos").desc())
-    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "record_type",
+    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "record_type", "_pos",
                        F.bool_or(F.col("record_type") == "OLD").over(part).alias("_has_old"),
                        (F.row_number().over(newest) == 1).alias("_last")).where("record_type = 'NEW'")
     return _subscribed(_one_by_one(rows, F.col("_last") & F.col("_has_old"), F.lit(None)).drop("_changed"), subs)
@@ -430,7 +431,7 @@ def message_changes(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs:
     own = F.size("entries")
     changed = F.when(F.col("_kind") == "shipment-milestone",
                      F.sum(own).over(Window.partitionBy("file_path", "file_nbr"))).otherwise(own)
-    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id",
+    rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "_pos",
                        (F.col("_last") & F.col("_old").isNotNull()).alias("_diff"), changed.alias("_listed"))
     return _subscribed(_one_by_one(rows, F.col("_diff"), F.col("_listed")), subs)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.operators.ordered import carry_last, time_bucket, time_key
 
 TOPIC_PREFIX = "topic://freight-events/"
 MSG_NO_CUSTOMER = "Customer Id not found."
@@ -175,6 +176,66 @@ def apply_event_type_requests(requests: DataFrame, keys: DataFrame,
     return outcomes, event_types.unionByName(added, allowMissingColumns=True)
 
 
+def replay_requests(requests: DataFrame, keys: DataFrame, subs: DataFrame,
+                    event_types: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All routes of the log as one history: outcomes, and the subscriptions and event types after the last request.
+
+    A subscription needs its event type to be registered by then, and can be made again once deleted. What a
+    request meets follows from the last one before it that could change its customer's subscription to the type:
+    after a subscribe request it exists, whether or not that one was the first; after a delete request it doesn't.
+    The subscriptions table gains ``request_id``, null for rows kept from the start.
+    """
+    created, registry = apply_event_type_requests(requests, keys, event_types)
+    when = F.struct("received_at", "request_id")
+    since = requests.select("request_id", when.alias("_since")).join(
+        created.where("http_status = 200").select("request_id", "event_type"), "request_id").drop("request_id")
+    since = since.unionByName(event_types.select("event_type", F.lit(None).cast(since.schema["_since"].dataType).alias("_since")))
+    asked = parsed_requests(requests, "POST", "/webhook").withColumn("_adds", F.lit(True)).unionByName(
+        parsed_requests(requests, "DELETE", "/webhook").withColumn("_adds", F.lit(False)))
+    complete = F.col("_secret").isNotNull() & F.col("_preference").isin("fullPayload", "Change")
+    valid = F.col("_event_type").isNotNull() & is_https_url(F.col("_endpoint")) & (~F.col("_adds") | F.coalesce(complete, F.lit(False)))
+    asked = with_customer(asked, keys).withColumn("_valid", F.col("customer_id").isNotNull() & valid)
+    asked = (asked.join(since.withColumnRenamed("event_type", "_type"), F.col("_event_type") == F.col("_type"), "left")
+             .withColumn("_known", F.col("_type").isNotNull() & (F.col("_since").isNull() | (F.col("_since") < when))))
+    start = subs.select("customer_id", F.col("event_type").alias("_event_type"), F.col("preference").alias("_preference"),
+                        F.col("endpoint").alias("_endpoint"), F.col("shared_secret").alias("_secret"), "subscription_ref",
+                        F.lit(True).alias("_adds"), F.lit(True).alias("_valid"), F.lit(True).alias("_known"))
+    log = asked.drop("api_key", "_is_object", "_type", "_since").unionByName(start, allowMissingColumns=True)
+    log = log.withColumns({"_day": time_bucket(F.col("received_at")), "_id": F.coalesce("request_id", F.lit(-1)),
+                           "_at": time_key(F.col("received_at"))})
+    effect = F.when(F.col("_valid") & (F.col("_known") | ~F.col("_adds")), F.col("_adds"))
+    log = carry_last(log, ["customer_id", "_event_type"], "_day", [F.col("_at"), F.col("_id")], effect, "_exists", include_current=False)
+    exists = F.coalesce("_exists", F.lit(False))
+
+    def answer(status: int, message: str) -> Column:
+        return F.struct(F.lit(status).alias("http_status"), F.lit(message).alias("message"))
+
+    log = log.withColumn("_answer", F.when(F.col("customer_id").isNull(), answer(403, MSG_NO_CUSTOMER))
+                         .when(~F.col("_valid"), answer(400, MSG_INVALID))
+                         .when(F.col("_adds") & exists, answer(400, MSG_SUB_EXISTS))
+                         .when(F.col("_adds") & ~F.col("_known"), answer(400, MSG_NO_TYPE))
+                         .when(F.col("_adds"), answer(200, MSG_SUB_ADDED))
+                         .when(exists, answer(200, MSG_SUB_DELETED)).otherwise(answer(404, MSG_SUB_ABSENT)))
+    outcomes = log.where("request_id is not null").select("request_id", "customer_id", "_answer.*")
+    others = with_customer(requests.select("request_id", "api_key"), keys).join(created, "request_id")
+    outcomes = outcomes.unionByName(others.select("request_id", "customer_id", "http_status", "message"))
+    ref = F.coalesce("subscription_ref", F.concat(F.lit("sub-"), F.sha2(F.col("request_id").cast("string"), 256)))
+    table = (log.where("_answer.http_status = 200").groupBy("customer_id", F.col("_event_type").alias("event_type"))
+             .agg(F.max_by(F.struct("_adds", F.col("_preference").alias("preference"), F.col("_endpoint").alias("endpoint"),
+                                    F.col("_secret").alias("shared_secret"), ref.alias("subscription_ref"), "request_id"),
+                           F.struct("_at", "_id")).alias("_last"))
+             .where("_last._adds").select("customer_id", "event_type", "_last.*").drop("_adds"))
+    return outcomes, table, registry
+
+
+def subscriptions_in_force(subs: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Every subscription with the topic it listens to, without its secret."""
+    topics = event_types.select(F.col("event_type").alias("_type"), "full_topic_name", "event_topic_name")
+    topic = F.when(F.col("preference") == "fullPayload", F.col("full_topic_name")).otherwise(F.col("event_topic_name"))
+    return subs.join(topics, F.col("event_type") == F.col("_type"), "left").select(
+        "customer_id", "event_type", "preference", "endpoint", topic.alias("topic_name"), "request_id")
+
+
 def audit_requests(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """Customer behind every request's key and the gateway's Allow or Deny."""
     r = with_customer(requests.select("request_id", "api_key", "http_method", "resource_path"), keys)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,7 +59,11 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Make the session read and write times in UTC, as all jobs define their times in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def ensure_settings(spark: SparkSession) -> None:
+    """Settings that the jobs' results depend on.
+
+    All times are read and written in UTC. JSON objects may repeat a key; its last value counts.
+    """
+    for name in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+        if spark.conf.get(name, None) != DEFAULT_CONF[name]:
+            spark.conf.set(name, DEFAULT_CONF[name])

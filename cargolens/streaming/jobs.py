@@ -117,6 +117,11 @@ def always_published(messages: DataFrame) -> DataFrame:
     return messages.withColumn("published", F.lit(True))
 
 
+def all_accepted(claimed: DataFrame) -> DataFrame:
+    """The broker's answer for claimed messages when publishing always succeeds."""
+    return claimed.select("message_id")
+
+
 def _recorded(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` if a finished write left one there."""
     try:
@@ -128,6 +133,7 @@ def _recorded(spark: SparkSession, path: str) -> DataFrame | None:
 def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callable[[], tuple[DataFrame, DataFrame]],
                           outbox_dir: str, status_dir: str, checkpoint: str, trigger: str = "availableNow",
                           publisher: Callable[[DataFrame], DataFrame] = always_published,
+                          accepted: Callable[[DataFrame], DataFrame] = all_accepted,
                           max_attempts: int = 3) -> StreamingQuery:
     """Follow the ledger and mark Pending rows Delivered once all their customers are published.
 
@@ -135,35 +141,50 @@ def start_delivery_stream(spark: SparkSession, ledger_dir: str, lookups: Callabl
     the full topic of ``ShipmentAndMilestone`` (the topic filters by the
     ``customer_id`` attribute). ``publisher`` returns the messages with a
     ``published`` flag. Messages that fail are retried, up to
-    ``max_attempts`` tries in all; each attempt is written before the next
-    one starts, so a replayed batch resends nothing already recorded. A row
-    whose customers are still not all published after the last attempt is
-    dead-lettered.
+    ``max_attempts`` tries in all. A row whose customers are still not all
+    published after the last attempt is dead-lettered.
+
+    Before an attempt sends anything, its messages are written as claims, and
+    a receipt for each is written after it. A run that finds claims without
+    receipts was stopped in between: it asks ``accepted`` which of the claimed
+    messages the broker has (their ``message_id``) and sends only the others,
+    so no message goes out twice. Spark may repeat a failed task within an
+    attempt; brokers that drop a repeated ``message_id`` are safe from that too.
     """
     stream = (spark.readStream.schema(LEDGER_SCHEMA).option("recursiveFileLookup", "true").parquet(ledger_dir))
 
+    def sent_once(messages: DataFrame, folder: str, attempt: int) -> DataFrame:
+        receipts = _recorded(spark, f"{folder}/receipts/attempt={attempt}")
+        if receipts is not None:
+            return receipts
+        claims, known = _recorded(spark, f"{folder}/claims/attempt={attempt}"), None
+        if claims is None:
+            messages.write.mode("overwrite").parquet(f"{folder}/claims/attempt={attempt}")
+            claims = todo = spark.read.parquet(f"{folder}/claims/attempt={attempt}")
+        else:
+            known = accepted(claims).select("message_id").distinct()
+            todo = claims.join(known, "message_id", "left_anti")
+        done = publisher(todo).select(*claims.columns, "published")
+        if known is not None:
+            done = done.unionByName(claims.join(known, "message_id", "left_semi").withColumn("published", F.lit(True)))
+        done.withColumn("attempt", F.lit(attempt)).write.mode("overwrite").parquet(f"{folder}/receipts/attempt={attempt}")
+        return spark.read.parquet(f"{folder}/receipts/attempt={attempt}")
+
     def process(batch: DataFrame, batch_id: int) -> None:
         event_types, _ = lookups()
         rows = (batch.groupBy("id").agg(F.max_by(F.struct(*[c for c in batch.columns if c != "id"]),
                                                  F.col("_version")).alias("r")).select("id", "r.*"))
         topic = event_types.select(F.col("event_type").alias("_et"), F.col("full_topic_ref").alias("topic_ref"))
-        pending = (T.ledger_fan_out(rows).withColumn("_et", F.lit("ShipmentAndMilestone"))
-                   .join(topic, "_et", "left").drop("_et"))
+        message_id = F.sha2(F.concat_ws("\u001f", F.lit(str(batch_id)), "id", "customer_id"), 256)
+        pending = (T.ledger_fan_out(rows).withColumn("_et", F.lit("ShipmentAndMilestone")).join(topic, "_et", "left")
+                   .select(message_id.alias("message_id"), "id", "customer_id", "topic_ref", F.col("payload").alias("body")))
         attempts = []
         for attempt in range(1, max_attempts + 1):
-            path = f"{_batch_path(outbox_dir, batch_id)}/attempt={attempt}"
-            done = _recorded(spark, path)  # of a run of this batch that stopped later on
-            if done is None:
-                sent = publisher(pending.select("id", "customer_id", "topic_ref", "payload"))
-                (sent.select("id", "customer_id", "topic_ref", F.col("payload").alias("body"), "published",
-                             F.lit(attempt).alias("attempt"))
-                 .write.mode("overwrite").parquet(path))
-                done = spark.read.parquet(path)
+            done = sent_once(pending, _batch_path(outbox_dir, batch_id), attempt)
             attempts.append(done)
-            failed = done.where(~F.col("published"))
-            if failed.limit(1).count() == 0:
+            pending = done.where(~F.col("published")).drop("published", "attempt")
+            if pending.isEmpty():
                 break
-            pending = failed.select("id", "customer_id", "topic_ref", F.col("body").alias("payload"))
         sent = attempts[0]
         for extra in attempts[1:]:
             sent = sent.unionByName(extra)

@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -179,3 +181,19 @@ def _check_ewm(spark, alpha, is_null, rows=300):
                 assert got[i] is None
             else:
                 assert got[i] == pytest.approx(wv, rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("alpha", [0.02, 0.4])
+def test_ewm_moments_match_pandas(spark, alpha):
+    rng = np.random.default_rng(7)
+    pdf = pd.DataFrame({"x": rng.normal(1e6, 3, 900), "y": rng.normal(0, 1, 900)})
+    pdf.loc[:4, "x"] = 1e6 + 1
+    pdf.loc[40:55, "y"] = np.nan
+    rows = [("a", i, i // 100, r.x, None if np.isnan(r.y) else r.y) for i, r in enumerate(pdf.itertuples())]
+    df = spark.createDataFrame(rows, "k string, i long, b long, x double, y double")
+    got = T.ewm_moments(df, ["k"], "b", [F.col("i")], "x", "y", alpha).orderBy("i").toPandas()
+    assert got["ewm_var_x"][1:5].tolist() == [0.0] * 4 and got["ewm_corr"][:5].isna().all()
+    x, y = (c.where(pdf["y"].notna()).ewm(alpha=alpha) for c in (pdf["x"], pdf["y"]))
+    want = {"mean_x": x.mean(), "var_y": y.var(), "var_x": x.var(), "cov": x.cov(pdf["y"]), "corr": x.corr(pdf["y"])}
+    for name, values in want.items():
+        np.testing.assert_allclose(got["ewm_" + name].astype(float)[6:], values[6:], rtol=1e-6, atol=1e-9, err_msg=name)

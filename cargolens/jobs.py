@@ -658,3 +658,13 @@ def customer_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
     registry = his.feed_file_registry(_t(spark, base_dir, "file_notices"), _t(spark, base_dir, "feed_rows"))
     return pub.customer_delivery_times(
         pub.settled_messages(_addressees(spark, base_dir), _t(spark, base_dir, "broker_receipts")), registry)
+
+
+def invoice_basis_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which shipment details applied while each invoiced amount stood."""
+    return his.invoice_basis_history(_t(spark, base_dir, "feed_rows"))
+
+
+def invoice_audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0.05, seed: int = 0) -> DataFrame:
+    """Invoices drawn for a manual audit, larger totals being more likely."""
+    return his.invoice_audit_sample(_t(spark, base_dir, "feed_rows"), fraction, seed)

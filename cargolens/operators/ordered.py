@@ -296,3 +296,57 @@ def interval_join(points: DataFrame, intervals: DataFrame, by: list[str], point:
     out = p.join(i, cond, how)
     keep = [p[c] for c in p.columns if c != "_pb"] + [i[c] for c in intervals.columns if c not in by]
     return out.select(*keep)
+
+
+def overlap_join(left: DataFrame, right: DataFrame, by: list[str], left_span: tuple[str, str], right_span: tuple[str, str],
+                 bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Join intervals ``[start, end)`` of the same key that are in force together at some time.
+
+    A null end stays open; rows with a null start or an end not after it match nothing. Each interval is
+    listed once per time bucket it touches, and a pair is formed only in the first bucket that it shares. Column names
+    other than ``by`` must differ between the two sides.
+    """
+    width = bucket_seconds * 1_000_000
+
+    def number(at: Column) -> Column:
+        return F.floor(at / F.lit(width)).cast("long")
+
+    starts = left.select(F.unix_micros(left_span[0]).alias("at")).unionAll(right.select(F.unix_micros(right_span[0])))
+    latest = starts.agg(F.max("at")).scalar()
+
+    def listed(df: DataFrame, span: tuple[str, str], mark: str) -> DataFrame:
+        start, end = (F.unix_micros(c) for c in span)
+        df = df.where(start.isNotNull() & (end.isNull() | (end > start)))
+        last = F.greatest(start, F.least(F.coalesce(end - 1, latest), latest))
+        return df.withColumn(f"_{mark}first", number(start)).withColumn(f"_{mark}", F.explode(F.sequence(number(start), number(last))))
+
+    keys = {c: f"_by_{c}" for c in by}
+    le, r = listed(left, left_span, "l"), listed(right, right_span, "r").withColumnsRenamed(keys)
+    same = reduce(lambda a, b: a & b, [F.col(c) == F.col(k) for c, k in keys.items()], F.col("_l") == F.col("_r"))
+    both = (F.col(left_span[0]) < F.coalesce(right_span[1], F.lit("9999-12-31").cast("timestamp"))) & (
+        F.col(right_span[0]) < F.coalesce(left_span[1], F.lit("9999-12-31").cast("timestamp")))
+    out = le.join(r, same & both & (F.col("_l") == F.greatest("_lfirst", "_rfirst")))
+    return out.select(*left.columns, *[c for c in right.columns if c not in by])
+
+
+def trailing_counts(df: DataFrame, by: list[str], time_us: str, width_us: int, value: str, rows: str, distinct: str) -> DataFrame:
+    """Add the number of rows, and of distinct non-null values, in the frame ``(t - width, t]`` of each row's key.
+
+    Each row counts from its time on until ``width`` later, its value only until it occurs again. So both numbers are
+    running sums of steps up and down, and take the same work however many rows a frame holds.
+    """
+    def step(at: Column, n: Column, d: Column, row: Column) -> Column:
+        return F.struct(at.alias("at"), n.cast("int").alias("n"), d.cast("int").alias("d"), row.alias("row"))
+
+    tmp = df.withColumn("_id", F.struct(*df.columns)).select(*by, F.col(value).alias("_v"), F.col(time_us).alias("_t"), "_id")
+    tmp = tmp.withColumn("_b", -F.floor(F.col("_t") / F.lit(width_us)).cast("long"))
+    tmp = scan_keys(tmp, [*by, "_v"], "_b", [-F.col("_t"), F.xxhash64("_id")], strict_last={"_next": F.col("_t")})
+    ends, known, zero = F.col("_t") + width_us, F.col("_v").isNotNull().cast("int"), F.lit(0)
+    none = F.lit(None).cast(tmp.schema["_id"].dataType)
+    steps = F.array(step(F.col("_t"), F.lit(1), known, none), step(ends, F.lit(-1), zero, none),
+                    step(F.least(ends, "_next"), zero, -known, none), step(F.col("_t"), zero, zero, F.col("_id")))
+    log = tmp.select(*by, F.explode(steps).alias("s")).select(*by, "s.*")
+    log = log.withColumn("_b", F.floor(F.col("at") / F.lit(width_us)).cast("long"))
+    log = scan_keys(log, by, "_b", [F.col("at"), F.col("row").isNotNull(), F.xxhash64("row")],
+                    running={rows: ("sum", F.col("n")), distinct: ("sum", F.col("d"))})
+    return log.where("row is not null").select("row.*", F.col(rows).cast("long").alias(rows), F.col(distinct).cast("long").alias(distinct))

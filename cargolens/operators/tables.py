@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -427,6 +429,24 @@ def sample_groups(df: DataFrame, by: list[str], n: int | None = None, frac: floa
             .where(F.col("_rk") <= n).drop("_h", "_rk"))
 
 
+def weighted_sample(df: DataFrame, by: list[str], weight: str, fraction: float, seed: int, key: list[str]) -> DataFrame:
+    """Draw ``fraction`` of each group's rows without replacement, each draw with chances in proportion to ``weight``.
+
+    The number drawn is rounded, halves to even. Every row gets a random time that is
+    exponential with its weight as rate; the first to arrive are the draws. Times depend on ``key`` and ``seed`` only, and
+    a row's place is counted in buckets of time, so a group may hold any share of all rows. Rows without a
+    weight above 0 are left out.
+    """
+    u = (F.xxhash64(*key, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / F.lit(float(1 << 53))
+    timed = df.where(F.col(weight) > 0).withColumn("_time", -F.log(u) / F.col(weight).cast("double"))
+    timed = timed.withColumn("_b", F.floor(16 * F.log2("_time")))
+    sizes = timed.groupBy(*[F.col(c).alias(f"_s_{c}") for c in by]).agg(
+        F.bround(F.count(F.lit(1)) * F.lit(Decimal(str(fraction))), 0).alias("_draws"))
+    placed = O.row_positions(timed, by, "_b", [F.col("_time"), *[F.col(c) for c in key]], "_place")
+    drawn = placed.join(sizes, _and([F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in by] or [F.lit(True)]))
+    return drawn.where(F.col("_place") < F.col("_draws")).select(*df.columns)
+
+
 def business_days(start: Column, end: Column, holidays: list[str] | None = None) -> Column:
     """Array of Monday-to-Friday dates from ``start`` to ``end`` that are not holidays."""
     hol = F.array(*[F.lit(h).cast("date") for h in holidays]) if holidays else F.array().cast("array<date>")

@@ -142,10 +142,9 @@ def running_change_count(changes: DataFrame) -> DataFrame:
 
 def trailing_day_changes(changes: DataFrame) -> DataFrame:
     """Per order: changes (and distinct statuses) in the 24 hours up to each arrival."""
-    d = _order_changes(changes).withColumn("_us", F.unix_micros("arrival_ts"))
-    aggs = {"changes_24h": F.count(F.lit(1)), "_st": F.collect_set("status")}
-    out = O.rolling_time(d, ["order_no"], "_us", DAY_US, aggs, bucket_width=DAY_US)
-    return out.select("event_id", "order_no", "changes_24h", F.size("_st").cast("long").alias("distinct_status_24h"))
+    d = _order_changes(changes).select("event_id", "order_no", "status", F.unix_micros("arrival_ts").alias("_us"))
+    out = O.trailing_counts(d, ["order_no"], "_us", DAY_US, "status", "changes_24h", "distinct_status_24h")
+    return out.select("event_id", "order_no", "changes_24h", "distinct_status_24h")
 
 
 def first_last_changes(changes: DataFrame, k: int = 2) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.feed import parse_decimal, parse_event_time, parse_weight
 from cargolens.operators import ordered as O
+from cargolens.operators import tables as T
 from cargolens.plans.feed_reports import NET_COLUMNS, file_path_parts, kind_filter
 
 WEEK_SECONDS = 7 * O.DAY_SECONDS
@@ -37,15 +38,45 @@ def shipment_versions(feed: DataFrame, stage: str = "prod") -> DataFrame:
     """
     rows = (kind_filter(feed, ["shipment-info"], stage).where((F.col("record_type") == "NEW") & F.col("file_nbr").isNotNull())
             .withColumn("valid_from", parse_event_time(F.col("event_date"))).where(F.col("valid_from").isNotNull()))
-    states = rows.groupBy("file_nbr", "valid_from").agg(
-        F.max_by(F.struct(*NET_COLUMNS), F.struct("file_path", "line_no")).alias("state"))
+    return _versions(rows, ["file_nbr"], F.struct(*NET_COLUMNS))
+
+
+def _versions(rows: DataFrame, by: list[str], state: Column) -> DataFrame:
+    """The states of each key as numbered versions; ``rows`` have ``valid_from`` and their place in the feed."""
+    states = rows.groupBy(*by, "valid_from").agg(F.max_by(state, F.struct("file_path", "line_no")).alias("state"))
     states = states.withColumn("_b", O.time_bucket(F.col("valid_from"), WEEK_SECONDS))
     at = F.unix_micros("valid_from")
-    states = O.carry_last(states, ["file_nbr"], "_b", [at], F.col("state"), "_before", include_current=False)
+    states = O.carry_last(states, by, "_b", [at], F.col("state"), "_before", include_current=False)
     opened = states.where(~F.col("state").eqNullSafe(F.col("_before"))).drop("_before")
-    opened = O.row_positions(opened, ["file_nbr"], "_b", [at], "_p").withColumn("_b", -F.col("_b"))
-    opened = O.carry_last(opened, ["file_nbr"], "_b", [-at], F.col("valid_from"), "valid_to", include_current=False)
-    return opened.select("file_nbr", (F.col("_p") + 1).alias("version"), "valid_from", "valid_to", "state.*")
+    opened = O.row_positions(opened, by, "_b", [at], "_p").withColumn("_b", -F.col("_b"))
+    opened = O.carry_last(opened, by, "_b", [-at], F.col("valid_from"), "valid_to", include_current=False)
+    return opened.select(*by, (F.col("_p") + 1).alias("version"), "valid_from", "valid_to", "state.*")
+
+
+def invoice_basis_history(feed: DataFrame, stage: str = "prod") -> DataFrame:
+    """Which version of its shipment applied while each invoiced amount stood.
+
+    ``unrevised`` marks times in which the shipment had changed after the amount was set.
+    """
+    rows = kind_filter(feed, ["customer-invoices"], stage).where(
+        (F.col("record_type") == "NEW") & F.col("file_nbr").isNotNull() & F.col("invoice_nbr").isNotNull())
+    rows = rows.withColumn("valid_from", parse_event_time(F.col("event_date"))).where(F.col("valid_from").isNotNull())
+    amounts = _versions(rows, ["file_nbr", "invoice_nbr"], F.struct(
+        parse_decimal(F.col("invoice_total")).alias("total"), F.upper(F.trim(F.coalesce("currency", F.lit("")))).alias("currency")))
+    amounts = amounts.select("file_nbr", "invoice_nbr", "total", "currency", F.col("valid_from").alias("set_at"),
+                             F.col("valid_to").alias("replaced_at"))
+    both = O.overlap_join(amounts, shipment_versions(feed, stage).select("file_nbr", "version", "valid_from", "valid_to"), ["file_nbr"],
+                          ("set_at", "replaced_at"), ("valid_from", "valid_to"), bucket_seconds=WEEK_SECONDS)
+    return both.select("file_nbr", "invoice_nbr", F.greatest("set_at", "valid_from").alias("from_time"),
+                       F.least("replaced_at", "valid_to").alias("to_time"), "total", "currency", "version",
+                       (F.col("valid_from") > F.col("set_at")).alias("unrevised"))
+
+
+def invoice_audit_sample(feed: DataFrame, fraction: float = 0.05, seed: int = 0, stage: str = "prod") -> DataFrame:
+    """Invoices drawn for an audit, a share of each currency's, larger totals being more likely."""
+    invoices = dated_invoices(feed, stage).where(F.col("total") > 0)
+    drawn = T.weighted_sample(invoices, ["currency"], "total", fraction, seed, ["bill_to_nbr", "invoice_nbr"])
+    return drawn.select("bill_to_nbr", "invoice_nbr", "currency", "total", "file_path", "line_no")
 
 
 def dated_invoices(feed: DataFrame, stage: str = "prod") -> DataFrame:

@@ -668,3 +668,8 @@ def invoice_basis_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def invoice_audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0.05, seed: int = 0) -> DataFrame:
     """Invoices drawn for a manual audit, larger totals being more likely."""
     return his.invoice_audit_sample(_t(spark, base_dir, "feed_rows"), fraction, seed)
+
+
+def broker_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Times when the broker accepted nothing, and the messages caught in them that never got through."""
+    return pub.broker_outages(_t(spark, base_dir, "broker_receipts"))

@@ -673,3 +673,9 @@ def invoice_audit_sample(spark: SparkSession, base_dir: str, fraction: float = 0
 def broker_outages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Times when the broker accepted nothing, and the messages caught in them that never got through."""
     return pub.broker_outages(_t(spark, base_dir, "broker_receipts"))
+
+
+def feed_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each diff file continues where the one before it left off."""
+    feed = _t(spark, base_dir, "feed_rows")
+    return his.feed_continuity(feed, his.feed_file_registry(_t(spark, base_dir, "file_notices"), feed))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.feed import parse_decimal, parse_event_time, parse_weight
 from cargolens.operators import ordered as O
 from cargolens.operators import tables as T
-from cargolens.plans.feed_reports import NET_COLUMNS, file_path_parts, kind_filter
+from cargolens.plans.feed_reports import NET_COLUMNS, file_path_parts, kind_filter, with_kind
 
 WEEK_SECONDS = 7 * O.DAY_SECONDS
 
@@ -79,6 +79,33 @@ def invoice_audit_sample(feed: DataFrame, fraction: float = 0.05, seed: int = 0,
     return drawn.select("bill_to_nbr", "invoice_nbr", "currency", "total", "file_path", "line_no")
 
 
+#: What a diff row says of its shipment, besides its id, type and time.
+CHAIN_COLUMNS = ["bill_to_nbr", "source_system", "order_status", "house_bill", "shipper_name", "consignee_name", "origin_city", "dest_city",
+                 "pieces", "weight_lb", "service_level", "eta_date", "invoice_nbr", "invoice_total", "currency", "remarks"]
+
+
+def feed_continuity(feed: DataFrame, registry: DataFrame, stage: str = "prod") -> DataFrame:
+    """Whether each file's OLD rows are what the file before it left behind; ``broken_fields`` differ where one was lost or misordered.
+
+    Files follow each other by arrival. A shipment's first OLD row in a file is compared with its last NEW row in the
+    nearest earlier file of the same kind that has one.
+    """
+    rows = with_kind(feed, stage).where(F.col("kind").isNotNull() & F.col("file_nbr").isNotNull() & F.col("record_type").isin("OLD", "NEW"))
+    is_new, state = F.col("record_type") == "NEW", F.struct(*CHAIN_COLUMNS)
+    # Within a file the OLD row is compared before the NEW one counts.
+    rows = rows.groupBy("kind", "file_path", "file_nbr", is_new.alias("_new")).agg(
+        F.max_by(state, F.when(is_new, F.col("line_no")).otherwise(-F.col("line_no"))).alias("_state"))
+    rows = rows.join(registry.select("file_path", "arrived_at"), "file_path", "left")
+    at = O.time_key(F.col("arrived_at"), nulls_first=False)
+    rows = rows.withColumn("_b", O.time_bucket(F.col("arrived_at"), WEEK_SECONDS, nulls_first=False))
+    rows = O.carry_last(rows, ["kind", "file_nbr"], "_b", [at, F.col("file_path"), F.col("_new")],
+                        F.when(F.col("_new"), F.struct("file_path", "_state")), "_left", include_current=False)
+    broken = F.array_compact(F.array(*[F.when(~F.col(f"_state.{c}").eqNullSafe(F.col(f"_left._state.{c}")), F.lit(c))
+                                       for c in sorted(CHAIN_COLUMNS)]))
+    return rows.where(~F.col("_new") & F.col("_left").isNotNull()).select(
+        "file_path", "file_nbr", F.col("_left.file_path").alias("earlier_file"), broken.alias("broken_fields"))
+
+
 def dated_invoices(feed: DataFrame, stage: str = "prod") -> DataFrame:
     """The last row of every invoice that names a customer, a number and a time, with its total and currency."""
     rows = kind_filter(feed, ["customer-invoices"], stage).where(

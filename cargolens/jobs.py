@@ -679,3 +679,8 @@ def feed_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each diff file continues where the one before it left off."""
     feed = _t(spark, base_dir, "feed_rows")
     return his.feed_continuity(feed, his.feed_file_registry(_t(spark, base_dir, "file_notices"), feed))
+
+
+def foreign_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many change messages show a customer values from rows that belong to another customer."""
+    return pub.foreign_value_audit(*(_t(spark, base_dir, n) for n in ("feed_rows", "x12_codes", "customer_map", "subscriptions")))

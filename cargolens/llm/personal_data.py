@@ -83,15 +83,18 @@ _AROUND = 40
 _LONG = 2000
 
 
+def _beside(character: str) -> str:
+    return "none" if not character or character.isspace() else "word" if character.isalnum() else character
+
+
 def _features(text: str, start: int, end: int) -> tuple[str, ...]:
     """What a whole span looks like, and what stands next to it."""
     span = text[start:end]
     digits = _NO_DIGIT.sub("", span)
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 20)) + "n", span))
-    side = lambda c: "none" if not c or c.isspace() else "word" if c.isalnum() else c
     before = text[max(0, start - 20):start].split()
-    out = ["any", f"shape {re.sub(r'[0-9]+n', 'n', shape)}", f"digits {len(digits)}", f"left {side(text[start - 1:start])}",
-           f"right {side(text[end:end + 1])}", f"first {shape[0]}", f"word {before[-1].lower().strip(':.') if before else ''}"]
+    out = ["any", f"shape {re.sub(r'[0-9]+n', 'n', shape)}", f"digits {len(digits)}", f"left {_beside(text[start - 1:start])}",
+           f"right {_beside(text[end:end + 1])}", f"first {shape[0]}", f"word {before[-1].lower().strip(':.') if before else ''}"]
     if "a" not in shape:
         out.append(f"groups {shape}")
     if len(digits) >= 16:

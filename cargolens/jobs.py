@@ -14,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.functions.feed import KIND_COLUMNS
 from cargolens.plans import change_reports as chg
 from cargolens.plans import custom as cus
 from cargolens.plans import feed_reports as rep
@@ -22,12 +23,13 @@ from cargolens.plans import messages as msg
 from cargolens.plans import order_flow as flo
 from cargolens.plans import parties as par
 from cargolens.plans import publishing as pub
+from cargolens.plans import shipment_copies as cop
 from cargolens.plans import storage as sto
 from cargolens.plans import subscriptions as sub
 from cargolens.plans import tracking as trk
 from cargolens.plans import volume_trends as vol
 from cargolens.session import ensure_settings, scratch_dir
-from cargolens.sources.delimited import write_diff_file
+from cargolens.sources.delimited import read_diff_run, write_diff_file
 from cargolens.tables import read_table, write_table
 
 
@@ -38,22 +40,37 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- messages
 
-def shipment_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signed FULL and last-step DIFF messages of shipment files (ShipmentUpdates)."""
-    return msg.shipment_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
-                                 _t(spark, base_dir, "subscriptions"))
+def _publish(spark: SparkSession, base_dir: str, feed: DataFrame, kind: str, folder: str) -> DataFrame:
+    """Build the signed messages of one feed kind once, store them as ``messages``, and page them by topic in ``outbox``."""
+    codes = _t(spark, base_dir, "x12_codes") if kind == "shipment-milestone" else None
+    messages = write_table(msg.kind_messages(feed, _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "subscriptions"), kind,
+                                             codes, keep_order=True), folder, "messages")
+    pub.write_outbox(messages, _t(spark, base_dir, "event_types"), f"{folder}/outbox")
+    return messages.select(msg.MESSAGE_COLUMNS)
 
 
-def invoice_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signed FULL and last-step DIFF messages of invoice files (CustomerInvoices)."""
-    return msg.invoice_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
-                                _t(spark, base_dir, "subscriptions"))
+def shipment_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Signed FULL and last-step DIFF messages of shipment files (ShipmentUpdates), also stored as an ``outbox`` by topic."""
+    return _publish(spark, base_dir, _t(spark, base_dir, "feed_rows"), "shipment-info", output or scratch_dir(spark, "messages"))
 
 
-def milestone_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Signed FULL and diff-history messages of milestone files (Milestone)."""
-    return msg.milestone_messages(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "x12_codes"),
-                                  _t(spark, base_dir, "customer_map"), _t(spark, base_dir, "subscriptions"))
+def invoice_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Signed FULL and last-step DIFF messages of invoice files (CustomerInvoices), also stored as an ``outbox`` by topic."""
+    return _publish(spark, base_dir, _t(spark, base_dir, "feed_rows"), "customer-invoices", output or scratch_dir(spark, "messages"))
+
+
+def milestone_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Signed FULL and diff-history DIFF messages of milestone files (Milestone), also stored as an ``outbox`` by topic."""
+    return _publish(spark, base_dir, _t(spark, base_dir, "feed_rows"), "shipment-milestone", output or scratch_dir(spark, "messages"))
+
+
+def snapshot_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """From two shipment snapshots to messages: write their differences as a diff file and publish what is read back from it."""
+    output = output or scratch_dir(spark, "snapshot-messages")
+    columns = KIND_COLUMNS["shipment-info"]
+    rows = rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows")).select(columns).orderBy("file_nbr", F.desc("record_type"))
+    path = write_diff_file(rows, output, "prod", "shipment-info", datetime.now(UTC).strftime("%Y%m%dT%H%M-p00-00001"))
+    return _publish(spark, base_dir, read_diff_run(spark, path, columns), "shipment-info", output).drop("file_path")
 
 
 def all_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,10 +106,22 @@ def tracking_events(spark: SparkSession, base_dir: str, output: str | None = Non
     return ledger
 
 
-def tracking_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One outbox message per Pending ledger row and full-payload subscriber."""
-    return trk.tracking_deliveries_from_ledger(_ledger(spark, base_dir), _t(spark, base_dir, "event_types"),
-                                               _t(spark, base_dir, "subscriptions"))
+def _deliveries(spark: SparkSession, base_dir: str, ledger: DataFrame) -> DataFrame:
+    return trk.tracking_deliveries_from_ledger(ledger, _t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"))
+
+
+def tracking_deliveries(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """One outbox message per Pending ledger row and full-payload subscriber.
+
+    Stores the ``ledger`` and the ``outbox``. Once all messages are in the outbox, their ledger rows become Delivered.
+    """
+    output = output or scratch_dir(spark, "deliveries")
+    path, now = f"{output}/ledger", F.current_timestamp()
+    trk.write_ledger(_ledger(spark, base_dir), path, now, F.unix_micros(now))
+    pending = trk.read_ledger(spark, path).where("delivery_status = 'Pending'")
+    outbox = write_table(_deliveries(spark, base_dir, pending), output, "outbox")
+    trk.write_ledger(pending.withColumn("delivery_status", F.lit("Delivered")), path, now, F.unix_micros(now))
+    return outbox
 
 
 def process_state_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
@@ -196,8 +225,12 @@ def file_path_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.file_path_parts(_t(spark, base_dir, "feed_rows"))
 
 
-def feed_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per file: rows dropped under each rule, accepted rows and repeated ids."""
+def feed_quality_report(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Per file: rows dropped under each rule, accepted rows and repeated ids.
+
+    Stores the dropped rows with their reasons as ``quarantine``.
+    """
+    write_table(feed_quarantine(spark, base_dir), output or scratch_dir(spark, "quality"), "quarantine")
     return rep.feed_quality_report(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"))
 
 
@@ -318,7 +351,7 @@ def snapshot_diff(spark: SparkSession, base_dir: str, output: str | None = None)
     """
     output = output or scratch_dir(spark, "snapshot-diff")
     rows = write_table(rep.shipment_snapshot_diff(_t(spark, base_dir, "feed_rows")), output, "snapshot_diff")
-    write_diff_file(rows, output, "prod", "shipment-info", datetime.now(UTC).strftime("%Y%m%d%H%M%S"))
+    write_diff_file(rows, output, "prod", "shipment-info", datetime.now(UTC).strftime("%Y%m%dT%H%M-p00-00001"))
     return rows
 
 
@@ -568,7 +601,7 @@ def field_change_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 def subscriber_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event type and preference: subscribers and the messages they would receive."""
     return pub.subscriber_reach(_t(spark, base_dir, "event_types"), _t(spark, base_dir, "subscriptions"),
-                                _addressees(spark, base_dir), tracking_deliveries(spark, base_dir))
+                                _addressees(spark, base_dir), _deliveries(spark, base_dir, _ledger(spark, base_dir)))
 
 
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -684,3 +717,27 @@ def feed_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
 def foreign_value_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many change messages show a customer values from rows that belong to another customer."""
     return pub.foreign_value_audit(*(_t(spark, base_dir, n) for n in ("feed_rows", "x12_codes", "customer_map", "subscriptions")))
+
+
+def _registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return his.feed_file_registry(_t(spark, base_dir, "file_notices"), _t(spark, base_dir, "feed_rows"))
+
+
+def current_shipments(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Every shipment as the feed's files left it, deletions included.
+
+    The table is kept under ``output``: a later run with the same folder applies only new files.
+    """
+    return cop.update_current_shipments(_t(spark, base_dir, "feed_rows"), _registry(spark, base_dir),
+                                        output or scratch_dir(spark, "current-shipments"))
+
+
+def change_copy_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that a customer who follows change messages only has wrong in the end."""
+    return cop.change_copy_drift(_t(spark, base_dir, "feed_rows"), _t(spark, base_dir, "customer_map"),
+                                 _t(spark, base_dir, "subscriptions"), _registry(spark, base_dir))
+
+
+def estimated_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When open orders without a promised arrival should be delivered, judging by delivered ones."""
+    return flo.estimated_arrivals(_t(spark, base_dir, "milestone_changes"), _t(spark, base_dir, "order_headers"))

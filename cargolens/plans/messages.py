@@ -391,7 +391,7 @@ def all_messages(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs: Da
     return signed.select(*cols)
 
 
-def _subscribed(messages: DataFrame, subs: DataFrame) -> DataFrame:
+def subscribed(messages: DataFrame, subs: DataFrame) -> DataFrame:
     """The messages whose customer subscribes to their kind and has a secret to sign with."""
     who = subs.where(F.col("event_type").isin(*KIND_EVENT_TYPE.values()) & F.col("shared_secret").isNotNull()).select(
         "customer_id", F.col("event_type").alias("_type"))
@@ -421,7 +421,7 @@ def message_addressees(feed: DataFrame, customers: DataFrame, subs: DataFrame, s
     rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "record_type", "_pos",
                        F.bool_or(F.col("record_type") == "OLD").over(part).alias("_has_old"),
                        (F.row_number().over(newest) == 1).alias("_last")).where("record_type = 'NEW'")
-    return _subscribed(_one_by_one(rows, F.col("_last") & F.col("_has_old"), F.lit(None)).drop("_changed"), subs)
+    return subscribed(_one_by_one(rows, F.col("_last") & F.col("_has_old"), F.lit(None)).drop("_changed"), subs)
 
 
 def message_changes(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs: DataFrame,
@@ -433,7 +433,7 @@ def message_changes(feed: DataFrame, x12: DataFrame, customers: DataFrame, subs:
                      F.sum(own).over(Window.partitionBy("file_path", "file_nbr"))).otherwise(own)
     rows = rows.select("file_path", "_kind", "file_nbr", "customer_id", "_pos",
                        (F.col("_last") & F.col("_old").isNotNull()).alias("_diff"), changed.alias("_listed"))
-    return _subscribed(_one_by_one(rows, F.col("_diff"), F.col("_listed")), subs)
+    return subscribed(_one_by_one(rows, F.col("_diff"), F.col("_listed")), subs)
 
 
 def milestone_diff_cells(feed: DataFrame, x12: DataFrame, customers: DataFrame, stage: str = "prod") -> DataFrame:

@@ -1,4 +1,4 @@
-"""How orders move: silence after a change, work per shift, and performance per lane."""
+"""How orders move: silence after a change, work per shift, performance per lane, and expected arrivals."""
 
 from __future__ import annotations
 
@@ -84,3 +84,29 @@ def lane_performance(changes: DataFrame, headers: DataFrame, shippers: DataFrame
     return per.join(median, lane, "left").select(
         *lane, "orders", "delivered", "with_eta", "on_time",
         F.try_divide(F.col("on_time"), F.col("with_eta")).alias("on_time_share"), "median_hours")
+
+
+def estimated_arrivals(changes: DataFrame, headers: DataFrame) -> DataFrame:
+    """When open orders without a promised arrival should be delivered.
+
+    Delivered orders show how long delivery took from each status they had, counted from its latest change. An open
+    order gets the median of its present status; without an example it gets no estimate.
+    """
+    d = decoded_changes(changes).where(F.col("order_no").isNotNull()).withColumn("t", F.when(
+        is_known(F.col("status")) & (F.col("event_text") != SENTINEL_TIME), parse_event_time_ms(F.col("event_text"))))
+    orders = d.groupBy("order_no").agg(
+        F.min(F.when(F.col("status") == "DEL", F.col("t"))).alias("delivered_at"),
+        F.max(F.when(F.col("t").isNotNull(), F.struct("t", "seq_nbr", "event_id", "status"))).alias("latest"),
+        F.count_if(F.col("status").isin("DEL", "CAN")).alias("closing"))
+    done = orders.where(F.col("delivered_at").isNotNull()).select("order_no", "delivered_at")
+    took = (d.join(done, "order_no").where(F.col("t") < F.col("delivered_at")).groupBy("order_no", "status")
+            .agg(F.min(F.unix_micros("delivered_at") - F.unix_micros("t")).alias("took")))
+    typical = S.exact_quantiles(took, ["status"], "took", {"median": 0.5}).select("status", F.col("n").alias("examples"), "median")
+    promised = F.when(F.col("eta_datetime") != SENTINEL_TIME, parse_event_time_ms(F.col("eta_datetime")))
+    waiting = headers.where(promised.isNull()).select(F.col("order_no").alias("_header"), F.col("order_no").cast("string").alias("order_no"))
+    still_open = orders.where((F.col("closing") == 0) & F.col("latest").isNotNull()).select(
+        "order_no", "latest.status", F.col("latest.t").alias("status_time"))
+    return waiting.join(still_open, "order_no").join(typical, "status", "left").select(
+        F.col("_header").alias("order_no"), "status", "status_time", F.coalesce("examples", F.lit(0)).cast("long").alias("examples"),
+        (F.col("median") / HOUR_US).alias("typical_hours"),
+        F.timestamp_micros(F.unix_micros("status_time") + F.col("median").cast("long")).alias("estimated_arrival"))

@@ -112,7 +112,7 @@ def test_state_log_keeps_every_step(spark, tmp_path):
 
 def test_snapshot_diff_is_written_as_a_feed(spark, tmp_path):
     rows = jobs.snapshot_diff(spark, data_dir("sf0.001"), str(tmp_path))
-    (feed,) = tmp_path.glob("prod-shipment-info-*-diff")
+    (feed,) = tmp_path.glob("prod-shipment-info-*-diff.csv000")
     back = delimited.read_diff_feed(spark, str(feed))
     key = ["file_nbr", "record_type", "id"]
     assert sorted(tuple(r) for r in back.select(key).collect()) == sorted(

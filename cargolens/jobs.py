@@ -616,7 +616,8 @@ def tracking_error_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """All messages routed to their topic and paged per file, with stable ids."""
-    out = pub.route_topics(pub.paged_messages(_messages_with_stats(spark, base_dir)),
+    messages = write_table(_messages_with_stats(spark, base_dir), scratch_dir(spark, "messages"), "messages")
+    out = pub.route_topics(pub.paged_messages(messages),
                            _t(spark, base_dir, "event_types"))
     return out.select("message_id", "topic", "file_path", "page", "message_kind", "id", "file_nbr",
                       "customer_id", "body", "signature")

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLOTS = 4096
+#: Rows of a slot are numbered in this many pieces, so that no task sorts a whole slot.
+PIECES = 64
 EVEN = 0.01
 
 
@@ -112,16 +114,21 @@ def write_shards(df: DataFrame, slot_map: DataFrame, path: str, key: str = "doc_
     """Write sized records as Parquet, one folder for each shard, with their position in it.
 
     ``slot`` counts a shard's rows from 0 without gaps: first come the rows of
-    its lowest virtual slot, by key. Rows are numbered within virtual slots,
-    each a small fraction of the data, so no task holds a shard. Repeated rows
-    get positions of their own.
+    its lowest virtual slot, piece by piece, by key. A hash of key and size
+    cuts slots into pieces, each a tiny fraction of the data, so no task holds
+    a shard or a slot, and rows without a key spread out too. Repeated rows get
+    positions of their own.
     """
-    in_shard = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (slot_sizes(df).join(F.broadcast(slot_map), "virtual_slot")  # both have one row for each slot
-              .select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(in_shard), F.lit(0)).alias("start")))
-    in_slot = Window.partitionBy("virtual_slot").orderBy(key)
-    (df.withColumn("nth", F.row_number().over(in_slot) - 1)
-     .join(F.broadcast(starts), "virtual_slot").withColumn("slot", F.col("start") + F.col("nth")).drop("start", "nth")
+    piece = ["virtual_slot", "_piece"]
+    df = df.withColumn("_piece", F.pmod(F.xxhash64(F.lit(1), key, "size"), F.lit(PIECES)).cast("int"))
+    in_shard = Window.partitionBy("shard").orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (df.groupBy(*piece).agg(F.count(F.lit(1)).alias("rows"))
+              .join(F.broadcast(slot_map), "virtual_slot")  # one row for each slot
+              .select(*piece, "shard", F.coalesce(F.sum("rows").over(in_shard), F.lit(0)).alias("_start")))
+    in_piece = Window.partitionBy(*piece).orderBy(key)
+    (df.withColumn("_nth", F.row_number().over(in_piece) - 1)
+     .join(F.broadcast(starts), piece)  # at most SLOTS * PIECES rows
+     .withColumn("slot", F.col("_start") + F.col("_nth")).drop("_start", "_nth", "_piece")
      .write.partitionBy("shard").parquet(path))
 
 

@@ -17,6 +17,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import pyarrow as pa
 import zstandard
@@ -32,6 +33,8 @@ ZSTD_FRAME = 0xFD2FB528
 SEPARATOR = "P*M\x18\x00\x00\x00\x00"
 #: Each archive's dictionary is trained on this many bytes of its own first records, at most.
 TRAINING_BYTES, DICTIONARY_BYTES = 1 << 20, 1 << 15
+#: An archive ends after this many bytes of records, or lines of text, so that readers can hold it.
+ARCHIVE_BYTES, ARCHIVE_LINES = 256 << 20, 1 << 17
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 ID_PREFIX = "urn:record:"
 _CHUNK = 1 << 16
@@ -104,20 +107,46 @@ def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
             yield coder.compress(record)
 
 
-def write_archives(records: DataFrame, path: str, date: str) -> None:
-    """Write record_id, uri, payload and refers_to as archives in the new folder ``path``, one for each task.
+def _lines(records: Iterator[bytes], most_bytes: int) -> Iterator[bytes]:
+    """The frames of as many archives as the records need, ARCHIVE_LINES for each but the last.
 
-    An archive is as large as a partition of ``records``; readers take
-    archives of up to 2 GB, so keep partitions below that.
+    The text writer starts a new file after that many lines. An archive that is
+    full before ends in empty lines, each an empty skippable frame.
+    """
+    def part(record: bytes) -> Iterator[bytes]:
+        size = len(record)
+        yield record
+        # One line is the dictionary's.
+        for record in islice(records, ARCHIVE_LINES - 2) if size < most_bytes else ():
+            size += len(record)
+            yield record
+            if size >= most_bytes:
+                return
+
+    missing = 0
+    for record in records:
+        yield from repeat(b"", missing)
+        missing = ARCHIVE_LINES
+        for frame in _frames(part(record)):
+            missing -= 1
+            yield frame
+
+
+def write_archives(records: DataFrame, path: str, date: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write record_id, uri, payload and refers_to as archives in the new folder ``path``.
+
+    Each task begins a new archive after ``archive_bytes`` of records; only a
+    single larger record makes one larger.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (record_bytes(i, uri, date, payload, to) for part in slices(batches, "payload")
                 for i, uri, payload, to in zip(*(c.to_pylist() for c in part.columns), strict=True))
-        for frame in _frames(rows):
+        for frame in _lines(rows, archive_bytes):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["frame"])
 
     frames = records.select("record_id", "uri", "payload", "refers_to").mapInArrow(run, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    (frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR)
+     .option("maxRecordsPerFile", ARCHIVE_LINES).text(path))
 
 
 def archive_records(archive: bytes) -> Iterator[bytes]:

@@ -51,6 +51,18 @@ def test_archive_round_trip(spark, tmp_path):
                    (5, "response", None, 300_000, b"x" * 300_000, None)]
 
 
+def test_large_partitions_are_cut_into_archives(spark, tmp_path):
+    rnd = random.Random(9)
+    rows = [(i, "u", rnd.randbytes(rnd.choice([0, 10, 40_000])), None) for i in range(40)] + [(40, "u", b"x" * 500_000, None), (41, "u", b"", None)]
+    records = spark.createDataFrame(rows, "record_id long, uri string, payload binary, refers_to long").coalesce(1)
+    warc.write_archives(records, f"{tmp_path}/w", "2026-01-01T00:00:00Z", archive_bytes=200_000)
+    archives = list((tmp_path / "w").glob("part-*"))
+    # 131,072 empty frames of 8 bytes fill up each archive but the last.
+    assert len(archives) > 2 and max(f.stat().st_size for f in archives) < 300_000 + 8 * warc.ARCHIVE_LINES
+    got = warc.read_archives(spark, f"{tmp_path}/w").collect()
+    assert sorted((r.record_id, bytes(r.payload)) for r in got) == [(i, p) for i, _, p, _ in rows]
+
+
 def test_damaged_records_are_reported():
     good = warc.record_bytes(7, "u", "2026-01-01T00:00:00Z", b"hello", None)
     assert warc.parse_record(good)["payload"] == b"hello"
@@ -118,6 +130,18 @@ def test_shards_are_even_and_gapless(spark, tmp_path):
         assert sorted(r.slot for r in rows if r.shard == s) == list(range(sum(r.shard == s for r in rows)))
 
 
+def test_records_without_a_key_are_numbered_in_pieces(spark, tmp_path):
+    # Without pieces, all of them would be sorted by one task.
+    rows = [(None, "x" * (i % 700)) for i in range(3000)] + [(i, "y") for i in range(50)] * 2
+    records = sharding.sized(spark.createDataFrame(rows, "doc_id long, text string"))
+    sharding.start_map(records, f"{tmp_path}/map", 3)
+    sharding.write_shards(records, sharding.read_map(spark, f"{tmp_path}/map"), f"{tmp_path}/out")
+    got = sharding.read_shards(spark, f"{tmp_path}/out").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in got) == sorted((k is None, k or 0, t) for k, t in rows)
+    for s in range(3):
+        assert sorted(r.slot for r in got if r.shard == s) == list(range(sum(r.shard == s for r in got)))
+
+
 def test_rebalancing_edits_the_map_and_moves_little(spark, tmp_path):
     records = sharding.sized(documents(spark, ["x" * (i % 90) for i in range(2000)]))
     sharding.start_map(records, f"{tmp_path}/map", 4)

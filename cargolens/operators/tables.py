@@ -186,6 +186,25 @@ def resample(df: DataFrame, ts: str, unit: str, aggs: dict[str, Column], by: lis
     return grid.join(g, by + ["_bucket"], "left").withColumnRenamed("_bucket", f"{ts}_{unit}")
 
 
+def resample_every(df: DataFrame, at: Column, width: int, aggs: dict[str, Column], out: str, by: list[str] | None = None,
+                   origin: int = 0, closed: str = "left", label: str = "left") -> DataFrame:
+    """Aggregate rows into buckets of equal ``width``, empty ones between a key's first and last included.
+
+    ``at`` is a whole number, such as microseconds or days. Edges lie at ``origin`` and every ``width`` from there. A
+    row on an edge belongs to the bucket that is ``closed`` there: the one that it begins (``left``) or ends (``right``).
+    Column ``out`` is the bucket's ``label`` edge. Rows without a number are left out; aggregates of empty buckets are null.
+    """
+    if {closed, label} - {"left", "right"}:
+        raise ValueError(f"closed and label are 'left' or 'right', not {closed!r} and {label!r}")
+    by = by or []
+    first = at - F.pmod(at - origin, F.lit(width)) if closed == "left" else at + F.pmod(origin - at, F.lit(width)) - width
+    edge = first if label == "left" else first + width
+    found = df.withColumn(out, edge.cast("long")).where(F.col(out).isNotNull()).groupBy(*by, out).agg(*[v.alias(k) for k, v in aggs.items()])
+    span = found.groupBy(*by).agg(F.min(out).alias("_a"), F.max(out).alias("_z")).where("_a is not null")
+    grid = span.select(*by, F.explode(F.sequence("_a", "_z", F.lit(width).cast("long"))).alias(out))
+    return _null_safe(grid, found, [*by, out], "left")
+
+
 # --------------------------------------------------------------------------- order
 
 def sort_rows(df: DataFrame, keys: list[str], ascending: list[bool] | None = None,

@@ -365,8 +365,8 @@ def weight_bins(feed: DataFrame, edges: tuple[float, ...] = (0, 100, 500, 1000,
     fixed = F.lit(len(edges))
     for i in range(len(edges) - 1, -1, -1):
         fixed = F.when(w <= edges[i], F.lit(i)).otherwise(fixed)
-    q = rows.agg(F.percentile("weight", [0.25, 0.5, 0.75]).alias("q")).scalar()
-    quart = F.when(w <= q[0], 1).when(w <= q[1], 2).when(w <= q[2], 3).otherwise(4)
+    q = S.exact_quantiles(rows, [], "weight", {"a": 0.25, "b": 0.5, "c": 0.75}).select(F.struct("a", "b", "c")).scalar()
+    quart = F.when(w <= q["a"], 1).when(w <= q["b"], 2).when(w <= q["c"], 3).otherwise(4)
     return rows.select("file_path", "line_no", "weight", fixed.cast("int").alias("fixed_bin"),
                        quart.cast("int").alias("quartile_bin"))
 

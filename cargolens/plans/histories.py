@@ -121,14 +121,10 @@ def dated_invoices(feed: DataFrame, stage: str = "prod") -> DataFrame:
 
 def weekly_statements(feed: DataFrame, stage: str = "prod") -> DataFrame:
     """Invoices, amount and running total per customer, currency and week ending Sunday, quiet weeks included."""
-    day = F.to_date("event_time")
-    keys = ["bill_to_nbr", "currency"]
-    weeks = (dated_invoices(feed, stage).withColumn("week_end", F.date_add(day, 6 - F.weekday(day)))
-             .groupBy(*keys, "week_end").agg(F.count(F.lit(1)).alias("invoices"),
-                                             F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(28,2)").alias("amount")))
-    grid = weeks.groupBy(*keys).agg(F.min("week_end").alias("a"), F.max("week_end").alias("b")).select(
-        *keys, F.explode(F.sequence("a", "b", F.expr("interval 7 days"))).alias("week_end"))
-    out = grid.join(weeks, [*keys, "week_end"], "left").fillna(0, subset=["invoices", "amount"])
+    keys, sunday = ["bill_to_nbr", "currency"], 3  # 1970-01-04
+    out = T.resample_every(dated_invoices(feed, stage), F.unix_date(F.to_date("event_time")), 7, {
+        "invoices": F.count(F.lit(1)), "amount": F.sum("total")}, "_end", keys, origin=sunday, closed="right", label="right")
+    out = out.withColumn("week_end", F.date_from_unix_date(F.col("_end").cast("int"))).fillna(0, subset=["invoices", "amount"])
     upto = Window.partitionBy(*keys).orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
     return out.select(*keys, "week_end", "invoices", F.col("amount").cast("decimal(28,2)"),
                       F.sum("amount").over(upto).cast("decimal(28,2)").alias("running_total"))

@@ -9,6 +9,7 @@ from cargolens.functions.feed import SENTINEL_TIME, parse_event_time_ms
 from cargolens.functions.status import is_known
 from cargolens.operators import ordered as O
 from cargolens.operators import stats as S
+from cargolens.operators import tables as T
 from cargolens.plans.change_reports import HOUR_US, decoded_changes
 
 
@@ -43,17 +44,14 @@ def shift_workload(changes: DataFrame, zone: str = "America/Chicago", first_end:
 
     Shifts end at ``first_end`` o'clock and every ``length`` hours from there.
     """
-    width, offset = length * HOUR_US, first_end * HOUR_US
-    local = F.unix_micros(F.from_utc_timestamp("arrival_ts", zone)) - offset
-    d = decoded_changes(changes).where(F.col("arrival_ts").isNotNull()).withColumn("_end", local + F.pmod(-local, F.lit(width)))
+    width = length * HOUR_US
 
     def instant(end: Column) -> Column:
-        return F.to_utc_timestamp(F.timestamp_micros(end + offset), zone)
+        return F.to_utc_timestamp(F.timestamp_micros(end), zone)
 
-    work = d.groupBy("_end").agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("order_no").alias("orders"))
-    span = work.agg(F.min("_end").alias("a"), F.max("_end").alias("b")).where(F.col("a").isNotNull())
-    shifts = span.select(F.explode(F.sequence("a", "b", F.lit(width))).alias("_end"))
-    out = shifts.join(work, "_end", "left").fillna(0, subset=["changes", "orders"])
+    out = T.resample_every(decoded_changes(changes), F.unix_micros(F.from_utc_timestamp("arrival_ts", zone)), width, {
+        "changes": F.count(F.lit(1)), "orders": F.count_distinct("order_no")}, "_end", origin=first_end * HOUR_US, closed="right", label="right")
+    out = out.fillna(0, subset=["changes", "orders"])
     hours = (F.unix_micros(instant(F.col("_end"))) - F.unix_micros(instant(F.col("_end") - width))) / HOUR_US
     return out.select(instant(F.col("_end")).alias("shift_end"), "changes", "orders", (F.col("changes") / hours).alias("per_hour"))
 

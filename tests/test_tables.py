@@ -197,3 +197,17 @@ def test_ewm_moments_match_pandas(spark, alpha):
     want = {"mean_x": x.mean(), "var_y": y.var(), "var_x": x.var(), "cov": x.cov(pdf["y"]), "corr": x.corr(pdf["y"])}
     for name, values in want.items():
         np.testing.assert_allclose(got["ewm_" + name].astype(float)[6:], values[6:], rtol=1e-6, atol=1e-9, err_msg=name)
+
+
+@pytest.mark.parametrize("closed", ["left", "right"])
+@pytest.mark.parametrize("label", ["left", "right"])
+def test_resample_every_follows_pandas(spark, closed, label):
+    hours = {"a": [0, 5, 6, 7, 30, None], None: [-13, -1, 1], "b": [17]}
+    df = spark.createDataFrame([(k, h) for k, v in hours.items() for h in v], "k string, h long")
+    got = T.resample_every(df, F.col("h"), 6, {"n": F.count(F.lit(1))}, "edge", ["k"], origin=1, closed=closed, label=label)
+    want = []
+    for k, v in hours.items():
+        at = pd.to_datetime(pd.Series([h for h in v if h is not None]), unit="h")
+        counts = pd.Series(1, index=at).resample("6h", origin=pd.Timestamp(0) + pd.Timedelta("1h"), closed=closed, label=label).sum()
+        want += [(k, t.value // 3_600_000_000_000, n) for t, n in counts.items()]
+    assert sorted(((r.k, r.edge, r.n or 0) for r in got.collect()), key=repr) == sorted(want, key=repr)

@@ -69,9 +69,10 @@ def dedup_change_records(changes: DataFrame, chunk: int = 1_000_000) -> DataFram
                 & (F.col("new_image") == F.col("_first.new_image")))
     rows = rows.withColumn("_is_first", is_first)
     kept = rows.where("_is_first").select("event_id", "seq_nbr", "arrival_ts", "uuid")
-    first_use = kept.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(
+    first_use = kept.where(F.col("uuid").isNotNull()).groupBy(F.col("uuid").alias("_key")).agg(
         F.min(F.struct("seq_nbr", "arrival_ts", "event_id")).alias("_u"))
-    rows = rows.join(first_use, "uuid", "left").withColumn(
+    # Rows without a uuid get keys of their own, which match nothing and spread over all partitions.
+    rows = rows.withColumn("_key", F.coalesce("uuid", F.concat(F.lit("\0"), "event_id"))).join(first_use, "_key", "left").withColumn(
         "_uuid_repeat", F.col("_is_first") & F.col("uuid").isNotNull()
         & (F.struct("seq_nbr", "arrival_ts", "event_id") != F.col("_u")))
     parts = rows.select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_dup") - 1) / chunk))).alias("_c"))

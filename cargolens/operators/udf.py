@@ -6,18 +6,21 @@
   pandas Series -> scalar function.
 * :func:`apply_groups` runs a table-in, table-out function on every group,
   given either a pandas DataFrame or (``arrow=True``) a pyarrow Table; the
-  Arrow form skips the pandas conversion per group, which dominates when
-  groups are small. :func:`chain_groups` runs several in sequence.
+  Arrow form skips the conversion and the hand-over per group, which
+  dominate when groups are small. :func:`chain_groups` runs several in sequence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StructType
 
 from cargolens.operators import ordered as O
 
@@ -72,19 +75,50 @@ def apply_rolling(df: DataFrame, by: list[str], bucket: str, order: list[Column]
     return rolled.withColumn(out, pandas_udf(run, return_type)(F.col("_frame"))).drop("_frame")
 
 
-def apply_groups(df: DataFrame, by: list[str], fn: Callable, schema: str, arrow: bool = False) -> DataFrame:
+def apply_groups(df: DataFrame, by: list[str], fn: Callable, schema: str, arrow: bool = False,
+                 order: str | None = None) -> DataFrame:
     """Run a table-in, table-out function on every group.
 
     The rows are hash-partitioned on the group keys into the session's
     shuffle partition count first, so Python work is spread over that many
     tasks even when the input is small enough for Spark to merge partitions.
+    With ``arrow``, groups travel many to a batch and are cut apart in Python,
+    and the rows of each come sorted by the column ``order``, nulls last.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = df.repartition(n, *by).groupBy(*by)
-    return grouped.applyInArrow(fn, schema) if arrow else grouped.applyInPandas(fn, schema)
-
-
-def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable, str]], arrow: bool = False) -> DataFrame:
+    dealt = df.repartition(n, *by)
+    if not arrow:
+        return dealt.groupBy(*by).applyInPandas(fn, schema)
+    names = StructType.fromDDL(schema).names
+
+    def starts(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return np.flatnonzero(table.column("_first").to_numpy(zero_copy_only=False)) if table.num_rows else np.zeros(0, int)
+
+    def applied(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).combine_chunks()
+        cuts = [*starts(table).tolist(), table.num_rows]
+        rows = table.drop_columns("_first")
+        done = [fn(rows.slice(a, b - a)).select(names) for a, b in zip(cuts, cuts[1:])]
+        if done:
+            yield from pa.concat_tables(done).combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []  # the last group may go on in the next batch
+        for batch in batches:
+            if len(at := starts(batch)):
+                yield from applied([*held, batch.slice(0, at[-1])])
+                held = [batch.slice(at[-1])]
+            else:
+                held.append(batch)
+        if held:
+            yield from applied(held)
+
+    first = F.row_number().over(Window.partitionBy(*by).orderBy(F.col(order).asc_nulls_last() if order else F.lit(0))) == 1
+    return dealt.withColumn("_first", first).mapInArrow(run, schema)
+
+
+def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable, str]], arrow: bool = False,
+                 order: str | None = None) -> DataFrame:
     """Run several group functions one after the other on every group.
 
     The steps are composed and run in a single pass over each group, so the
@@ -96,4 +130,4 @@ def chain_groups(df: DataFrame, by: list[str], steps: list[tuple[Callable, str]]
         for fn in fns:
             g = fn(g)
         return g
-    return apply_groups(df, by, composed, steps[-1][1], arrow)
+    return apply_groups(df, by, composed, steps[-1][1], arrow, order)

@@ -60,20 +60,19 @@ def apply_aggregate_udf(changes: DataFrame) -> DataFrame:
 
 GROUP_SCHEMA_1 = "file_path string, file_nbr string, line_no bigint, record_type string, weight double, weight_delta double"
 GROUP_SCHEMA_2 = GROUP_SCHEMA_1 + ", new_so_far int"
+_NEW = pa.array(["NEW"])
 
 
 def weight_steps(t: pa.Table) -> pa.Table:
-    """Rows of one shipment in file order with the weight change from the previous row."""
-    t = t.sort_by("line_no")
+    """Rows of one shipment, given in file order, with the weight change from the previous row."""
     delta = pc.pairwise_diff(t.column("weight").combine_chunks(), period=1)
     return t.select(["file_path", "file_nbr", "line_no", "record_type", "weight"]).append_column(
         "weight_delta", delta)
 
 
 def count_new_rows(t: pa.Table) -> pa.Table:
-    """Running number of NEW rows of the shipment."""
-    t = t.sort_by("line_no")
-    is_new = pc.cast(pc.fill_null(pc.equal(t.column("record_type"), "NEW"), False), pa.int32())
+    """Running number of NEW rows of the shipment, its rows given in file order."""
+    is_new = pc.is_in(t.column("record_type"), value_set=_NEW).cast(pa.int32())
     return t.append_column("new_so_far", pc.cumulative_sum(is_new))
 
 
@@ -82,4 +81,5 @@ def apply_groups_udf(feed: DataFrame) -> DataFrame:
     rows = feed.where(F.col("file_nbr").isNotNull()).select(
         "file_path", "file_nbr", "line_no", "record_type", parse_weight(F.col("weight_lb")).alias("weight"))
     return U.chain_groups(rows, ["file_path", "file_nbr"], [(weight_steps, GROUP_SCHEMA_1),
-                                                            (count_new_rows, GROUP_SCHEMA_2)], arrow=True)
+                                                            (count_new_rows, GROUP_SCHEMA_2)], arrow=True,
+                          order="line_no")

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cargolens import jobs
+from cargolens.operators import udf as U
 from tests.conftest import data_dir
 
 
@@ -51,6 +53,20 @@ def test_chained_functions_run_over_each_shipment_of_a_file(spark):
         before[r.file_path, r.file_nbr] = r.weight
 
 
+def test_groups_arrive_whole_and_in_order_however_batches_are_cut(spark):
+    rows = [(k, i) for k, n in (("a", 7), ("b", 1), (None, 5), ("c", 2)) for i in reversed(range(n))]
+
+    def listed(t):
+        return pa.table({"k": t.column("k")[:1], "seen": pa.array([t.column("i").to_pylist()], pa.list_(pa.int64()))})
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = U.apply_groups(spark.createDataFrame(rows, "k string, i long"), ["k"], listed, "k string, seen array<long>",
+                             arrow=True, order="i").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert _ordered((r.k, r.seen) for r in got) == _ordered([("a", [*range(7)]), ("b", [0]), (None, [*range(5)]), ("c", [0, 1])])
+
+
 def test_reducer_sees_all_changes_of_an_order(spark):
     d = data_dir("sf0.001")
     got = jobs.apply_aggregate_udf(spark, d).collect()

@@ -36,13 +36,16 @@ def _run(writer, trigger: str) -> StreamingQuery:
 def start_feed_stream(spark: SparkSession, source_dir: str, lookups: Callable[[], tuple[DataFrame, DataFrame,
                                                                                          DataFrame]],
                       outbox_dir: str, checkpoint: str, trigger: str = "availableNow",
-                      stage: str = "prod", max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Turn feed files into messages as they arrive, one file per micro-batch.
-
-    ``lookups`` returns ``(x12, customers, subscriptions)`` and is called for
-    every micro-batch, so each file meets the current dimensions.
+                      stage: str = "prod", max_bytes_per_trigger: int = 1 << 30) -> StreamingQuery:
+    """Turn feed files into messages as they arrive, each file once and on its own.
+
+    A micro-batch takes all files that wait, up to ``max_bytes_per_trigger``.
+    Rows are only ever compared within their file, so files that share a
+    micro-batch do not mix. ``lookups`` returns ``(x12, customers,
+    subscriptions)`` and is called for every micro-batch, so each file meets
+    the current dimensions.
     """
-    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger)
               .option("recursiveFileLookup", "true").parquet(source_dir))
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ import json
 import pandas as pd
 import pytest
 
+from cargolens import jobs
 from cargolens.plans import messages as M
 from cargolens.tables import read_table
 from tests.brute import messages as B
@@ -149,3 +150,9 @@ def test_all_messages_one_pass_matches_oracle(tables):
         want += B.messages(py["feed_rows"], py["customer_map"], py["subscriptions"], kind,
                            py["x12_codes"] if kind == "shipment-milestone" else None)
     assert got == sorted(want)
+
+
+def test_changed_cells_read_the_feed_once(spark, capsys):
+    jobs.milestone_diff_cells(spark, data_dir("sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("feed_rows.parquet") == 1

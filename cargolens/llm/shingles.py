@@ -55,4 +55,7 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """The distinct shingles of a text, sorted."""
-    return np.unique(windows(word_hashes(text), size)) if text else np.zeros(0, np.uint64)
+    if not text:
+        return np.zeros(0, np.uint64)
+    found = np.sort(windows(word_hashes(text), size))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])[:len(found)]]
